@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup tables up to this many rows are broadcast; larger ones take a shuffle join.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
+
+    The count is one cheap action on a lookup table; beyond the bound the planner
+    chooses a shuffle join instead of shipping the table to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
