@@ -87,3 +87,254 @@ def code_scan_package(spark: SparkSession, root: str) -> DataFrame:
 
 def result_envelope(spark: SparkSession, root: str) -> DataFrame:
     return _envelope(permission_scan(spark, root), 500)
+
+
+# --------------------------------------------------------------------- tasks
+
+
+def validate_worker_tasks(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.tasks import validate_worker_tasks as run
+
+    return run(_t(spark, root, "worker_tasks"))
+
+
+def batch_text_search_tasks(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.tasks import batch_text_search, text_search_tasks
+
+    return batch_text_search(_t(spark, root, "app_files"), text_search_tasks(_t(spark, root, "worker_tasks")))
+
+
+# ------------------------------------------------------------------ profiles
+
+
+def explode_lines(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import explode_lines as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def file_classes(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import file_classes as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def release_file_counts(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import release_file_counts as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def release_class_sets(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import release_class_sets as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def release_developers(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import release_developers as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def extension_profile(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import extension_profile as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def latest_release_per_app(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import latest_release_per_app as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def version_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import version_conflicts as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def shared_files(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import shared_files as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def developer_apps(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import developer_apps as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def dedupe_corpus(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.profiles import dedupe_corpus as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def filter_sql(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from droidsift.operators.filters import filter_sql as run
+    from droidsift.schema import RELEASE_KEY
+
+    kept = run(
+        _t(spark, root, "app_files"),
+        "content_mode = 'blob' AND lower(extension) = 'so' AND length(content_blob) > 4096",
+    )
+    return kept.select(
+        *RELEASE_KEY, "relative_path", "file_sha256", F.length("content_blob").cast("long").alias("blob_bytes")
+    )
+
+
+def scan_corpus_apps(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.corpus import scan_corpus
+
+    return scan_corpus(_t(spark, root, "app_files"), ["com.quillbyte.*", "*.notes"], "text")
+
+
+def validate_corpus(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.store import validate_corpus as run
+
+    return run(spark.read.parquet(f"{root}/app_files.parquet"))
+
+
+# ------------------------------------------------------------------- reports
+
+
+def dangerous_permission_releases(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import dangerous_permission_releases as run
+
+    return run(permission_hits(spark, root))
+
+
+def unknown_permissions(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import unknown_permissions as run
+
+    return run(permission_hits(spark, root))
+
+
+def domain_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import domain_prevalence as run
+
+    return run(url_hits(spark, root))
+
+
+def cleartext_urls(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import cleartext_urls as run
+
+    return run(url_hits(spark, root))
+
+
+def combined_tracker_report(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import combined_tracker_report as run
+
+    return run(tracker_class_hits(spark, root), tracker_domain_hits(spark, root))
+
+
+def tracker_prevalence(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import tracker_prevalence as run
+
+    return run(tracker_class_hits(spark, root), _t(spark, root, "app_files"))
+
+
+def tracker_timeline(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import tracker_timeline as run
+
+    return run(tracker_class_hits(spark, root), _t(spark, root, "app_files"))
+
+
+def permission_changes(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.history import permission_changes as run
+
+    return run(_t(spark, root, "app_files"), permission_hits(spark, root))
+
+
+def new_domains_per_release(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.history import new_domains_per_release as run
+
+    return run(_t(spark, root, "app_files"), url_hits(spark, root))
+
+
+def release_file_diff(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.history import release_file_diff as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+# ---------------------------------------------------------------- signatures
+
+
+def signature_status(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.signatures import signature_status as run
+
+    return run(_t(spark, root, "signature_reports"))
+
+
+def unverified_releases(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.signatures import unverified_releases as run
+
+    return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+
+
+def signer_groups(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.signatures import signer_groups as run
+
+    return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+
+
+# -------------------------------------------------------------------- ingest
+
+
+def _waiting_files(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import package_files
+
+    return package_files(_t(spark, root, "decoded_files"))
+
+
+def _receipts(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import receipts
+
+    return receipts(_waiting_files(spark, root), _t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+
+
+def scan_package_trees(spark: SparkSession, root: str) -> DataFrame:
+    return _waiting_files(spark, root).select("apk_sha256", "relative_path", "length", "modified_at", "content")
+
+
+def package_identity(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import package_identity as run
+
+    return run(_waiting_files(spark, root))
+
+
+def ingest_decoded_packages(spark: SparkSession, root: str) -> DataFrame:
+    return _receipts(spark, root)
+
+
+def ingest_file_rows(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import file_rows
+
+    return file_rows(_waiting_files(spark, root), _receipts(spark, root))
+
+
+def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import quarantined_files
+
+    return quarantined_files(_waiting_files(spark, root), _receipts(spark, root))
+
+
+def corpus_append_merge(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.store import merge_corpus
+
+    return merge_corpus(_t(spark, root, "app_files"), ingest_file_rows(spark, root))
+
+
+def replace_app(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import file_rows, receipts
+    from droidsift.sources.store import replace_apps
+
+    files = _waiting_files(spark, root)
+    rec = receipts(files, _t(spark, root, "app_files"), refuse_stored=False)
+    return replace_apps(_t(spark, root, "app_files"), file_rows(files, rec))

@@ -222,3 +222,39 @@ def quarantined_files(files: DataFrame, package_receipts: DataFrame) -> DataFram
     """Raw files of packages rejected for a missing or unreadable manifest or version."""
     bad = package_receipts.where(F.col("status").isin(REJECTED)).select("apk_sha256", "status")
     return files.join(bad, "apk_sha256").select("apk_sha256", "relative_path", "status", "length", "content")
+
+
+def ingest_packages(
+    spark,
+    listing: DataFrame,
+    corpus_path: str,
+    receipts_path: str,
+    reports: DataFrame | None = None,
+    quarantine_path: str | None = None,
+    buffer_root: str | None = None,
+) -> DataFrame:
+    """Ingest every package of a listing into the corpus folder and return the receipts.
+
+    Receipts are written to `receipts_path` before any corpus row, so later reads of the
+    corpus cannot turn this batch's packages into duplicates of themselves. File rows of
+    ingested packages are appended partitioned by `content_mode`; files of rejected
+    packages go to `quarantine_path` when given. A stored corpus missing a required
+    column is refused before anything is written.
+    """
+    from droidsift.sources.store import read_corpus, require_corpus_columns, write_corpus
+
+    files = package_files(listing, buffer_root)
+    try:
+        stored = spark.read.parquet(corpus_path)
+        require_corpus_columns(stored)
+        stored = read_corpus(spark, corpus_path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        stored = spark.createDataFrame([], "app_id string, apk_sha256 string")
+    receipts(files, stored, reports).write.mode("overwrite").parquet(receipts_path)
+    written = spark.read.parquet(receipts_path)
+    write_corpus(file_rows(files, written), corpus_path, "append")
+    if quarantine_path:
+        quarantined_files(files, written).write.mode("append").partitionBy("status").parquet(quarantine_path)
+    return written
