@@ -338,3 +338,57 @@ def replace_app(spark: SparkSession, root: str) -> DataFrame:
     files = _waiting_files(spark, root)
     rec = receipts(files, _t(spark, root, "app_files"), refuse_stored=False)
     return replace_apps(_t(spark, root, "app_files"), file_rows(files, rec))
+
+
+# ------------------------------------------------------------------ archives
+
+
+def unpack_archives(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.archives import unpack_archives as run
+
+    return run(_t(spark, root, "package_archives"))
+
+
+def archive_receipts(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.archives import archive_receipts as run
+
+    return run(_t(spark, root, "package_archives"))
+
+
+def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.sources.archives import archive_member_profile as run
+
+    return run(unpack_archives(spark, root))
+
+
+# -------------------------------------------------------------- approximate
+
+
+def approx_domain_reach(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.approx import approx_domain_reach as run
+
+    return run(url_hits(spark, root))
+
+
+def domain_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.approx import domain_heavy_hitters as run
+
+    return run(url_hits(spark, root))
+
+
+def file_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.approx import file_size_quantiles as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def release_similarity(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.approx import release_similarity as run
+
+    return run(_t(spark, root, "app_files"))
+
+
+def app_family_components(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.families import app_family_components as run
+
+    return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))

@@ -43,7 +43,12 @@ def validate_worker_tasks(tasks: DataFrame) -> DataFrame:
     `invalid_arguments` when the arguments are not a JSON object, `missing_parameters`
     when a required key is absent, else `accepted`.
     """
-    t = tasks.dropDuplicates(["task_id"]).withColumn("_args", parsed_arguments())
+    return task_status(tasks.dropDuplicates(["task_id"]))
+
+
+def task_status(tasks: DataFrame) -> DataFrame:
+    """Row-level validation of tasks, without removing redeliveries."""
+    t = tasks.withColumn("_args", parsed_arguments())
     missing = F.lit(False)
     for action, keys in REQUIRED_ARGUMENTS.items():
         lacks = F.lit(False)
