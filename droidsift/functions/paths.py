@@ -52,3 +52,16 @@ def path_filename(path="relative_path") -> Column:
 def path_extension(filename="filename") -> Column:
     """Text after the last dot of a file name, or the whole name when it has none."""
     return F.substring_index(_col(filename), ".", -1)
+
+
+# DuckDB forms of the path functions, used by the reference SQL of the analyses.
+# `segs` must name the non-empty `/` segments of relative_path.
+SEGMENTS_SQL = "list_filter(string_split(relative_path, '/'), lambda s: s <> '')"
+CLASS_NAME_SQL = (
+    "CASE WHEN len(segs) > 1 THEN array_to_string(list_concat(segs[2:len(segs) - 1], "
+    "[replace(segs[len(segs)], '.smali', '')]), '.') END"
+)
+DEVELOPER_SQL = (
+    f"CASE WHEN regexp_matches(relative_path, '{_DEVELOPER_PATTERN}') "
+    f"THEN regexp_extract(relative_path, '{_DEVELOPER_PATTERN}', 1) END"
+)

@@ -392,3 +392,15 @@ def app_family_components(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.families import app_family_components as run
 
     return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+
+
+def class_rules(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.operators.rules import class_rules as run
+
+    return run(_t(spark, root, "tracker_rules"), MAIN_LIST)
+
+
+def domain_rules(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.operators.rules import domain_rules as run
+
+    return run(_t(spark, root, "tracker_rules"), MAIN_LIST)

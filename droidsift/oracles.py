@@ -1,5 +1,26 @@
-"""Reference SQL for DuckDB, stating what jobs return, gathered from the plan modules."""
+"""Reference SQL for DuckDB, stating what jobs return, gathered from the plan modules.
+
+Each statement reads the tables registered as views under their own names.
+"""
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from droidsift.plans import analyses as _a
+
+ORACLE_SQL: dict[str, str] = {
+    "permission_hits": _a.PERMISSION_HITS_SQL,
+    "permission_scan": _a.PERMISSION_SCAN_SQL,
+    "url_hits": _a.URL_HITS_SQL,
+    "url_extraction": _a.URL_EXTRACTION_SQL,
+    "class_rules": _a.CLASS_RULES_SQL,
+    "domain_rules": _a.DOMAIN_RULES_SQL,
+    "tracker_class_hits": _a.TRACKER_CLASS_HITS_SQL,
+    "tracker_class_scan": _a.TRACKER_CLASS_SCAN_SQL,
+    "tracker_domain_hits": _a.TRACKER_DOMAIN_HITS_SQL,
+    "tracker_domain_scan": _a.TRACKER_DOMAIN_SCAN_SQL,
+    "text_search": _a.TEXT_SEARCH_SQL,
+    "text_search_filtered": _a.TEXT_SEARCH_FILTERED_SQL,
+    "code_scan_hits": _a.CODE_SCAN_HITS_SQL,
+    "code_scan": _a.CODE_SCAN_SQL,
+    "code_scan_package": _a.CODE_SCAN_PACKAGE_SQL,
+}

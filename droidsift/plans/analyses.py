@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from droidsift.functions.paths import class_name, inferred_developer
+from droidsift.functions.paths import CLASS_NAME_SQL, DEVELOPER_SQL, SEGMENTS_SQL, class_name, inferred_developer
 from droidsift.functions.text import (
     BARE_SCHEMES,
     UNIDENTIFIED_LEVEL,
@@ -278,3 +278,173 @@ def code_scan(
     if with_class_name:
         out.append(project("_hits", "class_name", "classes"))
     return group_by_release(hits, *aggs).select(*RELEASE_KEY, *out)
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views, stating what the plans above
+# return. Used by the tests to cross-check the Spark plans.
+
+_KEY = "app_id, version_name, version_code, apk_sha256"
+
+_MANIFEST_LINES_SQL = f"""
+m AS (SELECT {_KEY}, string_split(content_text, chr(10)) AS ls FROM app_files
+      WHERE content_mode = 'text' AND relative_path = '/AndroidManifest.xml'),
+l AS (SELECT {_KEY}, unnest(ls) AS line, unnest(generate_series(0, len(ls) - 1)) AS line_no FROM m)"""
+
+PERMISSION_HITS_SQL = f"""
+WITH {_MANIFEST_LINES_SQL},
+h AS (SELECT *, regexp_extract(line, 'android:name="([a-zA-Z0-9_.]+)"', 1) AS permission FROM l
+      WHERE contains(line, 'permission ') AND contains(line, ' android:name="'))
+SELECT h.app_id, h.version_name, h.version_code, h.apk_sha256, CAST(h.line_no AS INTEGER) AS line_no,
+       h.line, h.permission, coalesce(p.protection_level, 'unidentified') AS protection_level
+FROM h LEFT JOIN permission_levels p ON p.permission = h.permission
+"""
+
+PERMISSION_SCAN_SQL = f"""
+WITH hits AS ({PERMISSION_HITS_SQL})
+SELECT {_KEY},
+       list(permission ORDER BY line_no, permission, protection_level) AS permissions,
+       list(protection_level ORDER BY line_no, permission, protection_level) AS protection_levels
+FROM hits GROUP BY ALL
+"""
+
+_SMALI_LINES_SQL = f"""
+f AS (SELECT {_KEY}, relative_path, string_split(content_text, chr(10)) AS ls FROM app_files
+      WHERE content_mode = 'text' AND lower(extension) = 'smali' AND contains(content_text, 'const-string')),
+l AS (SELECT {_KEY}, relative_path, unnest(ls) AS line, unnest(generate_series(0, len(ls) - 1)) AS line_no
+      FROM f)"""
+
+URL_HITS_SQL = f"""
+WITH {_SMALI_LINES_SQL},
+u AS (SELECT *, regexp_extract(line, '(https?):/[-a-zA-Z0-9+&@#/%?=~_|!:,.;]*[-a-zA-Z0-9+&@#/%=~_|]', 0) AS url
+      FROM l WHERE contains(line, 'const-string') AND (contains(line, 'http://') OR contains(line, 'https://'))),
+d AS (SELECT *, regexp_extract(url, '(https?)://([-a-zA-Z0-9+&@#%?=~_|!:,.;]+)/', 2) AS domain,
+             {SEGMENTS_SQL} AS segs FROM u)
+SELECT {_KEY}, relative_path, CAST(line_no AS INTEGER) AS line_no, {CLASS_NAME_SQL} AS class_name, line, url, domain
+FROM d
+WHERE url NOT IN ('', 'http://', 'https://')
+  AND regexp_full_match(domain, '(?:[a-z0-9](?:[a-z0-9-]{{0,61}}[a-z0-9])?\\.)+[a-z0-9][a-z0-9-]{{0,61}}[a-z0-9]')
+"""
+
+URL_EXTRACTION_SQL = f"""
+WITH hits AS ({URL_HITS_SQL})
+SELECT {_KEY}, list_sort(list_distinct(list(url))) AS urls, list_sort(list_distinct(list(domain))) AS domains,
+       list(class_name ORDER BY relative_path, line_no, line, class_name) AS classes,
+       list(line ORDER BY relative_path, line_no, line, class_name) AS lines
+FROM hits GROUP BY ALL
+"""
+
+
+def _rules_sql(array_column: str) -> str:
+    return f"""
+r AS (SELECT entry_ord, name, unnest({array_column}) AS rule,
+             unnest(generate_series(0, len({array_column}) - 1)) AS pos
+      FROM tracker_rules WHERE source = 'main' AND {array_column} IS NOT NULL),
+r2 AS (SELECT rule, arg_min(name, entry_ord * 100000 + pos) AS tracker_name, min(entry_ord * 100000 + pos) AS k
+       FROM r WHERE rule IS NOT NULL AND rule <> '' GROUP BY rule),
+rules AS (SELECT rule, CAST(row_number() OVER (ORDER BY k) - 1 AS INTEGER) AS rule_ord, tracker_name,
+                 (regexp_matches(rule, '[*\\\\?{{}}\\[\\]+^$=>!&]') OR contains(rule, '..')) AS is_regex
+          FROM r2)"""
+
+
+CLASS_RULES_SQL = f"WITH {_rules_sql('class_signatures')} SELECT rule, rule_ord, tracker_name, is_regex FROM rules"
+
+DOMAIN_RULES_SQL = (
+    f"WITH {_rules_sql('domain_names')} "
+    "SELECT rule, rule_ord, tracker_name, is_regex, contains(rule, '.') AS in_gate FROM rules"
+)
+
+_MATCH_SQL = """CASE WHEN rules.is_regex
+           THEN regexp_matches(lower(c.subject), replace(lower(rules.rule), '.', '\\.'))
+           ELSE contains(lower(c.subject), lower(rules.rule)) END"""
+
+TRACKER_CLASS_HITS_SQL = f"""
+WITH {_rules_sql('class_signatures')},
+gate AS (SELECT string_agg('^(' || replace(rule, '.', '\\.') || ')', '|' ORDER BY rule_ord) AS p FROM rules),
+files AS (SELECT {_KEY}, relative_path, {SEGMENTS_SQL} AS segs FROM app_files
+          WHERE content_mode = 'text' AND lower(extension) = 'smali'),
+named AS (SELECT {_KEY}, relative_path, {CLASS_NAME_SQL} AS class_name FROM files),
+c AS (SELECT row_number() OVER () AS cid, named.*, class_name AS subject FROM named, gate
+      WHERE gate.p IS NOT NULL AND regexp_matches(class_name, gate.p)),
+m AS (SELECT c.cid, arg_min(rules.rule, rules.rule_ord) AS rule, arg_min(rules.tracker_name, rules.rule_ord) AS tracker
+      FROM c JOIN rules ON {_MATCH_SQL} GROUP BY c.cid)
+SELECT c.app_id, c.version_name, c.version_code, c.apk_sha256, c.relative_path, c.class_name,
+       m.rule AS matched_signature, coalesce(m.tracker, '(not detected for None)') AS tracker
+FROM c LEFT JOIN m ON c.cid = m.cid
+"""
+
+TRACKER_CLASS_SCAN_SQL = f"""
+WITH hits AS ({TRACKER_CLASS_HITS_SQL})
+SELECT {_KEY}, list_sort(list_distinct(list(tracker))) AS trackers, 'main' AS tracker_list
+FROM hits GROUP BY ALL
+"""
+
+TRACKER_DOMAIN_HITS_SQL = f"""
+WITH {_rules_sql('domain_names')},
+gate AS (SELECT string_agg('(' || replace(rule, '.', '\\.') || ')', '|' ORDER BY rule_ord) AS p
+         FROM rules WHERE contains(rule, '.')),
+{_SMALI_LINES_SQL},
+c AS (SELECT row_number() OVER () AS cid, l.*, line AS subject, {SEGMENTS_SQL} AS segs FROM l, gate
+      WHERE contains(line, 'const-string') AND contains(line, 'http')
+        AND gate.p IS NOT NULL AND regexp_matches(lower(line), gate.p)),
+m AS (SELECT c.cid, arg_min(rules.rule, rules.rule_ord) AS rule, arg_min(rules.tracker_name, rules.rule_ord) AS tracker
+      FROM c JOIN rules ON {_MATCH_SQL} GROUP BY c.cid)
+SELECT c.app_id, c.version_name, c.version_code, c.apk_sha256, c.relative_path, CAST(c.line_no AS INTEGER) AS line_no,
+       {CLASS_NAME_SQL.replace('segs', 'c.segs')} AS class_name, c.line,
+       m.rule AS matched_rule, coalesce(m.tracker, '(not detected for None)') AS tracker
+FROM c LEFT JOIN m ON c.cid = m.cid
+"""
+
+TRACKER_DOMAIN_SCAN_SQL = f"""
+WITH hits AS ({TRACKER_DOMAIN_HITS_SQL})
+SELECT {_KEY},
+       list(class_name ORDER BY relative_path, line_no, line, class_name) AS classes,
+       list(line ORDER BY relative_path, line_no, line, class_name) AS lines,
+       list_sort(list_distinct(list(tracker))) AS trackers,
+       list_sort(list_distinct(list(matched_rule))) AS domains,
+       'main' AS tracker_list
+FROM hits GROUP BY ALL
+"""
+
+TEXT_SEARCH_SQL = f"""
+SELECT {_KEY}, list_sort(list_distinct(list(relative_path))) AS paths FROM app_files
+WHERE content_mode = 'text' AND contains(lower(content_text), 'endpoint') AND contains(lower(content_text), 'analytics_key')
+GROUP BY ALL
+"""
+
+TEXT_SEARCH_FILTERED_SQL = f"""
+SELECT {_KEY}, list_sort(list_distinct(list(relative_path))) AS paths FROM app_files
+WHERE content_mode = 'text' AND contains(content_text, 'endpoint') AND lower(extension) IN ('json')
+  AND contains(relative_path, 'config')
+GROUP BY ALL
+"""
+
+_CODE_LINES_SQL = f"""
+f AS (SELECT {_KEY}, relative_path, string_split(content_text, chr(10)) AS ls FROM app_files
+      WHERE content_mode = 'text' AND lower(extension) = 'smali' AND {{file_cond}}),
+l AS (SELECT {_KEY}, relative_path, unnest(ls) AS line, unnest(generate_series(0, len(ls) - 1)) AS line_no
+      FROM f)"""
+
+CODE_SCAN_HITS_SQL = f"""
+WITH {_CODE_LINES_SQL.format(file_cond="contains(lower(content_text), 'getdeviceid')")},
+h AS (SELECT *, {SEGMENTS_SQL} AS segs FROM l WHERE contains(lower(line), 'getdeviceid'))
+SELECT {_KEY}, relative_path, CAST(line_no AS INTEGER) AS line_no, line, {CLASS_NAME_SQL} AS class_name,
+       {DEVELOPER_SQL} AS developer
+FROM h
+"""
+
+CODE_SCAN_SQL = f"""
+WITH hits AS ({CODE_SCAN_HITS_SQL})
+SELECT {_KEY}, list(line ORDER BY relative_path, line_no, line, class_name) AS lines,
+       list_sort(list_distinct(list(developer))) AS inferred_developers,
+       list(class_name ORDER BY relative_path, line_no, line, class_name) AS classes
+FROM hits GROUP BY ALL
+"""
+
+CODE_SCAN_PACKAGE_SQL = f"""
+WITH {_CODE_LINES_SQL.format(file_cond="contains(relative_path, 'quillbyte') AND contains(content_text, 'analytics_key')")},
+h AS (SELECT *, {SEGMENTS_SQL} AS segs FROM l WHERE contains(line, 'analytics_key'))
+SELECT {_KEY}, list(line ORDER BY relative_path, line_no, line) AS lines,
+       list({CLASS_NAME_SQL} ORDER BY relative_path, line_no, line) AS classes
+FROM h GROUP BY ALL
+"""
