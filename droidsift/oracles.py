@@ -6,6 +6,10 @@ Each statement reads the tables registered as views under their own names.
 from __future__ import annotations
 
 from droidsift.plans import analyses as _a
+from droidsift.plans import history as _h
+from droidsift.plans import profiles as _p
+from droidsift.plans import reports as _r
+from droidsift.plans import signatures as _s
 
 ORACLE_SQL: dict[str, str] = {
     "permission_hits": _a.PERMISSION_HITS_SQL,
@@ -23,4 +27,28 @@ ORACLE_SQL: dict[str, str] = {
     "code_scan_hits": _a.CODE_SCAN_HITS_SQL,
     "code_scan": _a.CODE_SCAN_SQL,
     "code_scan_package": _a.CODE_SCAN_PACKAGE_SQL,
+    "explode_lines": _p.EXPLODE_LINES_SQL,
+    "file_classes": _p.FILE_CLASSES_SQL,
+    "release_file_counts": _p.RELEASE_FILE_COUNTS_SQL,
+    "release_class_sets": _p.RELEASE_CLASS_SETS_SQL,
+    "release_developers": _p.RELEASE_DEVELOPERS_SQL,
+    "extension_profile": _p.EXTENSION_PROFILE_SQL,
+    "latest_release_per_app": _p.LATEST_RELEASE_PER_APP_SQL,
+    "version_conflicts": _p.VERSION_CONFLICTS_SQL,
+    "shared_files": _p.SHARED_FILES_SQL,
+    "developer_apps": _p.DEVELOPER_APPS_SQL,
+    "dedupe_corpus": _p.DEDUPE_CORPUS_SQL,
+    "dangerous_permission_releases": _r.DANGEROUS_PERMISSION_RELEASES_SQL,
+    "unknown_permissions": _r.UNKNOWN_PERMISSIONS_SQL,
+    "domain_prevalence": _r.DOMAIN_PREVALENCE_SQL,
+    "cleartext_urls": _r.CLEARTEXT_URLS_SQL,
+    "combined_tracker_report": _r.COMBINED_TRACKER_REPORT_SQL,
+    "tracker_prevalence": _r.TRACKER_PREVALENCE_SQL,
+    "tracker_timeline": _r.TRACKER_TIMELINE_SQL,
+    "signature_status": _s.SIGNATURE_STATUS_SQL,
+    "unverified_releases": _s.UNVERIFIED_RELEASES_SQL,
+    "signer_groups": _s.SIGNER_GROUPS_SQL,
+    "release_file_diff": _h.RELEASE_FILE_DIFF_SQL,
+    "permission_changes": _h.permission_changes_sql(_a.PERMISSION_HITS_SQL),
+    "new_domains_per_release": _h.new_domains_sql(_a.URL_HITS_SQL),
 }

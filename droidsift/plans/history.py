@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from droidsift.operators.aggregates import sorted_set
 
-_EMPTY = F.array().cast("array<string>")
+
+def _empty() -> F.Column:
+    return F.array().cast("array<string>")
 
 
 def release_sequence(app_files: DataFrame) -> DataFrame:
@@ -35,8 +37,8 @@ def _set_diff(seq: DataFrame, sets: DataFrame, value: str) -> DataFrame:
     return (
         seq.join(cur, "apk_sha256", "left")
         .join(prev, "prev_apk_sha256", "left")
-        .withColumn("_cur", F.coalesce("_cur", _EMPTY))
-        .withColumn("_prev", F.coalesce("_prev", _EMPTY))
+        .withColumn("_cur", F.coalesce("_cur", _empty()))
+        .withColumn("_prev", F.coalesce("_prev", _empty()))
     )
 
 
@@ -101,3 +103,55 @@ def release_file_diff(app_files: DataFrame) -> DataFrame:
         "prev_apk_sha256",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ["added", "removed", "changed", "unchanged"]],
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+_SEQUENCE_SQL = """
+seq AS (SELECT app_id, version_code, apk_sha256,
+               lag(version_code) OVER (PARTITION BY app_id ORDER BY version_code, apk_sha256) AS prev_version_code,
+               lag(apk_sha256) OVER (PARTITION BY app_id ORDER BY version_code, apk_sha256) AS prev_apk_sha256
+        FROM (SELECT DISTINCT app_id, version_code, apk_sha256 FROM app_files))"""
+
+RELEASE_FILE_DIFF_SQL = f"""
+WITH {_SEQUENCE_SQL},
+files AS (SELECT DISTINCT apk_sha256, relative_path, file_sha256 FROM app_files),
+pairs AS (SELECT app_id, apk_sha256, prev_apk_sha256 FROM seq WHERE prev_apk_sha256 IS NOT NULL),
+cur AS (SELECT p.*, f.relative_path, f.file_sha256 AS h FROM pairs p JOIN files f ON f.apk_sha256 = p.apk_sha256),
+prev AS (SELECT p.*, f.relative_path, f.file_sha256 AS h FROM pairs p JOIN files f ON f.apk_sha256 = p.prev_apk_sha256),
+both_ AS (SELECT coalesce(cur.apk_sha256, prev.apk_sha256) AS apk_sha256, cur.h AS c, prev.h AS p
+          FROM cur FULL OUTER JOIN prev ON cur.apk_sha256 = prev.apk_sha256 AND cur.relative_path = prev.relative_path)
+SELECT pairs.app_id, pairs.apk_sha256, pairs.prev_apk_sha256,
+       count(*) FILTER (WHERE b.p IS NULL AND b.c IS NOT NULL) AS added,
+       count(*) FILTER (WHERE b.c IS NULL AND b.p IS NOT NULL) AS removed,
+       count(*) FILTER (WHERE b.c <> b.p) AS changed,
+       count(*) FILTER (WHERE b.c = b.p) AS unchanged
+FROM pairs LEFT JOIN both_ b ON b.apk_sha256 = pairs.apk_sha256
+GROUP BY pairs.app_id, pairs.apk_sha256, pairs.prev_apk_sha256
+"""
+
+
+def _sets_sql(hits_sql: str, value: str) -> str:
+    return f"sets AS (SELECT apk_sha256, list_distinct(list({value})) AS s FROM ({hits_sql}) h WHERE {value} <> '' GROUP BY apk_sha256)"
+
+
+def permission_changes_sql(permission_hits_sql: str) -> str:
+    return f"""
+WITH {_SEQUENCE_SQL}, {_sets_sql(permission_hits_sql, 'permission')}
+SELECT seq.app_id, seq.version_code, seq.apk_sha256, seq.prev_version_code, seq.prev_apk_sha256,
+       list_sort(list_filter(coalesce(c.s, []), lambda x: NOT list_contains(coalesce(p.s, []), x))) AS added,
+       list_sort(list_filter(coalesce(p.s, []), lambda x: NOT list_contains(coalesce(c.s, []), x))) AS removed
+FROM seq LEFT JOIN sets c ON c.apk_sha256 = seq.apk_sha256 LEFT JOIN sets p ON p.apk_sha256 = seq.prev_apk_sha256
+WHERE seq.prev_apk_sha256 IS NOT NULL
+"""
+
+
+def new_domains_sql(url_hits_sql: str) -> str:
+    return f"""
+WITH {_SEQUENCE_SQL}, {_sets_sql(url_hits_sql, 'domain')},
+d AS (SELECT seq.app_id, seq.apk_sha256, seq.version_code,
+             list_sort(list_filter(coalesce(c.s, []), lambda x: NOT list_contains(coalesce(p.s, []), x))) AS new_domains
+      FROM seq LEFT JOIN sets c ON c.apk_sha256 = seq.apk_sha256 LEFT JOIN sets p ON p.apk_sha256 = seq.prev_apk_sha256)
+SELECT app_id, apk_sha256, version_code, new_domains, CAST(len(new_domains) AS INTEGER) AS n_new FROM d
+WHERE len(new_domains) > 0
+"""

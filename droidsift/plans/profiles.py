@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from droidsift.functions.paths import class_name, inferred_developer
+from droidsift.functions.paths import CLASS_NAME_SQL, DEVELOPER_SQL, SEGMENTS_SQL, class_name, inferred_developer
 from droidsift.operators.aggregates import group_by_release, sorted_set
 from droidsift.operators.filters import filter_extension, filter_smali
 from droidsift.operators.lines import explode_lines as _explode_lines
@@ -176,3 +176,97 @@ def developer_apps(app_files: DataFrame) -> DataFrame:
 def dedupe_corpus(app_files: DataFrame) -> DataFrame:
     """The corpus with exact repeats removed: one row per (apk_sha256, relative_path)."""
     return app_files.dropDuplicates(["apk_sha256", "relative_path"])
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements over the tables registered as views, used by the tests.
+
+_KEY = "app_id, version_name, version_code, apk_sha256"
+_BYTES_SQL = "coalesce(octet_length(content_blob), octet_length(encode(content_text)), 0)"
+_DISTINCT_FILES_SQL = (
+    "(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY apk_sha256, relative_path) AS _r "
+    "FROM app_files) WHERE _r = 1)"
+)
+
+EXPLODE_LINES_SQL = f"""
+WITH t AS (SELECT {_KEY}, relative_path, string_split(content_text, chr(10)) AS ls FROM app_files
+           WHERE content_mode = 'text')
+SELECT {_KEY}, relative_path, CAST(unnest(generate_series(0, len(ls) - 1)) AS INTEGER) AS line_no, unnest(ls) AS line
+FROM t
+"""
+
+FILE_CLASSES_SQL = f"""
+WITH f AS (SELECT DISTINCT apk_sha256, relative_path FROM app_files WHERE lower(extension) = 'smali'),
+s AS (SELECT *, {SEGMENTS_SQL} AS segs FROM f)
+SELECT apk_sha256, relative_path, {CLASS_NAME_SQL} AS class_name, {DEVELOPER_SQL} AS developer FROM s
+"""
+
+RELEASE_FILE_COUNTS_SQL = f"""
+WITH per AS (SELECT {_KEY}, relative_path, count(*) AS copies, max(content_mode) AS content_mode,
+                    max({_BYTES_SQL}) AS bytes
+             FROM app_files GROUP BY ALL)
+SELECT {_KEY}, CAST(sum(copies) AS BIGINT) AS n_rows, count(*) AS n_files,
+       count(*) FILTER (WHERE content_mode = 'text') AS n_text_files,
+       count(*) FILTER (WHERE content_mode = 'blob') AS n_blob_files,
+       CAST(sum(bytes) AS BIGINT) AS stored_bytes, sum(copies) > count(*) AS duplicated
+FROM per GROUP BY ALL
+"""
+
+RELEASE_CLASS_SETS_SQL = f"""
+WITH s AS (SELECT {_KEY}, {SEGMENTS_SQL} AS segs FROM app_files
+           WHERE content_mode = 'text' AND lower(extension) = 'smali'),
+c AS (SELECT {_KEY}, {CLASS_NAME_SQL} AS class_name FROM s)
+SELECT {_KEY}, list_sort(list_distinct(list(class_name))) AS classes,
+       CAST(len(list_distinct(list(class_name))) AS INTEGER) AS n_classes
+FROM c GROUP BY ALL
+"""
+
+RELEASE_DEVELOPERS_SQL = f"""
+WITH d AS (SELECT {_KEY}, {DEVELOPER_SQL} AS developer FROM app_files
+           WHERE content_mode = 'text' AND lower(extension) = 'smali')
+SELECT {_KEY}, list_sort(list_distinct(list(developer))) AS inferred_developers,
+       CAST(len(list_distinct(list(developer))) AS INTEGER) AS developer_count
+FROM d GROUP BY ALL
+"""
+
+EXTENSION_PROFILE_SQL = f"""
+SELECT lower(extension) AS extension, count(*) AS n_files,
+       count(*) FILTER (WHERE content_mode = 'text') AS n_text_files,
+       count(*) FILTER (WHERE content_mode = 'blob') AS n_blob_files,
+       count(DISTINCT apk_sha256) AS n_releases, count(DISTINCT app_id) AS n_apps,
+       CAST(sum({_BYTES_SQL}) AS BIGINT) AS stored_bytes
+FROM {_DISTINCT_FILES_SQL} GROUP BY 1
+"""
+
+LATEST_RELEASE_PER_APP_SQL = f"""
+WITH r AS (SELECT DISTINCT {_KEY} FROM app_files),
+a AS (SELECT app_id, max(version_code) AS m, count(DISTINCT apk_sha256) AS n_releases FROM r GROUP BY app_id)
+SELECT r.app_id, r.version_name, r.version_code, r.apk_sha256, a.n_releases
+FROM r JOIN a ON r.app_id = a.app_id WHERE r.version_code = a.m
+"""
+
+VERSION_CONFLICTS_SQL = f"""
+WITH r AS (SELECT DISTINCT {_KEY} FROM app_files)
+SELECT app_id, version_code, list_sort(list_distinct(list(apk_sha256))) AS digests,
+       CAST(count(DISTINCT apk_sha256) AS INTEGER) AS n_digests,
+       list_sort(list_distinct(list(version_name))) AS version_names
+FROM r GROUP BY app_id, version_code HAVING count(DISTINCT apk_sha256) >= 2
+"""
+
+SHARED_FILES_SQL = f"""
+SELECT file_sha256, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases,
+       count(DISTINCT relative_path) AS n_paths, min(relative_path) AS first_path
+FROM {_DISTINCT_FILES_SQL}
+WHERE octet_length(content_blob) > 0 OR length(content_text) > 0
+GROUP BY file_sha256 HAVING count(DISTINCT app_id) >= 5
+"""
+
+DEVELOPER_APPS_SQL = f"""
+WITH f AS (SELECT DISTINCT app_id, apk_sha256, relative_path FROM app_files WHERE lower(extension) = 'smali'),
+d AS (SELECT *, {DEVELOPER_SQL} AS developer FROM f)
+SELECT developer, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases,
+       count(*) AS n_files
+FROM d WHERE developer IS NOT NULL GROUP BY developer
+"""
+
+DEDUPE_CORPUS_SQL = f"SELECT * EXCLUDE (_r) FROM {_DISTINCT_FILES_SQL}"

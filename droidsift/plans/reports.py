@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 
 from droidsift.operators.aggregates import group_by_release, sorted_set
 from droidsift.operators.rules import NOT_DETECTED
+from droidsift.plans.analyses import (
+    PERMISSION_HITS_SQL,
+    TRACKER_CLASS_HITS_SQL,
+    TRACKER_DOMAIN_HITS_SQL,
+    URL_HITS_SQL,
+)
 from droidsift.schema import RELEASE_KEY
 
 DANGEROUS_LEVEL = "dangerous"
@@ -114,3 +120,65 @@ def tracker_timeline(class_hits: DataFrame, app_files: DataFrame) -> DataFrame:
             F.bool_or(F.col("version_code") == F.col("_newest")).alias("present_in_latest"),
         )
     )
+
+
+# ------------------------------------------------------------- reference SQL
+# DuckDB statements built on the hits SQL of the analyses, used by the tests.
+
+_KEY = "app_id, version_name, version_code, apk_sha256"
+
+DANGEROUS_PERMISSION_RELEASES_SQL = f"""
+WITH h AS ({PERMISSION_HITS_SQL})
+SELECT {_KEY}, list_sort(list_distinct(list(permission))) AS dangerous_permissions,
+       CAST(count(DISTINCT permission) AS INTEGER) AS n_dangerous
+FROM h WHERE protection_level = 'dangerous' GROUP BY ALL
+"""
+
+UNKNOWN_PERMISSIONS_SQL = f"""
+WITH h AS ({PERMISSION_HITS_SQL})
+SELECT permission, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases, count(*) AS n_lines
+FROM h WHERE protection_level = 'unidentified' AND permission <> '' GROUP BY permission
+"""
+
+DOMAIN_PREVALENCE_SQL = f"""
+WITH h AS ({URL_HITS_SQL})
+SELECT domain, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases,
+       count(DISTINCT url) AS n_urls, count(*) AS n_lines
+FROM h GROUP BY domain
+"""
+
+CLEARTEXT_URLS_SQL = f"""
+WITH h AS ({URL_HITS_SQL}),
+g AS (SELECT {_KEY},
+             count(DISTINCT url) FILTER (WHERE starts_with(url, 'http://')) AS n_http,
+             count(DISTINCT url) FILTER (WHERE starts_with(url, 'https://')) AS n_https,
+             list_sort(list_distinct(list(CASE WHEN starts_with(url, 'http://') THEN domain END))) AS http_domains
+      FROM h GROUP BY ALL)
+SELECT {_KEY}, n_http, n_https,
+       CASE WHEN n_http + n_https > 0 THEN n_http / (n_http + n_https) END AS http_share, http_domains
+FROM g
+"""
+
+COMBINED_TRACKER_REPORT_SQL = f"""
+WITH c AS ({TRACKER_CLASS_HITS_SQL}), d AS ({TRACKER_DOMAIN_HITS_SQL}),
+u AS (SELECT {_KEY}, tracker, true AS c, false AS d FROM c
+      UNION ALL SELECT {_KEY}, tracker, false, true FROM d)
+SELECT {_KEY}, tracker, bool_or(c) AS by_class, bool_or(d) AS by_domain
+FROM u WHERE tracker <> '(not detected for None)' GROUP BY ALL
+"""
+
+TRACKER_PREVALENCE_SQL = f"""
+WITH c AS ({TRACKER_CLASS_HITS_SQL}), n AS (SELECT count(DISTINCT app_id) AS total FROM app_files)
+SELECT tracker, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases,
+       count(DISTINCT (apk_sha256, relative_path)) AS n_files,
+       count(DISTINCT app_id) / max(n.total) AS share_of_apps
+FROM c, n WHERE tracker <> '(not detected for None)' GROUP BY tracker
+"""
+
+TRACKER_TIMELINE_SQL = f"""
+WITH c AS ({TRACKER_CLASS_HITS_SQL}),
+a AS (SELECT app_id, max(version_code) AS newest FROM app_files GROUP BY app_id)
+SELECT c.app_id, tracker, min(version_code) AS first_version_code, max(version_code) AS last_version_code,
+       count(DISTINCT apk_sha256) AS n_releases, bool_or(version_code = a.newest) AS present_in_latest
+FROM c JOIN a ON c.app_id = a.app_id WHERE tracker <> '(not detected for None)' GROUP BY c.app_id, tracker
+"""

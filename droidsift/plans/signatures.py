@@ -77,3 +77,37 @@ def signer_groups(app_files: DataFrame, reports: DataFrame) -> DataFrame:
         F.countDistinct("apk_sha256").alias("n_releases"),
         sorted_set("app_id", "apps"),
     )
+
+
+# ------------------------------------------------------------- reference SQL
+
+SIGNATURE_STATUS_SQL = """
+WITH r AS (SELECT apk_sha256, reported_at,
+                  verify_exit = 0 AND contains(verify_output, 'jar verified.') AS v,
+                  CASE WHEN cert_exit = 0 THEN cert_output END AS c,
+                  max(reported_at) OVER (PARTITION BY apk_sha256) AS latest,
+                  count(*) OVER (PARTITION BY apk_sha256) AS n
+           FROM signature_reports)
+SELECT apk_sha256, bool_or(v) AS verified, min(c) AS certificate, max(n) AS report_count
+FROM r WHERE reported_at = latest GROUP BY apk_sha256
+"""
+
+UNVERIFIED_RELEASES_SQL = f"""
+WITH s AS ({SIGNATURE_STATUS_SQL}),
+rel AS (SELECT DISTINCT app_id, version_name, version_code, apk_sha256 FROM app_files)
+SELECT rel.app_id, rel.version_name, rel.version_code, rel.apk_sha256, s.verified IS NOT NULL AS has_report,
+       s.certificate
+FROM rel LEFT JOIN s ON rel.apk_sha256 = s.apk_sha256
+WHERE s.verified IS NULL OR NOT s.verified
+"""
+
+SIGNER_GROUPS_SQL = f"""
+WITH s AS ({SIGNATURE_STATUS_SQL}),
+rel AS (SELECT DISTINCT app_id, apk_sha256 FROM app_files),
+o AS (SELECT rel.app_id, rel.apk_sha256, regexp_extract(s.certificate, 'Owner: ([^\\n]*)', 1) AS owner
+      FROM rel JOIN s ON rel.apk_sha256 = s.apk_sha256
+      WHERE s.certificate IS NOT NULL AND contains(s.certificate, 'Owner: '))
+SELECT owner, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_releases,
+       list_sort(list_distinct(list(app_id))) AS apps
+FROM o GROUP BY owner
+"""
