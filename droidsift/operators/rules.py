@@ -88,13 +88,17 @@ class Rule:
 
 def collect_rules(rules: DataFrame, max_rules: int = MAX_COMPILED_RULES) -> list[Rule]:
     """Bring a flattened rule table to the driver, in rule order, after a size check."""
-    n = rules.count()
-    if n > max_rules:
+    rows = (
+        rules.select("rule_ord", "rule", "tracker_name", "is_regex")
+        .orderBy("rule_ord")
+        .limit(max_rules + 1)
+        .collect()
+    )
+    if len(rows) > max_rules:
         raise ValueError(
-            f"{n} distinct rules exceed the compiled-expression bound of {max_rules}; "
+            f"more than {max_rules} distinct rules exceed the compiled-expression bound; "
             "split the list or raise the bound"
         )
-    rows = rules.select("rule_ord", "rule", "tracker_name", "is_regex").orderBy("rule_ord").collect()
     out = [Rule(r.rule_ord, r.rule, r.tracker_name, bool(r.is_regex)) for r in rows]
     for r in out:
         try:
@@ -104,6 +108,11 @@ def collect_rules(rules: DataFrame, max_rules: int = MAX_COMPILED_RULES) -> list
     return out
 
 
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal holding `value` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _escape_dots(pattern: str) -> str:
     return pattern.replace(".", "\\.")
 
@@ -125,22 +134,23 @@ def domain_gate(line_col, rules: list[Rule]) -> Column:
     return F.lower(line_col).rlike(pattern)
 
 
-def first_match(text_col, rules: list[Rule]) -> Column:
+def first_match(text_col: str, rules: list[Rule]) -> Column:
     """Struct (rule, tracker) of the first rule, in rule order, found in lower(text).
 
     Literal rules are lower-cased substrings; regex rules are lower-cased with dots
-    made literal. Null when no rule is found.
+    made literal. Null when no rule is found. The chain is written as one SQL CASE
+    expression, parsed once by Spark.
     """
     if not rules:
         return F.lit(None).cast("struct<rule:string,tracker:string>")
-    low = F.lower(text_col)
-    branch = None
+    low = f"lower(`{text_col}`)"
+    branches = []
     for r in rules:
         crit = r.rule.lower()
         if any(sign in crit for sign in REGEX_SIGNS):
-            test = F.regexp_like(low, F.lit(_escape_dots(crit)))
+            test = f"regexp_like({low}, {sql_literal(_escape_dots(crit))})"
         else:
-            test = low.contains(crit)
-        value = F.struct(F.lit(r.rule).alias("rule"), F.lit(r.tracker).alias("tracker"))
-        branch = F.when(test, value) if branch is None else branch.when(test, value)
-    return branch
+            test = f"contains({low}, {sql_literal(crit)})"
+        value = f"named_struct('rule', {sql_literal(r.rule)}, 'tracker', {sql_literal(r.tracker)})"
+        branches.append(f"WHEN {test} THEN {value}")
+    return F.expr("CASE " + " ".join(branches) + " END")

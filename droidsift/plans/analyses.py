@@ -146,7 +146,7 @@ def tracker_class_hits(app_files: DataFrame, tracker_rules: DataFrame, list_name
         files = files.where(F.lit(False))
     named = files.withColumn("class_name", class_name())
     gated = named.where(class_gate(F.col("class_name"), rules))
-    return gated.withColumn("_m", first_match(F.col("class_name"), rules)).select(
+    return gated.withColumn("_m", first_match("class_name", rules)).select(
         *RELEASE_KEY,
         "relative_path",
         "class_name",
@@ -174,7 +174,7 @@ def tracker_domain_hits(app_files: DataFrame, tracker_rules: DataFrame, list_nam
         return line.contains("const-string") & line.contains("http") & domain_gate(line, rules)
 
     lines = matching_lines(files, candidate)
-    return lines.withColumn("_m", first_match(F.col("line"), rules)).select(
+    return lines.withColumn("_m", first_match("line", rules)).select(
         *RELEASE_KEY,
         "relative_path",
         F.col("line_no").cast("int").alias("line_no"),
