@@ -6,12 +6,12 @@ an explicit schema and handles each micro-batch in `foreachBatch`:
 1. stage the batch's listing rows under `<work>/staged/batch_id=N`;
 2. for every package the batch touched, rebuild its receipt from all of its staged
    files, since files of one package may arrive in several batches;
-3. record the package's corpus rows not recorded by an earlier batch in the ledger
+3. write the batch's receipts to `<work>/receipts/batch_id=N`;
+4. record the package's corpus rows not recorded by an earlier batch in the ledger
    `<work>/ledger/batch_id=N`, then append the ledger rows that the corpus does not
-   hold yet, partitioned by `content_mode`;
-4. write the batch's receipts to `<work>/receipts/batch_id=N`.
+   hold yet, partitioned by `content_mode`.
 
-Every step writes a folder named by the batch id with `overwrite`, and step 3 appends
+Every step writes a folder named by the batch id with `overwrite`, and step 4 appends
 only rows missing from the corpus, so a batch replayed after a failure rewrites the
 same outputs and adds nothing twice. Progress lives in the checkpoint; the current
 receipt of a package is its receipt from the latest batch that touched it.
@@ -148,24 +148,27 @@ class IngestStream:
         own = ledger_all.select("apk_sha256").distinct()
         corpus = self._corpus_keys(touched)
         stored = corpus.join(own, "apk_sha256", "left_anti")
-        receipts = plan.receipts(files, stored, self.reports).persist()
-        receipts.count()
+        # Receipts are written, then read back, before the corpus changes: a write to the
+        # corpus path re-evaluates cached plans that read it, which would make this
+        # batch's packages look stored.
+        plan.receipts(files, stored, self.reports).write.mode("overwrite").parquet(
+            _batch_path(self.receipts, batch_id)
+        )
+        receipts = spark.read.schema(INGEST_RECEIPT).parquet(_batch_path(self.receipts, batch_id))
         earlier = _read_batches(spark, self.ledger, _ddl(APP_FILES, "batch_id int"), upto=batch_id).where(
             F.col("apk_sha256").isin(touched)
         )
         new_rows = plan.file_rows(files, receipts).join(
             earlier.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti"
         )
-        new_rows.write.mode("overwrite").parquet(
-            _batch_path(self.ledger, batch_id)
-        )
+        new_rows.write.mode("overwrite").parquet(_batch_path(self.ledger, batch_id))
         recorded = spark.read.schema(APP_FILES).parquet(_batch_path(self.ledger, batch_id))
-        missing = recorded.join(corpus.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti")
+        missing = recorded.join(
+            corpus.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti"
+        )
         write_corpus(missing, self.corpus_path, "append")
         if self.hits_path:
             url_hits(recorded).write.mode("overwrite").parquet(_batch_path(self.hits_path, batch_id))
-        receipts.write.mode("overwrite").parquet(_batch_path(self.receipts, batch_id))
-        receipts.unpersist()
         files.unpersist()
 
     def _corpus_keys(self, digests: list[str]) -> DataFrame:
