@@ -125,16 +125,30 @@ def class_gate(class_col, rules: list[Rule]) -> Column:
     return class_col.rlike(pattern)
 
 
-def domain_gate(line_col, rules: list[Rule]) -> Column:
-    """Lower-cased line matches any dotted rule read as a regex with literal dots."""
+# Characters with a regex meaning once dots are made literal.
+_REGEX_SYNTAX = set("\\^$|?*+()[]{}")
+
+
+def domain_gate(line_col: str, rules: list[Rule], lowered: bool = False) -> Column:
+    """Lower-cased line matches any dotted rule read as a regex with literal dots.
+
+    Rules without regex syntax reduce to substring tests, which are far cheaper than
+    one large alternation; only the remaining rules form a regex. The rule itself is
+    not lower-cased, so an upper-case rule admits nothing.
+    """
     dotted = [r for r in rules if "." in r.rule]
     if not dotted:
         return F.lit(False)
-    pattern = "|".join("(" + _escape_dots(r.rule) + ")" for r in dotted)
-    return F.lower(line_col).rlike(pattern)
+    low = f"`{line_col}`" if lowered else f"lower(`{line_col}`)"
+    literal = [r.rule for r in dotted if not (set(r.rule) & _REGEX_SYNTAX)]
+    pattern = "|".join("(" + _escape_dots(r.rule) + ")" for r in dotted if set(r.rule) & _REGEX_SYNTAX)
+    tests = [f"contains({low}, {sql_literal(x)})" for x in literal]
+    if pattern:
+        tests.append(f"regexp_like({low}, {sql_literal(pattern)})")
+    return F.expr(" OR ".join(tests))
 
 
-def first_match(text_col: str, rules: list[Rule]) -> Column:
+def first_match(text_col: str, rules: list[Rule], lowered: bool = False) -> Column:
     """Struct (rule, tracker) of the first rule, in rule order, found in lower(text).
 
     Literal rules are lower-cased substrings; regex rules are lower-cased with dots
@@ -143,7 +157,7 @@ def first_match(text_col: str, rules: list[Rule]) -> Column:
     """
     if not rules:
         return F.lit(None).cast("struct<rule:string,tracker:string>")
-    low = f"lower(`{text_col}`)"
+    low = f"`{text_col}`" if lowered else f"lower(`{text_col}`)"
     branches = []
     for r in rules:
         crit = r.rule.lower()

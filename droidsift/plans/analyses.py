@@ -171,10 +171,10 @@ def tracker_domain_hits(app_files: DataFrame, tracker_rules: DataFrame, list_nam
         files = files.where(F.lit(False))
 
     def candidate(line):
-        return line.contains("const-string") & line.contains("http") & domain_gate(line, rules)
+        return line.contains("const-string") & line.contains("http")
 
-    lines = matching_lines(files, candidate)
-    return lines.withColumn("_m", first_match("line", rules)).select(
+    lines = matching_lines(files, candidate, with_lower=True).where(domain_gate("line_lower", rules, lowered=True))
+    return lines.withColumn("_m", first_match("line_lower", rules, lowered=True)).select(
         *RELEASE_KEY,
         "relative_path",
         F.col("line_no").cast("int").alias("line_no"),
