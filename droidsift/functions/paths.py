@@ -54,7 +54,7 @@ def path_extension(filename="filename") -> Column:
     return F.substring_index(_col(filename), ".", -1)
 
 
-# DuckDB forms of the path functions, used by the reference SQL of the analyses.
+# DuckDB forms of the path functions, used by the cross-check SQL of the analyses.
 # `segs` must name the non-empty `/` segments of relative_path.
 SEGMENTS_SQL = "list_filter(string_split(relative_path, '/'), lambda s: s <> '')"
 CLASS_NAME_SQL = (

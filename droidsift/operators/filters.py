@@ -86,3 +86,13 @@ def filter_app_patterns(df: DataFrame, patterns) -> DataFrame:
         conds.append(F.col("app_id").isin(literal))
     conds += [F.col("app_id").rlike(glob_to_regex(p)) for p in wild]
     return df.where(reduce(lambda a, b: a | b, conds))
+
+
+# ------------------------------------------------------------- cross-check SQL
+
+FILTER_SQL_BLOB_SO_SQL = """
+SELECT app_id, version_name, version_code, apk_sha256, relative_path, file_sha256,
+       CAST(octet_length(content_blob) AS BIGINT) AS blob_bytes
+FROM app_files
+WHERE content_mode = 'blob' AND lower(extension) = 'so' AND octet_length(content_blob) > 4096
+"""

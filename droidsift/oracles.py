@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, stating what jobs return, gathered from the plan modules.
+"""Cross-check SQL for DuckDB, stating what jobs return, gathered from the plan modules.
 
 Each statement reads the tables registered as views under their own names.
 """
@@ -9,7 +9,11 @@ from droidsift.plans import analyses as _a
 from droidsift.plans import history as _h
 from droidsift.plans import profiles as _p
 from droidsift.plans import reports as _r
+from droidsift.operators import filters as _f
 from droidsift.plans import signatures as _s
+from droidsift.plans import tasks as _t
+from droidsift.sources import corpus as _c
+from droidsift.sources import store as _st
 
 ORACLE_SQL: dict[str, str] = {
     "permission_hits": _a.PERMISSION_HITS_SQL,
@@ -51,4 +55,8 @@ ORACLE_SQL: dict[str, str] = {
     "release_file_diff": _h.RELEASE_FILE_DIFF_SQL,
     "permission_changes": _h.permission_changes_sql(_a.PERMISSION_HITS_SQL),
     "new_domains_per_release": _h.new_domains_sql(_a.URL_HITS_SQL),
+    "filter_sql": _f.FILTER_SQL_BLOB_SO_SQL,
+    "scan_corpus_apps": _c.SCAN_CORPUS_APPS_SQL,
+    "validate_corpus": _st.VALIDATE_CORPUS_SQL,
+    "validate_worker_tasks": _t.VALIDATE_WORKER_TASKS_SQL,
 }

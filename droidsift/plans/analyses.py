@@ -280,7 +280,7 @@ def code_scan(
     return group_by_release(hits, *aggs).select(*RELEASE_KEY, *out)
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- cross-check SQL
 # DuckDB statements over the tables registered as views, stating what the plans above
 # return. Used by the tests to cross-check the Spark plans.
 

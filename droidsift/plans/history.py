@@ -105,7 +105,7 @@ def release_file_diff(app_files: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- cross-check SQL
 
 _SEQUENCE_SQL = """
 seq AS (SELECT app_id, version_code, apk_sha256,

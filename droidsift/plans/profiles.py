@@ -178,7 +178,7 @@ def dedupe_corpus(app_files: DataFrame) -> DataFrame:
     return app_files.dropDuplicates(["apk_sha256", "relative_path"])
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- cross-check SQL
 # DuckDB statements over the tables registered as views, used by the tests.
 
 _KEY = "app_id, version_name, version_code, apk_sha256"

@@ -122,7 +122,7 @@ def tracker_timeline(class_hits: DataFrame, app_files: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- cross-check SQL
 # DuckDB statements built on the hits SQL of the analyses, used by the tests.
 
 _KEY = "app_id, version_name, version_code, apk_sha256"

@@ -79,7 +79,7 @@ def signer_groups(app_files: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------- reference SQL
+# ------------------------------------------------------------- cross-check SQL
 
 SIGNATURE_STATUS_SQL = """
 WITH r AS (SELECT apk_sha256, reported_at,

@@ -216,3 +216,32 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
     return ranked.where((F.col("limit") <= 0) | (F.col("_rank") <= F.col("limit"))).select(
         "task_id", *RELEASE_KEY, "paths"
     )
+
+
+# ------------------------------------------------------------- cross-check SQL
+
+VALIDATE_WORKER_TASKS_SQL = """
+WITH t AS (SELECT * EXCLUDE (_r) FROM (SELECT *, row_number() OVER (PARTITION BY task_id) AS _r FROM worker_tasks)
+           WHERE _r = 1),
+p AS (SELECT *, CASE WHEN json_valid(arguments) AND json_type(arguments) = 'OBJECT' THEN json_keys(arguments) END AS k
+      FROM t),
+s AS (SELECT *,
+             CASE WHEN action NOT IN ('analyse_apks', 'convert_and_move_apk', 'retrieve_apk', 'query_googleplay')
+                       THEN 'unsupported_action'
+                  WHEN k IS NULL THEN 'invalid_arguments'
+                  WHEN action = 'analyse_apks' AND NOT (list_contains(k, 'task_name') AND list_contains(k, 'task_arguments'))
+                       THEN 'missing_parameters'
+                  WHEN action = 'convert_and_move_apk' AND NOT list_contains(k, 'apk_filename') THEN 'missing_parameters'
+                  WHEN action = 'retrieve_apk' AND NOT list_contains(k, 'appid') THEN 'missing_parameters'
+                  WHEN action = 'query_googleplay'
+                       AND NOT (list_contains(k, 'query_method') AND list_contains(k, 'query_json_string'))
+                       THEN 'missing_parameters'
+                  ELSE 'accepted' END AS status
+      FROM p)
+SELECT task_id, action, priority, status,
+       CASE WHEN status <> 'accepted' THEN NULL
+            WHEN action = 'query_googleplay'
+                 THEN CAST(json_merge_patch(arguments, '{"automatic_apk_retrieval": null}') AS VARCHAR)
+            ELSE arguments END AS clean_arguments
+FROM s
+"""

@@ -23,3 +23,12 @@ def scan_corpus(app_files: DataFrame, patterns=("*",), content_mode: str | None
     if content_mode == "blob":
         keep = [c for c in CORPUS_COLUMNS if c not in ("content_mode", "content_text")]
     return df.where(F.col("content_mode") == content_mode).select(*keep)
+
+
+# ------------------------------------------------------------- cross-check SQL
+
+SCAN_CORPUS_APPS_SQL = """
+SELECT app_id, version_code, version_name, apk_sha256, relative_path, filename, extension, content_text, file_sha256
+FROM app_files
+WHERE content_mode = 'text' AND (app_id GLOB 'com.quillbyte.*' OR app_id GLOB '*.notes')
+"""

@@ -125,3 +125,15 @@ def publish_deduplicated(spark: SparkSession, corpus_path: str, staging_root: st
     corpus = read_corpus(spark, corpus_path)
     write_corpus(corpus.dropDuplicates(["apk_sha256", "relative_path"]), target, "errorifexists")
     return target
+
+
+# ------------------------------------------------------------- cross-check SQL
+
+VALIDATE_CORPUS_SQL = """
+WITH req(column_name) AS (VALUES ('app_id'), ('version_code'), ('version_name'), ('apk_sha256'),
+                                 ('relative_path'), ('filename'), ('extension'), ('content_text'),
+                                 ('content_blob'), ('content_mode'), ('file_sha256')),
+have AS (SELECT column_name FROM information_schema.columns WHERE table_name = 'app_files'),
+p AS (SELECT req.column_name, req.column_name IN (SELECT column_name FROM have) AS present FROM req)
+SELECT column_name, present, (SELECT bool_and(present) FROM p) AS valid FROM p
+"""

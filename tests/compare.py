@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import os
 
@@ -29,6 +30,11 @@ def duckdb_rows(sql: str, tables_dir: str):
 
 
 def _norm(v):
+    if isinstance(v, str) and v[:1] in "{[" and v[-1:] in "}]":
+        try:
+            return "json:" + json.dumps(json.loads(v), sort_keys=True)
+        except ValueError:
+            return v
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, (list, tuple)):

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each job with cross-check SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
