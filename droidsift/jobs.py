@@ -404,3 +404,14 @@ def domain_rules(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.operators.rules import domain_rules as run
 
     return run(_t(spark, root, "tracker_rules"), MAIN_LIST)
+
+
+def run_analysis_tasks(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.worker import run_analysis_tasks as run
+
+    return run(
+        _t(spark, root, "worker_tasks"),
+        _t(spark, root, "app_files"),
+        _t(spark, root, "tracker_rules"),
+        _t(spark, root, "permission_levels"),
+    )
