@@ -18,7 +18,7 @@ def _empty() -> F.Column:
 
 
 def release_sequence(app_files: DataFrame) -> DataFrame:
-    """Each release with its predecessor: app_id, version_code, apk_sha256, prev_*."""
+    """Each release with its neighbours: app_id, version_code, apk_sha256, prev_*, next_apk_sha256."""
     rel = app_files.select("app_id", "version_code", "apk_sha256").distinct()
     w = Window.partitionBy("app_id").orderBy("version_code", "apk_sha256")
     return rel.select(
@@ -27,6 +27,7 @@ def release_sequence(app_files: DataFrame) -> DataFrame:
         "apk_sha256",
         F.lag("version_code").over(w).alias("prev_version_code"),
         F.lag("apk_sha256").over(w).alias("prev_apk_sha256"),
+        F.lead("apk_sha256").over(w).alias("next_apk_sha256"),
     )
 
 
@@ -80,24 +81,38 @@ def new_domains_per_release(app_files: DataFrame, url_hits: DataFrame) -> DataFr
 
 
 def release_file_diff(app_files: DataFrame) -> DataFrame:
-    """Per release with a predecessor: files added, removed, changed and unchanged."""
-    seq = release_sequence(app_files).where(F.col("prev_apk_sha256").isNotNull())
+    """Per release with a predecessor: files added, removed, changed and unchanged.
+
+    Each distinct file row is emitted twice, once for its own release and once for the
+    release that follows it, then one aggregation on (release, path) pairs the two
+    sides. There is no self-join of the file table, only a join with the small release
+    sequence.
+    """
+    seq = release_sequence(app_files)
+    nxt = seq.select("app_id", "apk_sha256", "next_apk_sha256")
     files = app_files.select("apk_sha256", "relative_path", "file_sha256").distinct()
-    pairs = seq.select("app_id", "apk_sha256", "prev_apk_sha256")
-    cur = pairs.join(files, "apk_sha256").select(
-        "app_id", "apk_sha256", "prev_apk_sha256", "relative_path", F.col("file_sha256").alias("_cur")
+    sides = files.join(nxt, "apk_sha256").select(
+        "app_id",
+        "relative_path",
+        F.explode(
+            F.array(
+                F.struct(F.col("apk_sha256").alias("release"), F.lit(True).alias("is_cur"), "file_sha256"),
+                F.struct(F.col("next_apk_sha256").alias("release"), F.lit(False).alias("is_cur"), "file_sha256"),
+            )
+        ).alias("s"),
+    ).where(F.col("s.release").isNotNull())
+    per_path = sides.groupBy("app_id", F.col("s.release").alias("apk_sha256"), "relative_path").agg(
+        F.max(F.when(F.col("s.is_cur"), F.col("s.file_sha256"))).alias("_cur"),
+        F.max(F.when(~F.col("s.is_cur"), F.col("s.file_sha256"))).alias("_prev"),
     )
-    prev = pairs.join(
-        files.withColumnRenamed("apk_sha256", "prev_apk_sha256"), "prev_apk_sha256"
-    ).select("app_id", "apk_sha256", "prev_apk_sha256", "relative_path", F.col("file_sha256").alias("_prev"))
-    both = cur.join(prev, ["app_id", "apk_sha256", "prev_apk_sha256", "relative_path"], "full_outer")
-    counts = both.groupBy("app_id", "apk_sha256", "prev_apk_sha256").agg(
+    counts = per_path.groupBy("apk_sha256").agg(
         F.count(F.when(F.col("_prev").isNull(), 1)).alias("added"),
         F.count(F.when(F.col("_cur").isNull(), 1)).alias("removed"),
         F.count(F.when(F.col("_cur") != F.col("_prev"), 1)).alias("changed"),
         F.count(F.when(F.col("_cur") == F.col("_prev"), 1)).alias("unchanged"),
     )
-    return pairs.join(counts, ["app_id", "apk_sha256", "prev_apk_sha256"], "left").select(
+    pairs = seq.where(F.col("prev_apk_sha256").isNotNull()).select("app_id", "apk_sha256", "prev_apk_sha256")
+    return pairs.join(counts, "apk_sha256", "left").select(
         "app_id",
         "apk_sha256",
         "prev_apk_sha256",
