@@ -5,7 +5,7 @@ group node joined to its apps, giving a bipartite graph whose size is the number
 (app, group) memberships. Components are found by min-label propagation: every
 round, a group takes the smallest label of its apps and an app the smallest label of
 its groups, until no label changes. Lineage is cut with `checkpoint()` into the
-session's shared checkpoint folder every few rounds.
+session's shared checkpoint folder every round.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from droidsift.session import checkpoint_dir
 
 # A file links apps only when it occurs in at most this many distinct apps.
 RARE_FILE_MAX_APPS = 3
-CHECKPOINT_EVERY = 3
 MAX_ROUNDS = 100
 
 
@@ -44,26 +43,30 @@ def family_links(app_files: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def connected_families(apps: DataFrame, links: DataFrame) -> DataFrame:
-    """Per app: the smallest app_id of its component and the component size."""
+    """Per app: the smallest app_id of its component and the component size.
+
+    Each round is one job: the new labels, with a flag for labels that dropped, are
+    checkpointed eagerly, and the convergence test reads only that checkpoint.
+    """
     spark = apps.sparkSession
     checkpoint_dir(spark)
-    labels = apps.select("app_id", F.col("app_id").alias("label"))
-    for round_no in range(1, MAX_ROUNDS + 1):
+    links = links.checkpoint(eager=True)
+    labels = apps.select("app_id", F.col("app_id").alias("label")).checkpoint(eager=True)
+    for _ in range(MAX_ROUNDS):
         grp = links.join(labels, "app_id").groupBy("grp").agg(F.min("label").alias("g_label"))
         from_groups = links.join(grp, "grp").groupBy("app_id").agg(F.min("g_label").alias("g_label"))
         new = (
             labels.join(from_groups, "app_id", "left")
-            .select("app_id", F.least("label", F.coalesce("g_label", "label")).alias("label"))
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            new = new.checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "app_id").where(
-            F.col("label") != F.col("old")
+            .select(
+                "app_id",
+                F.least("label", F.coalesce("g_label", "label")).alias("label"),
+                (F.coalesce("g_label", "label") < F.col("label")).alias("changed"),
+            )
+            .checkpoint(eager=True)
         )
-        labels = new
-        if changed.limit(1).count() == 0:
+        labels = new.select("app_id", "label")
+        if new.where("changed").limit(1).count() == 0:
             break
-    labels = labels.checkpoint(eager=True)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
     return labels.join(sizes, "label").select(
         "app_id", F.col("label").alias("family"), F.col("family_size").cast("long")

@@ -34,7 +34,6 @@ ANALYSES = {
 # Wildcard app patterns of one batch are broadcast to the distinct app list.
 MAX_WILDCARD_PATTERNS = 100_000
 
-ENVELOPE = "task_id string, task_name string, status string, total int, output_limit int, records string"
 
 
 def _get(m: str, key: str, type_: str) -> Column:
@@ -200,7 +199,7 @@ def run_analysis_tasks(
     Tasks naming no known analysis get status `unknown_task`. Tasks without search terms
     or without a list name return an empty document with limit 0, as the worker does.
     """
-    tasks = analysis_tasks(worker_tasks).persist()
+    tasks = analysis_tasks(worker_tasks)
     known = tasks.where(F.col("task_name").isin(sorted(ANALYSES)))
     unknown = tasks.where(~F.col("task_name").isin(sorted(ANALYSES)) | F.col("task_name").isNull()).select(
         "task_id",
