@@ -415,3 +415,18 @@ def run_analysis_tasks(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "tracker_rules"),
         _t(spark, root, "permission_levels"),
     )
+
+
+# -------------------------------------------------------------------- models
+
+
+def permission_level_model(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.models import permission_level_model as run
+
+    return run(permission_hits(spark, root), _t(spark, root, "permission_levels"))
+
+
+def tracker_code_model(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.models import tracker_code_model as run
+
+    return run(_t(spark, root, "app_files"), tracker_class_hits(spark, root))
