@@ -130,7 +130,14 @@ def _envelopes(per_release: DataFrame, tasks: DataFrame) -> DataFrame:
 
 
 def _tracker_results(app_files, tracker_rules, tasks, scan, fields):
-    lists = [r.list_name for r in tasks.select("list_name").distinct().collect() if r.list_name]
+    """Per-release tracker rows for the tasks, one scan per list the catalogue defines.
+
+    Only list names present in the catalogue (a fixed, small set) are scanned; tasks
+    naming other lists select no rows, as an empty rule list matches nothing.
+    """
+    sources = tracker_rules.select(F.col("source").alias("list_name")).distinct()
+    named = tasks.select("list_name").distinct().join(sources, "list_name")
+    lists = [r.list_name for r in named.collect()]
     parts = [scan(app_files, tracker_rules, name).withColumn("list_name", F.lit(name)) for name in lists]
     if not parts:
         return None
