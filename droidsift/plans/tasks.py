@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droidsift.operators.aggregates import sorted_set
+from droidsift.operators.joins import broadcast_if_small
 from droidsift.operators.limits import DEFAULT_LIMIT
 from droidsift.schema import RELEASE_KEY
 
@@ -29,6 +30,8 @@ ARGS_TYPE = "map<string,variant>"
 TERMS_PER_EXPRESSION = 256
 # Upper bound on the distinct search terms of one batch of tasks.
 MAX_VOCABULARY = 100_000
+# Wildcard app patterns of one batch are broadcast to the distinct app list.
+MAX_WILDCARD_PATTERNS = 100_000
 
 
 def parsed_arguments(col: str = "arguments") -> Column:
@@ -113,6 +116,23 @@ def glob_regex(pattern: Column) -> Column:
     return F.concat(F.lit("^"), wild, F.lit("$"))
 
 
+def task_apps(apps: DataFrame, tasks: DataFrame) -> DataFrame:
+    """(task_id, app_id) for every app a task's shell-style patterns select.
+
+    Exact names join on equality; wildcard patterns, a bounded set, are broadcast and
+    tested against the distinct app list.
+    """
+    pats = tasks.select("task_id", F.explode("patterns").alias("pattern"))
+    wild_cond = F.col("pattern").contains("*") | F.col("pattern").contains("?")
+    exact = pats.where(~wild_cond).join(apps, F.col("pattern") == F.col("app_id")).select("task_id", "app_id")
+    wild = pats.where(wild_cond).withColumn("_rx", glob_regex(F.col("pattern")))
+    bounded = broadcast_if_small(wild, MAX_WILDCARD_PATTERNS)
+    if bounded is wild:
+        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard app patterns; run the queue in smaller batches")
+    by_rule = apps.join(bounded, F.regexp_like(F.col("app_id"), F.col("_rx"))).select("task_id", "app_id")
+    return exact.unionByName(by_rule).distinct()
+
+
 def _term_needles(tasks: DataFrame) -> DataFrame:
     """Distinct (needle, lowered) pairs: the term as searched, lower-cased if insensitive."""
     return tasks.select(
@@ -202,10 +222,12 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
     ext_ok = F.when(
         F.col("extensions").isNull() | (F.size("extensions") == 0), F.lit(True)
     ).otherwise(F.array_contains(F.transform("extensions", lambda e: F.lower(e)), F.lower("extension")))
-    app_ok = F.exists("patterns", lambda p: F.regexp_like(F.col("app_id"), glob_regex(p)))
+    apps = text.select("app_id").distinct()
+    selected = task_apps(apps, tasks)
     matched = (
         file_terms.join(task_terms, "term_id")
-        .where(path_ok & ext_ok & app_ok)
+        .where(path_ok & ext_ok)
+        .join(selected, ["task_id", "app_id"], "left_semi")
         .groupBy("task_id", "limit", "n_terms", *RELEASE_KEY, "relative_path")
         .agg(F.countDistinct("term_id").alias("_hits"))
         .where(F.col("_hits") == F.col("n_terms"))

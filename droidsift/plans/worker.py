@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droidsift.functions.paths import class_name, inferred_developer
-from droidsift.operators.joins import broadcast_if_small
 from droidsift.operators.limits import DEFAULT_LIMIT
 from droidsift.plans import analyses
-from droidsift.plans.tasks import batch_text_search, glob_regex, parsed_arguments, task_status
+from droidsift.plans.tasks import batch_text_search, parsed_arguments, task_apps, task_status
 from droidsift.schema import RELEASE_KEY
 
 ANALYSES = {
@@ -31,9 +30,6 @@ ANALYSES = {
     "task_code_scan",
 }
 
-# Wildcard app patterns of one batch are broadcast to the distinct app list.
-MAX_WILDCARD_PATTERNS = 100_000
-
 
 
 def _get(m: str, key: str, type_: str) -> Column:
@@ -66,23 +62,6 @@ def analysis_tasks(worker_tasks: DataFrame) -> DataFrame:
     )
 
 
-def task_apps(apps: DataFrame, tasks: DataFrame) -> DataFrame:
-    """(task_id, app_id) for every app a task's shell-style patterns select.
-
-    Exact names join on equality; wildcard patterns, a bounded set, are broadcast and
-    tested against the distinct app list.
-    """
-    pats = tasks.select("task_id", F.explode("patterns").alias("pattern"))
-    wild_cond = F.col("pattern").contains("*") | F.col("pattern").contains("?")
-    exact = pats.where(~wild_cond).join(apps, F.col("pattern") == F.col("app_id")).select("task_id", "app_id")
-    wild = pats.where(wild_cond).withColumn("_rx", glob_regex(F.col("pattern")))
-    bounded = broadcast_if_small(wild, MAX_WILDCARD_PATTERNS)
-    if bounded is wild:
-        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard app patterns; run the queue in smaller batches")
-    by_rule = apps.join(bounded, F.regexp_like(F.col("app_id"), F.col("_rx"))).select("task_id", "app_id")
-    return exact.unionByName(by_rule).distinct()
-
-
 def _record_json(fields: list[str], optional: dict[str, str] | None = None) -> Column:
     """JSON object text of the release key and `fields`; each optional field is included
     only when its flag column is true."""
