@@ -15,8 +15,8 @@ from droidsift.plans.profiles import distinct_files, stored_bytes
 
 # log2 of HLL buckets: relative standard error about 1.6%, 4 KiB per sketch.
 HLL_LG_K = 12
-# MinHash: BANDS bands of ROWS hashes. A pair at Jaccard 0.9 shares a band with
-# probability above 0.9999; at 0.5 about 6%, at 0.3 about 0.1%.
+# MinHash: BANDS bands of ROWS bins. A pair at Jaccard 0.9 shares a band with
+# probability above 0.999; at 0.5 about 6%, at 0.3 about 0.1%.
 BANDS = 16
 ROWS = 8
 # Candidate pairs at or above this exact Jaccard are reported.
@@ -83,17 +83,23 @@ def release_file_sets(app_files: DataFrame) -> DataFrame:
     )
 
 
-def minhash_signatures(sets: DataFrame, n_hashes: int = BANDS * ROWS) -> DataFrame:
-    """Per release: an array of `n_hashes` minimum hash values over its file digests.
+def minhash_signatures(sets: DataFrame, n_bins: int = BANDS * ROWS) -> DataFrame:
+    """Per release: a one-permutation MinHash signature of `n_bins` values.
 
-    Hashes are seeded `xxhash64` values; minima are taken with a partial aggregation, so
-    only one row per (release, hash) leaves each task.
+    Each file digest is hashed once; the hash picks its bin and the smallest hash per
+    (release, bin) is kept by a partial aggregation, so the cost is one row per file
+    rather than one per file and hash function. Empty bins stay null; two releases agree
+    on a bin with probability close to their Jaccard index.
     """
-    seeds = F.array(*[F.xxhash64(F.lit(i), F.col("file_sha256")) for i in range(n_hashes)])
-    per = sets.select("app_id", "apk_sha256", F.posexplode(seeds).alias("i", "h"))
-    mins = per.groupBy("app_id", "apk_sha256", "i").agg(F.min("h").alias("h"))
-    return mins.groupBy("app_id", "apk_sha256").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda s: s["h"]).alias("sig")
+    hashed = sets.select("app_id", "apk_sha256", F.xxhash64("file_sha256").alias("h")).withColumn(
+        "bin", F.pmod(F.col("h"), F.lit(n_bins)).cast("int")
+    )
+    mins = hashed.groupBy("app_id", "apk_sha256", "bin").agg(F.min("h").alias("h"))
+    per = mins.groupBy("app_id", "apk_sha256").agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
+    return per.select(
+        "app_id",
+        "apk_sha256",
+        F.transform(F.sequence(F.lit(0), F.lit(n_bins - 1)), lambda i: F.element_at("m", i)).alias("sig"),
     )
 
 
@@ -116,12 +122,17 @@ def release_similarity(app_files: DataFrame, threshold: float = SIMILARITY_THRES
             )
         ).alias("band", "bucket"),
     )
-    a = bands.select(F.col("app_id").alias("app_a"), F.col("apk_sha256").alias("release_a"), "band", "bucket")
-    b = bands.select(F.col("app_id").alias("app_b"), F.col("apk_sha256").alias("release_b"), "band", "bucket")
+    # One row per (band, bucket, app) holding that app's releases in the bucket, so the
+    # bucket join pairs only different apps and never enumerates same-app pairs.
+    per_app = bands.groupBy("band", "bucket", "app_id").agg(F.collect_set("apk_sha256").alias("rels"))
+    a = per_app.select("band", "bucket", F.col("app_id").alias("app_a"), F.col("rels").alias("rels_a"))
+    b = per_app.select("band", "bucket", F.col("app_id").alias("app_b"), F.col("rels").alias("rels_b"))
     cand = (
         a.join(b, ["band", "bucket"])
-        .where((F.col("release_a") < F.col("release_b")) & (F.col("app_a") != F.col("app_b")))
-        .select("release_a", "release_b")
+        .where(F.col("app_a") < F.col("app_b"))
+        .select(F.explode("rels_a").alias("r1"), "rels_b")
+        .select("r1", F.explode("rels_b").alias("r2"))
+        .select(F.least("r1", "r2").alias("release_a"), F.greatest("r1", "r2").alias("release_b"))
         .distinct()
     )
     sizes = sets.groupBy("apk_sha256").agg(F.count(F.lit(1)).alias("n"))

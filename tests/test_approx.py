@@ -81,3 +81,28 @@ def test_families_follow_links_transitively(spark):
         "app.c": ("app.a", 3),
         "app.d": ("app.d", 1),
     }
+
+
+def test_similarity_recall_over_many_pairs(spark):
+    import random
+
+    from droidsift.schema import APP_FILES
+
+    rnd = random.Random(5)
+    rows, expected = [], set()
+    for k in range(30):
+        n = rnd.choice([5, 10, 20, 50, 120, 200])
+        files = [f"p{k}-{i}" for i in range(n)]
+        drop = rnd.randint(0, max(0, int(n * 0.05)))
+        other = files[: n - drop]
+        j = len(other) / n
+        a, b = sha(f"a{k}"), sha(f"b{k}")
+        for digest, app, fs in ((a, f"com.a{k}.x", files), (b, f"com.b{k}.x", other)):
+            for f in fs:
+                rows.append((app, 1, "1", digest, f"/{f}", f, "txt", f, None, "text", sha(f)))
+        if j >= 0.9:
+            expected.add(tuple(sorted([a, b])))
+    df = spark.createDataFrame(rows, APP_FILES)
+    got = {(r.release_a, r.release_b) for r in approx.release_similarity(df).collect()}
+    assert expected <= got
+    assert all(r for r in got)
