@@ -180,7 +180,14 @@ def receipts(
     """
     ident = package_identity(files)
     counts = files.groupBy("apk_sha256").agg(F.count(F.lit(1)).alias("file_count"))
-    known = stored.select("app_id", "apk_sha256").distinct().withColumn("_stored", F.lit(True))
+    # Only stored keys of the arriving digests matter: the semi-join with the small
+    # digest list runs map-side before any de-duplication of stored keys.
+    known = (
+        stored.select("app_id", "apk_sha256")
+        .join(ident.select("apk_sha256"), "apk_sha256", "left_semi")
+        .distinct()
+        .withColumn("_stored", F.lit(True))
+    )
     out = ident.join(counts, "apk_sha256").join(known, ["app_id", "apk_sha256"], "left")
     status = F.when(
         (F.col("status") == "ok") & F.col("_stored").isNotNull() & F.lit(refuse_stored), STATUS_DUPLICATE

@@ -62,7 +62,8 @@ def write_corpus(rows: DataFrame, path: str, mode: str = "append") -> None:
 
 def new_releases(stored: DataFrame, arriving: DataFrame) -> DataFrame:
     """Arriving rows whose (app_id, apk_sha256) is not stored yet."""
-    keys = stored.select("app_id", "apk_sha256").distinct()
+    arriving_keys = arriving.select("app_id", "apk_sha256").distinct()
+    keys = stored.select("app_id", "apk_sha256").join(arriving_keys, ["app_id", "apk_sha256"], "left_semi").distinct()
     return arriving.join(keys, ["app_id", "apk_sha256"], "left_anti")
 
 
