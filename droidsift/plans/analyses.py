@@ -87,10 +87,14 @@ def permission_scan(app_files: DataFrame, permission_levels: DataFrame) -> DataF
 
 
 def _code_literal_files(app_files: DataFrame) -> DataFrame:
-    """Smali text rows that hold a string literal at all (a file filter before lines)."""
+    """Smali text rows holding a string literal and the text `http`.
+
+    Every line the URL and domain analyses keep contains both, so files without them
+    are dropped before their text is split into lines.
+    """
     return (
         filter_smali(app_files)
-        .where(F.col("content_text").contains("const-string"))
+        .where(F.col("content_text").contains("const-string") & F.col("content_text").contains("http"))
         .select(*RELEASE_KEY, "relative_path", "content_text")
     )
 
