@@ -153,9 +153,10 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
 
     The distinct search terms of all tasks form a small vocabulary, compiled in chunks
     into array-building expressions, so each text file is scanned once and yields the
-    ids of the terms it contains. An equi-join on term id then meets the task side;
-    a file matches a task when it holds all of the task's terms and passes its
-    extension, file-name and app-pattern filters. A per-task release limit follows.
+    ids of the terms it contains. An equi-join on (app id, term id) then meets the
+    tasks that select the file's app; a file matches a task when it holds all of the
+    task's terms and passes its extension and file-name filters. A per-task release
+    limit follows.
     """
     needles = _term_needles(tasks)
     n_needles = needles.count()
@@ -223,11 +224,12 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
         F.col("extensions").isNull() | (F.size("extensions") == 0), F.lit(True)
     ).otherwise(F.array_contains(F.transform("extensions", lambda e: F.lower(e)), F.lower("extension")))
     apps = text.select("app_id").distinct()
-    selected = task_apps(apps, tasks)
+    # Each file meets only the tasks that select its app: the app selection is applied
+    # to the task side before the join, which keys on (app_id, term_id).
+    task_app_terms = task_apps(apps, tasks).join(task_terms, "task_id")
     matched = (
-        file_terms.join(task_terms, "term_id")
+        file_terms.join(task_app_terms, ["app_id", "term_id"])
         .where(path_ok & ext_ok)
-        .join(selected, ["task_id", "app_id"], "left_semi")
         .groupBy("task_id", "limit", "n_terms", *RELEASE_KEY, "relative_path")
         .agg(F.countDistinct("term_id").alias("_hits"))
         .where(F.col("_hits") == F.col("n_terms"))
