@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from droidsift.operators.aggregates import sorted_set
-from droidsift.operators.joins import broadcast_if_small
 from droidsift.operators.limits import DEFAULT_LIMIT
 from droidsift.schema import RELEASE_KEY
 
@@ -26,12 +25,14 @@ DROPPED_ARGUMENTS = {"query_googleplay": ["automatic_apk_retrieval"]}
 
 ARGS_TYPE = "map<string,variant>"
 
-# Largest number of distinct search terms compiled into one matching expression.
+# Largest number of distinct search terms compiled into one array expression.
 TERMS_PER_EXPRESSION = 256
-# Upper bound on the distinct search terms of one batch of tasks.
-MAX_VOCABULARY = 100_000
-# Wildcard app patterns of one batch are broadcast to the distinct app list.
-MAX_WILDCARD_PATTERNS = 100_000
+# Distinct search terms tested in one pass over the text; larger vocabularies take
+# several passes whose results are unioned.
+TERMS_PER_PASS = 4096
+# Wildcard app patterns broadcast to the distinct app list in one join; more are
+# split into several joins.
+WILDCARD_PATTERNS_PER_BROADCAST = 50_000
 
 
 def parsed_arguments(col: str = "arguments") -> Column:
@@ -119,18 +120,26 @@ def glob_regex(pattern: Column) -> Column:
 def task_apps(apps: DataFrame, tasks: DataFrame) -> DataFrame:
     """(task_id, app_id) for every app a task's shell-style patterns select.
 
-    Exact names join on equality; wildcard patterns, a bounded set, are broadcast and
-    tested against the distinct app list.
+    Exact names join on equality. Wildcard patterns are tested against the distinct
+    app list with a broadcast regex join; when a batch holds more patterns than one
+    broadcast should carry, they are split by hash into chunks of bounded size and
+    each chunk is joined on its own, so every pattern is tested and none is dropped.
     """
     pats = tasks.select("task_id", F.explode("patterns").alias("pattern"))
     wild_cond = F.col("pattern").contains("*") | F.col("pattern").contains("?")
     exact = pats.where(~wild_cond).join(apps, F.col("pattern") == F.col("app_id")).select("task_id", "app_id")
-    wild = pats.where(wild_cond).withColumn("_rx", glob_regex(F.col("pattern")))
-    bounded = broadcast_if_small(wild, MAX_WILDCARD_PATTERNS)
-    if bounded is wild:
-        raise ValueError(f"more than {MAX_WILDCARD_PATTERNS} wildcard app patterns; run the queue in smaller batches")
-    by_rule = apps.join(bounded, F.regexp_like(F.col("app_id"), F.col("_rx"))).select("task_id", "app_id")
-    return exact.unionByName(by_rule).distinct()
+    wild = pats.where(wild_cond).distinct().withColumn("_rx", glob_regex(F.col("pattern")))
+    n_wild = wild.count()
+    n_chunks = max(1, -(-n_wild // WILDCARD_PATTERNS_PER_BROADCAST))
+    if n_chunks > 1:
+        wild = wild.withColumn("_chunk", F.pmod(F.xxhash64("task_id", "pattern"), F.lit(n_chunks)))
+    out = exact
+    for c in range(n_chunks):
+        part = wild.where(F.col("_chunk") == c) if n_chunks > 1 else wild
+        out = out.unionByName(
+            apps.join(F.broadcast(part), F.regexp_like(F.col("app_id"), F.col("_rx"))).select("task_id", "app_id")
+        )
+    return out.distinct()
 
 
 def _term_needles(tasks: DataFrame) -> DataFrame:
@@ -151,19 +160,14 @@ def _term_needles(tasks: DataFrame) -> DataFrame:
 def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
     """Run many text-search tasks in one pass over the corpus.
 
-    The distinct search terms of all tasks form a small vocabulary, compiled in chunks
-    into array-building expressions, so each text file is scanned once and yields the
-    ids of the terms it contains. An equi-join on (app id, term id) then meets the
+    The distinct search terms of all tasks form a vocabulary, compiled in chunks into
+    array-building expressions, so each text file is scanned once per pass of up to
+    `TERMS_PER_PASS` terms and yields the ids of the terms it contains. An equi-join on (app id, term id) then meets the
     tasks that select the file's app; a file matches a task when it holds all of the
     task's terms and passes its extension and file-name filters. A per-task release
     limit follows.
     """
     needles = _term_needles(tasks)
-    n_needles = needles.count()
-    if n_needles > MAX_VOCABULARY:
-        raise ValueError(
-            f"{n_needles} distinct search terms exceed {MAX_VOCABULARY}; run the tasks in smaller batches"
-        )
     vocab_rows = needles.orderBy("needle", "lowered").collect()
     spark = app_files.sparkSession
     vocab = [(i, r.needle, bool(r.lowered)) for i, r in enumerate(vocab_rows)]
@@ -173,26 +177,26 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
         *RELEASE_KEY, "relative_path", "extension", "content_text"
     )
     low = F.lower(F.col("content_text"))
-    chunks = []
-    for start in range(0, len(vocab), TERMS_PER_EXPRESSION):
-        part = vocab[start : start + TERMS_PER_EXPRESSION]
-        chunks.append(
-            F.array(
-                *[
-                    F.when((low if lowered else F.col("content_text")).contains(needle), F.lit(i))
-                    for i, needle, lowered in part
-                ]
+    file_terms = None
+    for first in range(0, max(len(vocab), 1), TERMS_PER_PASS):
+        chunks = []
+        for start in range(first, min(first + TERMS_PER_PASS, len(vocab)), TERMS_PER_EXPRESSION):
+            part = vocab[start : min(start + TERMS_PER_EXPRESSION, first + TERMS_PER_PASS)]
+            chunks.append(
+                F.array(
+                    *[
+                        F.when((low if lowered else F.col("content_text")).contains(needle), F.lit(i))
+                        for i, needle, lowered in part
+                    ]
+                )
             )
+        ids = F.array_compact(F.flatten(F.array(*chunks))) if chunks else F.array().cast("array<int>")
+        found = (
+            text.select(*RELEASE_KEY, "relative_path", "extension", ids.alias("_ids"))
+            .where(F.size("_ids") > 0)
+            .select(*RELEASE_KEY, "relative_path", "extension", F.explode("_ids").alias("term_id"))
         )
-    if chunks:
-        ids = F.array_compact(F.flatten(F.array(*chunks)))
-    else:
-        ids = F.array().cast("array<int>")
-    file_terms = (
-        text.select(*RELEASE_KEY, "relative_path", "extension", ids.alias("_ids"))
-        .where(F.size("_ids") > 0)
-        .select(*RELEASE_KEY, "relative_path", "extension", F.explode("_ids").alias("term_id"))
-    )
+        file_terms = found if file_terms is None else file_terms.unionByName(found)
     needles_of_task = F.array_distinct(
         F.transform("terms", lambda x: F.when(F.col("case_sensitive"), x).otherwise(F.lower(x)))
     )
