@@ -38,23 +38,35 @@ def start_tracker_class_scan(
 
     Hits are found per row with the compiled rule expressions; the per-release tracker
     sets live in the checkpointed state store, so rows of one release may arrive in any
-    batch. Each trigger rewrites the result folder with the full current result, which
-    makes a replayed trigger harmless.
+    batch. The query runs in update mode: each trigger writes only the releases whose
+    set changed, into `result_path/batch=<id>` with overwrite, so a replayed trigger
+    rewrites its own folder and nothing else. `read_tracker_results` gives the current
+    result.
     """
     hits = tracker_class_hits(corpus_stream, tracker_rules, list_name)
     agg = hits.groupBy(*RELEASE_KEY).agg(F.collect_set("tracker").alias("_trackers"))
+    root = result_path.rstrip("/")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select(
             *RELEASE_KEY, F.array_sort("_trackers").alias("trackers"), F.lit(list_name).alias("tracker_list")
-        ).write.mode("overwrite").parquet(result_path)
+        ).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
-    writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = agg.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def read_tracker_results(spark: SparkSession, result_path: str) -> DataFrame:
+    """The current per-release tracker result: the latest written row of each release."""
+    log = spark.read.parquet(result_path)
+    latest = log.groupBy(*RELEASE_KEY).agg(
+        F.max_by(F.struct("trackers", "tracker_list"), F.col("batch")).alias("_r")
+    )
+    return latest.select(*RELEASE_KEY, "_r.trackers", "_r.tracker_list")
+
+
 def start_task_validation(task_stream: DataFrame, output_path: str, checkpoint: str, available_now: bool = True):
     """Validate tasks as they are assigned, emitting each task_id once.
 
