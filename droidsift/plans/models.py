@@ -8,7 +8,9 @@
   tokens. It then ranks packages the rules miss.
 
 Features are built with DataFrame expressions; training and scoring are distributed by
-Spark ML. Each model also reports its held-out quality.
+Spark ML. Each model also reports its held-out quality. Feature tables are written once
+with `checkpoint()` into the session's shared checkpoint folder, so the corpus scan and
+joins behind them run once rather than again for label counts, fitting and scoring.
 """
 
 from __future__ import annotations
@@ -24,8 +26,14 @@ from pyspark.sql import functions as F
 from droidsift.functions.paths import class_name
 from droidsift.operators.filters import filter_smali
 from droidsift.operators.rules import NOT_DETECTED
+from droidsift.session import checkpoint_dir
 
+# Hashed feature width of the tracker-code model, whose tokens come from every
+# package path in the corpus.
 FEATURES = 1 << 14
+# Width for permission-name tokens and bigrams: a vocabulary of a few thousand
+# tokens at most, so a narrower vector keeps each optimiser step cheap.
+LEVEL_FEATURES = 1 << 12
 SEED = 17
 
 
@@ -43,8 +51,8 @@ def _level_pipeline() -> Pipeline:
         stages=[
             StringIndexer(inputCol="protection_level", outputCol="label", handleInvalid="keep"),
             NGram(n=2, inputCol="tokens", outputCol="bigrams"),
-            HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=FEATURES),
-            HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=FEATURES),
+            HashingTF(inputCol="tokens", outputCol="tf1", numFeatures=LEVEL_FEATURES),
+            HashingTF(inputCol="bigrams", outputCol="tf2", numFeatures=LEVEL_FEATURES),
             VectorAssembler(inputCols=["tf1", "tf2"], outputCol="features"),
             LogisticRegression(family="multinomial", regParam=0.05, maxIter=100),
         ]
@@ -79,6 +87,12 @@ def declared_levels(permission_hits: DataFrame) -> DataFrame:
     )
 
 
+def _materialized(df: DataFrame) -> DataFrame:
+    """`df` written once to the shared checkpoint folder, with its lineage cut."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def permission_level_model(permission_hits: DataFrame, permission_levels: DataFrame) -> DataFrame:
     """Per unlisted permission named in manifests: a level, its source and probability,
     and how many releases name it.
@@ -87,12 +101,12 @@ def permission_level_model(permission_hits: DataFrame, permission_levels: DataFr
     Otherwise a token model, trained on the listed and the declared levels, predicts
     one (`model`).
     """
-    declared = declared_levels(permission_hits)
+    declared = _materialized(declared_levels(permission_hits))
     listed = permission_levels.select("permission", "protection_level")
     training = listed.unionByName(declared.join(listed.select("permission"), "permission", "left_anti"))
     model = permission_level_fit(training)
     labels = model.stages[0].labels
-    unknown = (
+    unknown = _materialized(
         permission_hits.where((F.col("protection_level") == "unidentified") & (F.col("permission") != ""))
         .groupBy("permission")
         .agg(F.countDistinct("apk_sha256").alias("n_releases"))
@@ -192,7 +206,7 @@ def tracker_code_model(app_files: DataFrame, class_hits: DataFrame, threshold: f
     probability, and `flagged` when the mean reaches `threshold`. Labels are weighted
     so both classes count equally in training.
     """
-    features = class_features(app_files, class_hits)
+    features = _materialized(class_features(app_files, class_hits))
     model = _tracker_pipeline().fit(_balanced(features))
     scored = model.transform(features.where(F.col("label") == 0.0).withColumn("weight", F.lit(1.0))).withColumn(
         "p", vector_to_array("probability")[1]
