@@ -133,8 +133,11 @@ def domain_gate(line_col: str, rules: list[Rule], lowered: bool = False) -> Colu
     """Lower-cased line matches any dotted rule read as a regex with literal dots.
 
     Rules without regex syntax reduce to substring tests, which are far cheaper than
-    one large alternation; only the remaining rules form a regex. The rule itself is
-    not lower-cased, so an upper-case rule admits nothing.
+    one large alternation; only the remaining rules form a regex. Substring rules are
+    grouped by their tail from the last dot (such as `.net`): a line can hold a rule
+    only if it holds that tail, so each line tests the few tails and then only the
+    rules of the tails it holds. The rule itself is not lower-cased, so an upper-case
+    rule admits nothing.
     """
     dotted = [r for r in rules if "." in r.rule]
     if not dotted:
@@ -142,7 +145,13 @@ def domain_gate(line_col: str, rules: list[Rule], lowered: bool = False) -> Colu
     low = f"`{line_col}`" if lowered else f"lower(`{line_col}`)"
     literal = [r.rule for r in dotted if not (set(r.rule) & _REGEX_SYNTAX)]
     pattern = "|".join("(" + _escape_dots(r.rule) + ")" for r in dotted if set(r.rule) & _REGEX_SYNTAX)
-    tests = [f"contains({low}, {sql_literal(x)})" for x in literal]
+    by_tail: dict[str, list[str]] = {}
+    for x in literal:
+        by_tail.setdefault(x[x.rindex(".") :], []).append(x)
+    tests = []
+    for tail, group in by_tail.items():
+        inner = " OR ".join(f"contains({low}, {sql_literal(x)})" for x in group)
+        tests.append(f"(contains({low}, {sql_literal(tail)}) AND ({inner}))")
     if pattern:
         tests.append(f"regexp_like({low}, {sql_literal(pattern)})")
     return F.expr(" OR ".join(tests))
