@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-
 from droidsift.operators.rules import Rule, domain_gate
 
 # Made-up rules: shared and unique tails, a rule ending in a dot, a leading dot, an
