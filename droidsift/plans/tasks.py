@@ -162,10 +162,10 @@ def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
 
     The distinct search terms of all tasks form a vocabulary, compiled in chunks into
     array-building expressions, so each text file is scanned once per pass of up to
-    `TERMS_PER_PASS` terms and yields the ids of the terms it contains. An equi-join on (app id, term id) then meets the
-    tasks that select the file's app; a file matches a task when it holds all of the
-    task's terms and passes its extension and file-name filters. A per-task release
-    limit follows.
+    `TERMS_PER_PASS` terms and yields the ids of the terms it contains. An equi-join on
+    (app id, term id) then meets the tasks that select the file's app; a file matches
+    a task when it holds all of the task's terms and passes its extension and
+    file-name filters. A per-task release limit follows.
     """
     needles = _term_needles(tasks)
     vocab_rows = needles.orderBy("needle", "lowered").collect()
