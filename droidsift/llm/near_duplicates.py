@@ -154,7 +154,7 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+    rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return rows.mapInArrow(build, "doc_id long, shingles binary")
 
 
@@ -214,8 +214,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     postings = first.select("doc_id", "n_shingles", F.explode("retained").alias("value"))
     hubs = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
     lists = staged(postings.join(hubs.select("value"), "value"), "lists")
-    sets = staged(_full_sets(docs, lists.select("doc_id").distinct(), width).dropDuplicates(["doc_id"]), "sets")
-    sketches = first.select("doc_id", "sketch")
+    listed = lists.select("doc_id").distinct()
+    sets = staged(_full_sets(docs, listed, width), "sets")
+    sketches = staged(first.select("doc_id", "sketch").join(listed, "doc_id", "left_semi"), "listed")
 
     links = None
     left = lists.withColumn("component", F.col("doc_id"))

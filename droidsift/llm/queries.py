@@ -2,16 +2,68 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from droidsift.llm.near_duplicates import near_duplicates
+from droidsift.llm.packing import pack_documents
+from droidsift.llm.repeated_passages import remove_repeated_passages
+from droidsift.llm.repetition_rules import repetition_rules
+from droidsift.llm.staging import staged
+from droidsift.llm.token_counts import count_tokens, flat_streams
+from droidsift.llm.token_files import read_token_files, write_token_files
+from droidsift.llm.tokens import default_tokenizer
+from droidsift.session import checkpoint_dir
 from droidsift.sources.tables import table_path
 
+# <|endoftext|> of the byte-level vocabulary.
+SEPARATOR_ID = 50256
+
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def token_file_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the corpus as range-coded token files and return what they hold per document."""
+    path = f"{checkpoint_dir(spark)}/token-files-{uuid.uuid4().hex}"
+    write_token_files(_table(spark, root, "documents"), path, default_tokenizer(), end_id=2)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition counts and verdicts per document."""
+    return repetition_rules(_table(spark, root, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "longest_repeat"
+    )
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Token count per document, read off flat token streams of the corpus by their separators."""
+    streams = staged(flat_streams(_table(spark, root, "documents"), default_tokenizer(), SEPARATOR_ID), "flat-streams")
+    counts = count_tokens(streams.select("stream", "block", "ids"), SEPARATOR_ID, id_bytes=2)
+    ended = streams.select("stream", "block", F.posexplode("ended").alias("k", "doc_id"))
+    blocks = streams.select("stream", "block", F.size("ended").alias("n"))
+    earlier = "coalesce(sum(n) over (partition by stream order by block rows between unbounded preceding and 1 preceding), 0)"
+    number = blocks.select("stream", "block", F.expr(earlier).alias("number"))
+    names = ended.join(number, ["stream", "block"]).select("stream", (F.col("number") + F.col("k")).alias("document"), "doc_id")
+    return names.join(counts, ["stream", "document"]).select("doc_id", "stream", "start", "n_tokens")
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of the corpus in sequences of at most 1024 ids, similar documents together."""
+    pieces = pack_documents(_table(spark, root, "documents"), default_tokenizer(), length=1024, end_id=0)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Component of near-equal documents (four-word shingles, Jaccard 0.8) per document."""
     return near_duplicates(_table(spark, root, "documents"), width=4, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from each document as repeats of earlier 20-word passages."""
+    cut = remove_repeated_passages(_table(spark, root, "documents"), words=20)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
