@@ -7,14 +7,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from droidsift.llm.contamination import find_benchmark_items
+from droidsift.llm.licences import recognise_licences
 from droidsift.llm.near_duplicates import near_duplicates
 from droidsift.llm.packing import pack_documents
+from droidsift.llm.pseudonyms import pseudonymise
 from droidsift.llm.repeated_passages import remove_repeated_passages
 from droidsift.llm.repetition_rules import repetition_rules
 from droidsift.llm.staging import staged
 from droidsift.llm.token_counts import count_tokens, flat_streams
 from droidsift.llm.token_files import read_token_files, write_token_files
 from droidsift.llm.tokens import default_tokenizer
+from droidsift.llm.toxicity import score_toxicity, train
 from droidsift.session import checkpoint_dir
 from droidsift.sources.tables import table_path
 
@@ -52,6 +56,44 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
     return names.join(counts, ["stream", "document"]).select("doc_id", "stream", "start", "n_tokens")
 
 
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret behind the pseudonyms, from the session setting droidsift.pseudonym.key."""
+    return spark.conf.get("droidsift.pseudonym.key", "not secret")
+
+
+def documents_with_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
+    """Whole texts with personal data replaced by values of the same format."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return pseudonymise(docs, pseudonym_key(spark))
+
+
+def document_licences(spark: SparkSession, root: str) -> DataFrame:
+    """Licence statements of every document."""
+    return recognise_licences(_table(spark, root, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the share of its shingles."""
+    found = find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.withColumn("containment", F.col("shared") / F.col("n_shingles"))
+
+
+def training_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity labels for training; every third document, by its id's checksum, is held out."""
+    return _table(spark, root, "labels").where(~_held_out()).select("doc_id", "toxic")
+
+
+def _held_out():
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, from a model that saw no held-out label."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train(docs, training_labels(spark, root)), ["doc_id"])
+    return scored.select("doc_id", F.coalesce(_held_out(), F.lit(False)).alias("held_out"), "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pieces of the corpus in sequences of at most 1024 ids, similar documents together."""
     pieces = pack_documents(_table(spark, root, "documents"), default_tokenizer(), length=1024, end_id=0)
