@@ -1,13 +1,15 @@
 """Token ids of whole batches of texts from a tokenizer file.
 
-Byte-pair encoding works on pieces that never run past the white space before a word or
-the full stop after it. A batch is therefore cut there, each distinct piece is encoded
-once, and the ids are laid out again with numpy. The result equals encoding the texts.
+Byte-pair encoding works on pieces that never run past the white space before a word, or
+from letters into digits or punctuation. A batch is therefore cut there, each distinct
+piece is encoded once, and the ids are laid out again with numpy. The result equals
+encoding the texts.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -17,12 +19,17 @@ from tokenizers import Tokenizer
 from droidsift.llm.words import Texts
 
 # Pieces remembered between batches; the memory for them is bounded by starting over.
-MAX_PIECES = 300_000
+MAX_PIECES = 1_000_000
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(65, 91), *range(97, 123)]] = True
+# Letters, digits and other signs; pieces end where the kind changes. White space,
+# apostrophes (which begin short endings), bars and brackets (which are part of special
+# tokens) and bytes outside ASCII have no kind.
+_KIND = np.zeros(256, np.uint8)
+_KIND[[*b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"]] = 1
+_KIND[[*b"0123456789"]] = 2
+_KIND[[*b'!"#$%&()*+,-./:;=?@[]^_`{}~']] = 3
 
 
 def default_tokenizer() -> str:
@@ -34,6 +41,8 @@ class TextEncoder:
     """Encodes slices of texts; `special_as_text` reads special tokens as ordinary text."""
 
     def __init__(self, definition: str, special_as_text: bool = False):
+        # Spark runs a task on every core already.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._ids: dict[str, bytes] = {}
@@ -46,8 +55,8 @@ class TextEncoder:
         if len(self._ids) > MAX_PIECES:
             self._ids.clear()
         new = [piece for piece in pieces if piece not in self._ids]
-        for piece, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[piece] = np.array(found.ids, np.uint32).tobytes()
+        for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self._ids[piece] = array("I", encoding.ids).tobytes()
         return [self._ids[piece] for piece in pieces]
 
     def encode(self, texts: Texts, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +67,7 @@ class TextEncoder:
         cuts = _piece_starts(texts)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(texts.data))
         coded = pieces.dictionary_encode()
-        parts = self._encoded(coded.dictionary.to_pylist())
+        parts = self._encoded(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
         flat = np.frombuffer(b"".join(parts), np.uint32)
         which = coded.indices.to_numpy()
@@ -83,7 +92,8 @@ def _piece_starts(texts: Texts) -> np.ndarray:
         # White space outside ASCII ends in these byte patterns; no cut behind them.
         cut[2:-1] &= data[:-2] != 0xC2
         cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-        cut[1:-1] |= ((here == 44) | (here == 46)) & _LETTER[before]
+        left, right = _KIND[before], _KIND[here]
+        cut[1:-1] |= (left != right) & (left > 0) & (right > 0)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
 
