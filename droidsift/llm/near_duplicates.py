@@ -18,8 +18,9 @@ the chance of missing a link below one in a billion; for small sets it is the ex
 number after which no link can be missed.
 
 Large groups of near copies share lists, too. Each list is first compared with one of
-its members only, which links most of such a group; afterwards only documents that are
-still in different components are compared with each other.
+its members only, the one whose shingles are the most common. In a group of near copies
+that is the text the others were made from, so this links the group; afterwards only
+documents that are still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droidsift.llm.staging import staged
@@ -42,24 +43,27 @@ SKETCH_SIZE = 64
 # than COMMON_TIMES the mean.
 CELL_BITS = 20
 COMMON_BASE = 16
-COMMON_TIMES = 4
+COMMON_TIMES = 1.5
 # ln(1e9): the chance of missing a link stays below one in a billion.
 MISS_EXPONENT = 20.7
 # Estimates lie within this much of the true similarity, six standard deviations.
 ESTIMATE_MARGIN = 0.3
-HUB_ROUNDS = 2
+
+CROWDED = 255
 
 _COUNT_PARTS = 64
 _COUNT_SCHEMA = "part int, counts binary"
-_SKETCH_SCHEMA = "doc_id long, n_shingles long, set_id binary, sketch array<bigint>, retained array<bigint>"
+_SKETCH_SCHEMA = (
+    "doc_id long, n_shingles long, n_common long, set_id binary, commonness double, sketch array<bigint>, retained array<bigint>"
+)
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
 
 
-def common_cells(docs: DataFrame, width: int) -> np.ndarray:
-    """Which cells of the shingle counts are crowded, over all documents.
+def cell_levels(docs: DataFrame, width: int) -> np.ndarray:
+    """How full each cell of the shingle counts is over all documents; CROWDED marks common ones.
 
     The counts have a fixed size whatever the input, so they can be added up per task,
     then per part of the table, and sent to the driver.
@@ -94,7 +98,8 @@ def common_cells(docs: DataFrame, width: int) -> np.ndarray:
     table = np.zeros((_COUNT_PARTS, (1 << CELL_BITS) // _COUNT_PARTS), np.int64)
     for row in counts.toLocalIterator():
         table[row.part] += np.frombuffer(row.counts, np.uint32)
-    return table.ravel() > COMMON_BASE + COMMON_TIMES * table.mean()
+    limit = COMMON_BASE + COMMON_TIMES * table.mean()
+    return np.minimum(table.ravel() * CROWDED / limit, CROWDED).astype(np.uint8)
 
 
 def retained_count(size: int, rare: int, percent: int) -> int:
@@ -115,20 +120,21 @@ def retained_count(size: int, rare: int, percent: int) -> int:
     return min(enough, most + 1)
 
 
-def sketch_documents(docs: DataFrame, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """Per document: set size, a digest of the set, its sketch and retained values."""
-    packed = np.packbits(common)
+def sketch_documents(docs: DataFrame, width: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """Per document: set size, a digest and the mean level of the set, its sketch and retained values."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_common = np.unpackbits(packed).astype(bool)
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                sizes, digests, sketches, retained = [], [], [], []
+                sizes, common, digests, commonness, sketches, retained = [], [], [], [], [], []
                 for values in shingle_sets(lower_ascii(texts), width):
-                    late = is_common[_cells(values)]
+                    found = levels[_cells(values)]
+                    late = found == CROWDED
+                    commonness.append(float(found.mean()) if len(values) else 0.0)
                     rare = values[~late]
                     keep = retained_count(len(values), len(rare), percent) if len(values) else 0
                     sizes.append(len(values))
+                    common.append(int(late.sum()))
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
                     sketches.append(values[:SKETCH_SIZE].view(np.int64))
                     retained.append(np.concatenate([rare[:keep], values[late][: max(keep - len(rare), 0)]]).view(np.int64))
@@ -136,11 +142,13 @@ def sketch_documents(docs: DataFrame, width: int, percent: int, common: np.ndarr
                     [
                         batch.column("doc_id").slice(texts.first_row, len(texts)),
                         pa.array(sizes, pa.int64()),
+                        pa.array(common, pa.int64()),
                         pa.array(digests, pa.binary()),
+                        pa.array(commonness, pa.float64()),
                         pa.array(sketches, pa.list_(pa.int64())),
                         pa.array(retained, pa.list_(pa.int64())),
                     ],
-                    ["doc_id", "n_shingles", "set_id", "sketch", "retained"],
+                    ["doc_id", "n_shingles", "n_common", "set_id", "commonness", "sketch", "retained"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH_SCHEMA)
@@ -158,8 +166,16 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     return rows.mapInArrow(build, "doc_id long, shingles binary")
 
 
-def _similar_sizes(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _may_link(one: Column, two: Column, is_common: Column, percent: int) -> Column:
+    """Whether two documents that meet in a value's list can be similar enough.
+
+    In the list of a common value, the pair is only of interest if it shares no rare
+    shingle: documents that keep common values keep all their rare ones, too, so it would
+    also meet in the list of that one. All it can share are then common shingles.
+    """
+    most = F.least(one["n_shingles"], two["n_shingles"])
+    shared = F.when(is_common, F.least(one["n_common"], two["n_common"])).otherwise(most)
+    return shared * 100 >= (one["n_shingles"] + two["n_shingles"] - shared) * percent
 
 
 def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -204,42 +220,37 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     component_id and kept set.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = staged(sketch_documents(docs, width, percent, common_cells(docs, width)), "sketches")
+    found = staged(sketch_documents(docs, width, percent, cell_levels(docs, width)), "sketches")
     named = found.where("doc_id is not null")
     narrow = named.groupBy("doc_id").agg(F.min(F.struct("set_id", "n_shingles")).alias("s")).select("doc_id", "s.*")
     classes = narrow.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
 
     first = named.join(classes, (F.col("doc_id") == F.col("first_id")) & (named.set_id == classes.set_id), "left_semi")
     first = first.dropDuplicates(["doc_id"])
-    postings = first.select("doc_id", "n_shingles", F.explode("retained").alias("value"))
-    hubs = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("hub")).where("n > 1")
-    lists = staged(postings.join(hubs.select("value"), "value"), "lists")
+    values = F.posexplode("retained").alias("at", "value")
+    doc = F.struct("commonness", -F.col("doc_id"), "doc_id", "n_shingles", "n_common").alias("doc")
+    postings = first.select("doc_id", "n_shingles", "n_common", doc, values).withColumn(
+        "is_common", F.col("at") >= F.col("n_shingles") - F.col("n_common")
+    )
+    hubs = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("doc").alias("hub")).where("n > 1")
+    lists = staged(postings.join(hubs.select("value", "hub"), "value").select("value", "is_common", "doc_id", "doc", "hub"), "lists")
     listed = lists.select("doc_id").distinct()
     sets = staged(_full_sets(docs, listed, width), "sets")
     sketches = staged(first.select("doc_id", "sketch").join(listed, "doc_id", "left_semi"), "listed")
 
-    links = None
-    left = lists.withColumn("component", F.col("doc_id"))
-    for _ in range(HUB_ROUNDS):
-        # The hub is the smallest document outside the list's first component, if any.
-        outside = F.when(F.col("component") != F.col("low"), F.struct("doc_id", "n_shingles", "component"))
-        hub = F.min(outside if links is not None else F.struct("doc_id", "n_shingles", "component"))
-        hubs = left.groupBy("value").agg(hub.alias("hub"))
-        pairs = (
-            left.join(hubs, "value")
-            .where((F.col("component") != F.col("hub.component")) & _similar_sizes("n_shingles", "hub.n_shingles", percent))
-            .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
-            .distinct()
-        )
-        new = staged(_confirm(pairs, sketches, sets, percent), "links")
-        links = new if links is None else links.union(new)
-        left = staged(_labelled(lists, links), "open")
+    pairs = (
+        lists.where((F.col("doc_id") != F.col("hub.doc_id")) & _may_link(F.col("doc"), F.col("hub"), F.col("is_common"), percent))
+        .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
+        .distinct()
+    )
+    links = staged(_confirm(pairs, sketches, sets, percent), "links")
+    left = staged(_labelled(lists.drop("hub"), links), "open")
 
-    one, two = (left.select("value", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "n_shingles", "component"))) for s in "ab")
+    one, two = (left.select("value", "is_common", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "doc", "component"))) for s in "ab")
     rest = (
-        one.join(two, "value")
+        one.join(two.drop("is_common"), "value")
         .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")))
-        .where(_similar_sizes("n_shingles_a", "n_shingles_b", percent))
+        .where(_may_link(F.col("doc_a"), F.col("doc_b"), F.col("is_common"), percent))
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
