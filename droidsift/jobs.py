@@ -8,11 +8,14 @@ values of the standard report; call the operators directly for other values.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from droidsift.operators.limits import result_envelope as _envelope
 from droidsift.plans import analyses
-from droidsift.sources.tables import read_table
+from droidsift.session import checkpoint_dir
+from droidsift.sources.tables import read_table, table_path
 
 MAIN_LIST = "main"
 
@@ -170,7 +173,7 @@ def developer_apps(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_corpus(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.profiles import dedupe_corpus as run
 
-    return run(_t(spark, root, "app_files"))
+    return _written_corpus(spark, run(_stored(spark, root)), "corpus")
 
 
 def filter_sql(spark: SparkSession, root: str) -> DataFrame:
@@ -287,16 +290,49 @@ def signer_groups(spark: SparkSession, root: str) -> DataFrame:
 # -------------------------------------------------------------------- ingest
 
 
+# Decoded packages wait here, one folder per package, in the listing table's paths.
+BUFFER_ROOT = "file:/data/buffer/decoded"
+
+
 def _waiting_files(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.ingest import package_files
 
-    return package_files(_t(spark, root, "decoded_files"))
+    return package_files(_t(spark, root, "decoded_files"), BUFFER_ROOT)
+
+
+def _stored(spark: SparkSession, root: str) -> DataFrame:
+    """The stored corpus, refused if its files lack a required column."""
+    from droidsift.sources.store import require_corpus_columns
+
+    require_corpus_columns(spark.read.parquet(table_path(root, "app_files")))
+    return _t(spark, root, "app_files")
+
+
+def _fresh_folder(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def _receipts(spark: SparkSession, root: str) -> DataFrame:
+def _written_corpus(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Corpus rows after writing them to a fresh folder, partitioned by content_mode."""
+    from droidsift.sources.store import read_corpus, write_corpus
+
+    path = _fresh_folder(spark, name)
+    write_corpus(rows, path, "errorifexists")
+    return read_corpus(spark, path)
+
+
+def _written(spark: SparkSession, rows: DataFrame, name: str, *partitions: str) -> DataFrame:
+    path = _fresh_folder(spark, name)
+    rows.write.partitionBy(*partitions).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def _receipts(spark: SparkSession, root: str, with_reports: bool = False) -> DataFrame:
+    """Receipts of the waiting packages, written once and read by what follows."""
     from droidsift.plans.ingest import receipts
 
-    return receipts(_waiting_files(spark, root), _t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+    reports = _t(spark, root, "signature_reports") if with_reports else None
+    return _written(spark, receipts(_waiting_files(spark, root), _stored(spark, root), reports), "receipts")
 
 
 def scan_package_trees(spark: SparkSession, root: str) -> DataFrame:
@@ -310,34 +346,41 @@ def package_identity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_decoded_packages(spark: SparkSession, root: str) -> DataFrame:
-    return _receipts(spark, root)
+    """Store the files of the waiting packages in a fresh corpus folder and return receipts."""
+    from droidsift.plans.ingest import file_rows
+
+    rec = _receipts(spark, root, with_reports=True)
+    _written_corpus(spark, file_rows(_waiting_files(spark, root), rec), "corpus")
+    return rec
 
 
 def ingest_file_rows(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.ingest import file_rows
 
-    return file_rows(_waiting_files(spark, root), _receipts(spark, root))
+    return _written_corpus(spark, file_rows(_waiting_files(spark, root), _receipts(spark, root)), "corpus")
 
 
 def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.ingest import quarantined_files
 
-    return quarantined_files(_waiting_files(spark, root), _receipts(spark, root))
+    return _written(spark, quarantined_files(_waiting_files(spark, root), _receipts(spark, root)), "quarantine", "status")
 
 
 def corpus_append_merge(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.ingest import file_rows
     from droidsift.sources.store import merge_corpus
 
-    return merge_corpus(_t(spark, root, "app_files"), ingest_file_rows(spark, root))
+    arriving = file_rows(_waiting_files(spark, root), _receipts(spark, root))
+    return _written_corpus(spark, merge_corpus(_stored(spark, root), arriving), "corpus")
 
 
 def replace_app(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.plans.ingest import file_rows, receipts
     from droidsift.sources.store import replace_apps
 
-    files = _waiting_files(spark, root)
-    rec = receipts(files, _t(spark, root, "app_files"), refuse_stored=False)
-    return replace_apps(_t(spark, root, "app_files"), file_rows(files, rec))
+    files, stored = _waiting_files(spark, root), _stored(spark, root)
+    rec = _written(spark, receipts(files, stored, refuse_stored=False), "receipts")
+    return _written_corpus(spark, replace_apps(stored, file_rows(files, rec)), "corpus")
 
 
 # ------------------------------------------------------------------ archives

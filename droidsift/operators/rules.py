@@ -21,8 +21,8 @@ REGEX_SIGNS = ["*", "..", "\\", "?", "{", "}", "[", "]", "+", "^", "$", "=", ">"
 # Label of a gated row that no rule attributes.
 NOT_DETECTED = "(not detected for None)"
 
-# Upper bound on distinct rules compiled into one expression.
-MAX_COMPILED_RULES = 20_000
+# Rules in one compiled expression; longer lists take several.
+RULES_PER_EXPRESSION = 2_000
 
 
 def is_regex_rule(col) -> Column:
@@ -86,19 +86,12 @@ class Rule:
     is_regex: bool
 
 
-def collect_rules(rules: DataFrame, max_rules: int = MAX_COMPILED_RULES) -> list[Rule]:
-    """Bring a flattened rule table to the driver, in rule order, after a size check."""
-    rows = (
-        rules.select("rule_ord", "rule", "tracker_name", "is_regex")
-        .orderBy("rule_ord")
-        .limit(max_rules + 1)
-        .collect()
-    )
-    if len(rows) > max_rules:
-        raise ValueError(
-            f"more than {max_rules} distinct rules exceed the compiled-expression bound; "
-            "split the list or raise the bound"
-        )
+def collect_rules(rules: DataFrame) -> list[Rule]:
+    """Bring a flattened rule table to the driver, in rule order.
+
+    The catalogue is a hand-kept list whose size does not follow the corpus.
+    """
+    rows = rules.select("rule_ord", "rule", "tracker_name", "is_regex").orderBy("rule_ord").collect()
     out = [Rule(r.rule_ord, r.rule, r.tracker_name, bool(r.is_regex)) for r in rows]
     for r in out:
         try:
@@ -161,8 +154,8 @@ def first_match(text_col: str, rules: list[Rule], lowered: bool = False) -> Colu
     """Struct (rule, tracker) of the first rule, in rule order, found in lower(text).
 
     Literal rules are lower-cased substrings; regex rules are lower-cased with dots
-    made literal. Null when no rule is found. The chain is written as one SQL CASE
-    expression, parsed once by Spark.
+    made literal. Null when no rule is found. The chain is written as SQL CASE expressions,
+    parsed once by Spark; a long list takes several, tried in order.
     """
     if not rules:
         return F.lit(None).cast("struct<rule:string,tracker:string>")
@@ -176,4 +169,5 @@ def first_match(text_col: str, rules: list[Rule], lowered: bool = False) -> Colu
             test = f"contains({low}, {sql_literal(crit)})"
         value = f"named_struct('rule', {sql_literal(r.rule)}, 'tracker', {sql_literal(r.tracker)})"
         branches.append(f"WHEN {test} THEN {value}")
-    return F.expr("CASE " + " ".join(branches) + " END")
+    parts = [branches[k : k + RULES_PER_EXPRESSION] for k in range(0, len(branches), RULES_PER_EXPRESSION)]
+    return F.coalesce(*(F.expr("CASE " + " ".join(part) + " END") for part in parts))

@@ -32,7 +32,6 @@ from droidsift.operators.filters import (
     filter_text,
     filter_text_rows,
 )
-from droidsift.operators.joins import broadcast_if_small
 from droidsift.operators.lines import matching_lines
 from droidsift.operators.rules import (
     NOT_DETECTED,
@@ -59,9 +58,7 @@ def permission_hits(app_files: DataFrame, permission_levels: DataFrame) -> DataF
     manifests = filter_manifest(filter_text_rows(app_files)).select(*RELEASE_KEY, "content_text")
     lines = matching_lines(manifests, is_permission_line)
     hits = lines.withColumn("permission", permission_name("line"))
-    levels = broadcast_if_small(
-        permission_levels.select("permission", "protection_level")
-    )
+    levels = permission_levels.select("permission", "protection_level")
     return hits.join(levels, "permission", "left").select(
         *RELEASE_KEY,
         F.col("line_no").cast("int").alias("line_no"),

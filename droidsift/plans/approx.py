@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from droidsift.schema import EMPTY_FILE_SHA256
 from droidsift.plans.profiles import distinct_files, stored_bytes
 
 # log2 of HLL buckets: relative standard error about 1.6%, 4 KiB per sketch.
-HLL_LG_K = 12
+HLL_LG_K = 14
 # MinHash: BANDS bands of ROWS bins. A pair at Jaccard 0.9 shares a band with
 # probability above 0.999; at 0.5 about 6%, at 0.3 about 0.1%.
 BANDS = 16
@@ -57,8 +58,8 @@ def file_size_quantiles(app_files: DataFrame, accuracy: int = 10_000) -> DataFra
     `percentile_approx` keeps a bounded summary per group; rank error is at most
     1/accuracy of the group size.
     """
-    files = distinct_files(app_files, "extension", "content_text", "content_blob").select(
-        F.lower("extension").alias("extension"), stored_bytes().alias("size")
+    files = distinct_files(app_files.withColumn("size", stored_bytes()), "extension", "size").select(
+        F.lower("extension").alias("extension"), "size"
     )
     q = F.percentile_approx("size", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -77,7 +78,7 @@ def file_size_quantiles(app_files: DataFrame, accuracy: int = 10_000) -> DataFra
 def release_file_sets(app_files: DataFrame) -> DataFrame:
     """Distinct (app_id, apk_sha256, file_sha256) over non-empty files."""
     return (
-        app_files.where((F.length("content_blob") > 0) | (F.length("content_text") > 0))
+        app_files.where(F.col("file_sha256") != EMPTY_FILE_SHA256)
         .select("app_id", "apk_sha256", "file_sha256")
         .distinct()
     )

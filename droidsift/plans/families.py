@@ -1,11 +1,7 @@
 """App families: connected components of apps linked by signer or by rare shared files.
 
-Links are never expanded into app pairs. Each certificate and each rare file is a
-group node joined to its apps, giving a bipartite graph whose size is the number of
-(app, group) memberships. Components are found by min-label propagation: every
-round, a group takes the smallest label of its apps and an app the smallest label of
-its groups, until no label changes. Lineage is cut with `checkpoint()` into the
-session's shared checkpoint folder every round.
+Links are never expanded into app pairs: each certificate and each rare file links its apps
+to the smallest app_id among them, which gives the same components.
 """
 
 from __future__ import annotations
@@ -13,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from droidsift.operators.components import connected_components
 from droidsift.plans.signatures import signature_status
-from droidsift.session import checkpoint_dir
+from droidsift.schema import EMPTY_FILE_SHA256
 
 # A file links apps only when it occurs in at most this many distinct apps.
 RARE_FILE_MAX_APPS = 3
-MAX_ROUNDS = 100
 
 
 def family_links(app_files: DataFrame, reports: DataFrame) -> DataFrame:
@@ -31,7 +27,7 @@ def family_links(app_files: DataFrame, reports: DataFrame) -> DataFrame:
         .select("app_id", F.concat(F.lit("c:"), F.sha2("certificate", 256)).alias("grp"))
     )
     files = (
-        app_files.where((F.length("content_blob") > 0) | (F.length("content_text") > 0))
+        app_files.where(F.col("file_sha256") != EMPTY_FILE_SHA256)
         .select("app_id", "file_sha256")
         .distinct()
     )
@@ -43,34 +39,14 @@ def family_links(app_files: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def connected_families(apps: DataFrame, links: DataFrame) -> DataFrame:
-    """Per app: the smallest app_id of its component and the component size.
-
-    Each round is one job: the new labels, with a flag for labels that dropped, are
-    checkpointed eagerly, and the convergence test reads only that checkpoint.
-    """
-    spark = apps.sparkSession
-    checkpoint_dir(spark)
-    links = links.checkpoint(eager=True)
-    labels = apps.select("app_id", F.col("app_id").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        grp = links.join(labels, "app_id").groupBy("grp").agg(F.min("label").alias("g_label"))
-        from_groups = links.join(grp, "grp").groupBy("app_id").agg(F.min("g_label").alias("g_label"))
-        new = (
-            labels.join(from_groups, "app_id", "left")
-            .select(
-                "app_id",
-                F.least("label", F.coalesce("g_label", "label")).alias("label"),
-                (F.coalesce("g_label", "label") < F.col("label")).alias("changed"),
-            )
-            .checkpoint(eager=True)
-        )
-        labels = new.select("app_id", "label")
-        if new.where("changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
-    return labels.join(sizes, "label").select(
-        "app_id", F.col("label").alias("family"), F.col("family_size").cast("long")
+    """Per app: the smallest app_id of its component and the component size."""
+    first = links.groupBy("grp").agg(F.min("app_id").alias("first_app"))
+    parts = connected_components(links.join(first, "grp").select("app_id", "first_app"))
+    labels = apps.join(parts.withColumnRenamed("node", "app_id"), "app_id", "left").select(
+        "app_id", F.coalesce("component", "app_id").alias("family")
     )
+    sizes = labels.groupBy("family").agg(F.count(F.lit(1)).alias("family_size"))
+    return labels.join(sizes, "family").select("app_id", "family", F.col("family_size").cast("long"))
 
 
 def app_family_components(app_files: DataFrame, reports: DataFrame) -> DataFrame:

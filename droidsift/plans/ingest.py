@@ -59,7 +59,8 @@ def package_files(listing: DataFrame, buffer_root: str | None = None) -> DataFra
         "modified_at",
         "content",
     )
-    return parsed.dropDuplicates(["file_path"]).drop("file_path")
+    # Filters on these keys reach the scan, so the manifests alone are shuffled for them.
+    return parsed.dropDuplicates(["apk_sha256", "relative_path"]).drop("file_path")
 
 
 def _yaml_value(text: F.Column, key: str) -> F.Column:
@@ -71,7 +72,18 @@ def _yaml_value(text: F.Column, key: str) -> F.Column:
     unq = F.when(
         t.rlike(r"^'.*'$") | t.rlike(r'^".*"$'), F.substring(t, 2, F.length(t) - 2)
     ).otherwise(t)
-    return F.when(has, unq)
+    return F.when(has & (t != ""), unq)
+
+
+def _one_root(xml: F.Column) -> F.Column:
+    """Whether nothing but comments follows the manifest element, and its prefix is declared.
+
+    The XML parser reads the first element only, so it does not see either mistake.
+    """
+    bare = F.regexp_replace(xml, r"(?s)<!--.*?-->", "")
+    ends = bare.rlike(r"(?s)</manifest\s*>\s*$") & ~bare.rlike(r"(?s)</manifest\s*>.*</manifest\s*>")
+    alone = bare.rlike(r"(?s)^\s*(<\?xml[^>]*\?>)?\s*<manifest[^<]*/>\s*$")
+    return (ends | alone) & (~bare.rlike(r"\sandroid:[A-Za-z]+\s*=") | bare.rlike(r"\sxmlns:android\s*="))
 
 
 def package_identity(files: DataFrame) -> DataFrame:
@@ -94,10 +106,11 @@ def package_identity(files: DataFrame) -> DataFrame:
             F.from_xml(
                 F.regexp_replace("_xml", r"^\s*<\?xml[^>]*\?>", ""),
                 _MANIFEST_ROOT,
-                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"},
             ),
         ),
     )
+    man = man.withColumn("_whole", _one_root(F.col("_xml")))
     yml = (
         files.where(F.col("relative_path") == APKTOOL_META)
         .select("apk_sha256", F.col("content").cast("string").alias("_yml"))
@@ -116,13 +129,13 @@ def package_identity(files: DataFrame) -> DataFrame:
     from_manifest = m_code.isNotNull() & m_name.isNotNull()
     code_text = F.when(from_manifest, m_code).otherwise(F.col("_y_code"))
     name = F.when(from_manifest, m_name).otherwise(
-        F.when(F.col("_y_name").isin("~", ""), F.lit(None)).otherwise(F.col("_y_name"))
+        F.when(F.col("_y_name") == "~", F.lit(None)).otherwise(F.col("_y_name"))
     )
     code = F.expr("try_cast(trim(_code_text) as bigint)")
     status = (
         F.when(F.col("_has_manifest").isNull(), STATUS_NO_MANIFEST)
         .when(
-            ~F.col("_utf8") | F.col("_root").isNull() | F.col("_root._corrupt_record").isNotNull() | app_id.isNull(),
+            ~F.col("_utf8") | ~F.col("_whole") | F.col("_root").isNull() | F.col("_root._corrupt_record").isNotNull() | app_id.isNull(),
             STATUS_BAD_MANIFEST,
         )
         .when(F.col("_code").isNull(), STATUS_BAD_VERSION)

@@ -166,7 +166,7 @@ def class_features(app_files: DataFrame, class_hits: DataFrame) -> DataFrame:
             F.log1p("package_apps").alias("package_reach"),
             F.log1p("file_apps").alias("file_reach"),
             (~F.col("class_name").startswith(F.concat(own, F.lit(".")))).cast("double").alias("foreign"),
-            F.slice(name_tokens("package"), 2, 64).alias("tokens"),
+            F.slice(name_tokens("package"), 2, F.greatest(F.size(name_tokens("package")), F.lit(1))).alias("tokens"),
         )
     )
 

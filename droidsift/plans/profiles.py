@@ -14,7 +14,7 @@ from droidsift.functions.paths import CLASS_NAME_SQL, DEVELOPER_SQL, SEGMENTS_SQ
 from droidsift.operators.aggregates import group_by_release, sorted_set
 from droidsift.operators.filters import filter_extension, filter_smali
 from droidsift.operators.lines import explode_lines as _explode_lines
-from droidsift.schema import RELEASE_KEY
+from droidsift.schema import EMPTY_FILE_SHA256, RELEASE_KEY
 
 
 def stored_bytes() -> F.Column:
@@ -87,14 +87,15 @@ def release_developers(app_files: DataFrame) -> DataFrame:
 
 def extension_profile(app_files: DataFrame) -> DataFrame:
     """Per lower-cased extension: files, split by mode, releases, apps and stored bytes."""
-    files = distinct_files(app_files, "extension", "content_mode", "content_text", "content_blob")
+    # Sizes replace the contents before repeats are removed, so no content is shuffled.
+    files = distinct_files(app_files.withColumn("bytes", stored_bytes()), "extension", "content_mode", "bytes")
     return (
         files.select(
             F.lower("extension").alias("extension"),
             "content_mode",
             "apk_sha256",
             "app_id",
-            stored_bytes().alias("bytes"),
+            "bytes",
         )
         .groupBy("extension")
         .agg(
@@ -141,7 +142,7 @@ def version_conflicts(app_files: DataFrame) -> DataFrame:
 def shared_files(app_files: DataFrame, min_apps: int = 5) -> DataFrame:
     """Non-empty file contents found in at least `min_apps` distinct apps."""
     files = (
-        app_files.where((F.length("content_blob") > 0) | (F.length("content_text") > 0))
+        app_files.where(F.col("file_sha256") != EMPTY_FILE_SHA256)
         .select("app_id", "apk_sha256", "relative_path", "file_sha256")
         .dropDuplicates(["apk_sha256", "relative_path"])
     )

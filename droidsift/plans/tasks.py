@@ -36,8 +36,15 @@ WILDCARD_PATTERNS_PER_BROADCAST = 50_000
 
 
 def parsed_arguments(col: str = "arguments") -> Column:
-    """The argument object as a map; null when the text is not a JSON object."""
-    return F.from_json(F.col(col), ARGS_TYPE)
+    """The argument object as a map; null when the text is not exactly one JSON object.
+
+    The parser ignores what follows the first value. Wrapped as a list, trailing text
+    breaks the list or adds to it; wrapped as a member, it breaks the outer object.
+    """
+    strict = {"allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), f"array<{ARGS_TYPE}>", strict)
+    member = F.from_json(F.concat(F.lit('{"v":'), F.col(col), F.lit("}")), f"struct<v:{ARGS_TYPE}>", strict)
+    return F.when((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), member["v"])
 
 
 def validate_worker_tasks(tasks: DataFrame) -> DataFrame:
@@ -98,6 +105,7 @@ def text_search_tasks(tasks: DataFrame) -> DataFrame:
     return t.select(
         "task_id",
         terms.alias("terms"),
+        F.forall(_arg("_ta", "search_terms", "array<variant>"), lambda x: F.schema_of_variant(x) == "STRING").alias("text_only"),
         patterns.alias("patterns"),
         _arg("_ta", "extensions", "array<string>").alias("extensions"),
         _arg("_ta", "filename", "string").alias("filename"),
@@ -107,6 +115,7 @@ def text_search_tasks(tasks: DataFrame) -> DataFrame:
         F.col("terms").isNotNull()
         & (F.size("terms") > 0)
         & F.forall("terms", lambda x: x.isNotNull())
+        & F.col("text_only")
     )
 
 

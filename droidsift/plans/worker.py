@@ -133,7 +133,8 @@ def batch_code_scan(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
     smali = app_files.where((F.col("content_mode") == "text") & (F.lower("extension") == "smali"))
     search = tasks.withColumn("extensions", F.array(F.lit("smali"))).withColumn("filename", F.lit(None).cast("string"))
     files = batch_text_search(smali, search.withColumn("limit", F.lit(0)))
-    pairs = files.select("task_id", *RELEASE_KEY, F.explode("paths").alias("relative_path"))
+    # Versions may be null, so files are found again by digest and path.
+    pairs = files.select("task_id", "apk_sha256", F.explode(F.array_distinct("paths")).alias("relative_path"))
     pkg = F.when(F.col("package_name").isNull() | (F.col("package_name") == ""), F.lit(True)).otherwise(
         F.when(
             F.col("case_sensitive"),
@@ -143,8 +144,8 @@ def batch_code_scan(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
     cand = (
         pairs.join(tasks.select("task_id", "terms", "case_sensitive", "package_name"), "task_id")
         .where(pkg)
-        .join(smali.select(*RELEASE_KEY, "relative_path", "content_text").dropDuplicates(["apk_sha256", "relative_path"]),
-              [*RELEASE_KEY, "relative_path"])
+        .join(smali.select(*RELEASE_KEY, "relative_path", "content_text"),
+              ["apk_sha256", "relative_path"])
     )
     numbered = F.transform(F.split("content_text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
 

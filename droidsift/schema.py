@@ -114,3 +114,6 @@ INGEST_RECEIPT = T.StructType(
         T.StructField("archive_name", T.StringType()),
     ]
 )
+
+# SHA-256 of no bytes, which tells empty files apart without reading any content.
+EMPTY_FILE_SHA256 = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +23,8 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8) -> Spar
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Taken from `spark.checkpoint.dir` or the context's checkpoint folder. Only a local
-    session without one gets a fresh scratch folder; a cluster session must name one.
+    Taken from the context's checkpoint folder or `spark.checkpoint.dir`. Where neither is
+    set, a folder in the session's warehouse serves, which all executors share as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -36,7 +34,5 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir() or conf
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="droidsift-ckpt-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative jobs")
+    sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()

@@ -29,10 +29,6 @@ from droidsift.plans.analyses import url_hits
 from droidsift.schema import APP_FILES, FILE_LISTING, INGEST_RECEIPT
 from droidsift.sources.store import write_corpus
 
-# Largest number of packages one micro-batch may touch; their digests become a pushed
-# filter on the corpus scan.
-MAX_PACKAGES_PER_BATCH = 100_000
-
 
 def read_listing_stream(
     spark: SparkSession,
@@ -131,20 +127,17 @@ class IngestStream:
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         batch.write.mode("overwrite").parquet(_batch_path(self.staged, batch_id))
-        touched_df = plan.package_files(
+        touched = plan.package_files(
             spark.read.schema(FILE_LISTING).parquet(_batch_path(self.staged, batch_id)), self.buffer_root
         ).select("apk_sha256").distinct()
-        touched = [r.apk_sha256 for r in touched_df.limit(MAX_PACKAGES_PER_BATCH + 1).collect()]
-        if len(touched) > MAX_PACKAGES_PER_BATCH:
-            raise ValueError(f"a micro-batch touched over {MAX_PACKAGES_PER_BATCH} packages; lower maxFilesPerTrigger")
-        if not touched:
+        if touched.isEmpty():
             return
         staged = _read_batches(spark, self.staged, _ddl(FILE_LISTING, "batch_id int"), upto=batch_id + 1)
-        files = plan.package_files(staged.drop("batch_id"), self.buffer_root).where(
-            F.col("apk_sha256").isin(touched)
+        files = plan.package_files(staged.drop("batch_id"), self.buffer_root).join(
+            touched, "apk_sha256", "left_semi"
         )
         files = files.persist()
-        ledger_all = self.ledger_rows().where(F.col("apk_sha256").isin(touched))
+        ledger_all = self.ledger_rows().join(touched, "apk_sha256", "left_semi")
         own = ledger_all.select("apk_sha256").distinct()
         corpus = self._corpus_keys(touched)
         stored = corpus.join(own, "apk_sha256", "left_anti")
@@ -155,8 +148,8 @@ class IngestStream:
             _batch_path(self.receipts, batch_id)
         )
         receipts = spark.read.schema(INGEST_RECEIPT).parquet(_batch_path(self.receipts, batch_id))
-        earlier = _read_batches(spark, self.ledger, _ddl(APP_FILES, "batch_id int"), upto=batch_id).where(
-            F.col("apk_sha256").isin(touched)
+        earlier = _read_batches(spark, self.ledger, _ddl(APP_FILES, "batch_id int"), upto=batch_id).join(
+            touched, "apk_sha256", "left_semi"
         )
         new_rows = plan.file_rows(files, receipts).join(
             earlier.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti"
@@ -171,14 +164,10 @@ class IngestStream:
             url_hits(recorded).write.mode("overwrite").parquet(_batch_path(self.hits_path, batch_id))
         files.unpersist()
 
-    def _corpus_keys(self, digests: list[str]) -> DataFrame:
-        """Corpus (app_id, apk_sha256, relative_path) of the given packages; the digest
-        list is pushed to the Parquet scan."""
+    def _corpus_keys(self, packages: DataFrame) -> DataFrame:
+        """Corpus (app_id, apk_sha256, relative_path) of the given packages."""
         corpus = _read_if_present(self.spark, self.corpus_path, _ddl(APP_FILES))
-        return (
-            corpus.where(F.col("apk_sha256").isin(digests))
-            .select("app_id", "apk_sha256", "relative_path")
-        )
+        return corpus.select("app_id", "apk_sha256", "relative_path").join(packages, "apk_sha256", "left_semi")
 
     # ---------------------------------------------------------------- running
 
