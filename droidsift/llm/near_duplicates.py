@@ -236,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lists = staged(postings.join(hubs.select("value", "hub"), "value").select("value", "is_common", "doc_id", "doc", "hub"), "lists")
     listed = lists.select("doc_id").distinct()
     sets = staged(_full_sets(docs, listed, width), "sets")
-    sketches = staged(first.select("doc_id", "sketch").join(listed, "doc_id", "left_semi"), "listed")
+    sketches = staged(first.select("doc_id", "sketch", "retained").join(listed, "doc_id", "left_semi"), "listed")
 
     pairs = (
         lists.where((F.col("doc_id") != F.col("hub.doc_id")) & _may_link(F.col("doc"), F.col("hub"), F.col("is_common"), percent))
@@ -246,11 +246,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     links = staged(_confirm(pairs, sketches, sets, percent), "links")
     left = staged(_labelled(lists.drop("hub"), links), "open")
 
-    one, two = (left.select("value", "is_common", *(F.col(c).alias(f"{c}_{s}") for c in ("doc_id", "doc", "component"))) for s in "ab")
+    left = left.join(sketches.select("doc_id", "retained"), "doc_id")
+    columns = ("doc_id", "doc", "component", "retained")
+    one, two = (left.select("value", "is_common", *(F.col(c).alias(f"{c}_{s}") for c in columns)) for s in "ab")
+    # Documents may share several lists; the first value both keep, rare ones first, counts.
+    first_shared = F.get(F.array_intersect("retained_a", "retained_b"), F.lit(0))
     rest = (
         one.join(two.drop("is_common"), "value")
         .where((F.col("doc_id_a") < F.col("doc_id_b")) & (F.col("component_a") != F.col("component_b")))
         .where(_may_link(F.col("doc_a"), F.col("doc_b"), F.col("is_common"), percent))
+        .where(F.col("value") == first_shared)
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
