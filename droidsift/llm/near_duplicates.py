@@ -178,8 +178,11 @@ def _may_link(one: Column, two: Column, is_common: Column, percent: int) -> Colu
     return shared * 100 >= (one["n_shingles"] + two["n_shingles"] - shared) * percent
 
 
-def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) whose full sets are similar enough, after the sketches' estimate."""
+def _confirm(pairs: DataFrame, sketches: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) whose full sets are similar enough, after the sketches' estimate.
+
+    Full sets are as large as the texts, so only documents of likely pairs get one.
+    """
 
     def both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("a", "b"):
@@ -189,7 +192,9 @@ def _confirm(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, percent: in
     union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, SKETCH_SIZE)
     shared = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
     likely = shared >= F.size(union) * (percent / 100 - ESTIMATE_MARGIN)
-    pairs = both_sides(pairs, sketches, "sketch").where(likely).select("a", "b")
+    pairs = staged(both_sides(pairs, sketches, "sketch").where(likely).select("a", "b"), "likely")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    sets = staged(_full_sets(docs, wanted, width), "sets")
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -235,7 +240,6 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hubs = postings.groupBy("value").agg(F.count(F.lit(1)).alias("n"), F.max("doc").alias("hub")).where("n > 1")
     lists = staged(postings.join(hubs.select("value", "hub"), "value").select("value", "is_common", "doc_id", "doc", "hub"), "lists")
     listed = lists.select("doc_id").distinct()
-    sets = staged(_full_sets(docs, listed, width), "sets")
     sketches = staged(first.select("doc_id", "sketch", "retained").join(listed, "doc_id", "left_semi"), "listed")
 
     pairs = (
@@ -243,7 +247,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b"))
         .distinct()
     )
-    links = staged(_confirm(pairs, sketches, sets, percent), "links")
+    links = staged(_confirm(pairs, sketches, docs, width, percent), "links")
     left = staged(_labelled(lists.drop("hub"), links), "open")
 
     left = left.join(sketches.select("doc_id", "retained"), "doc_id")
@@ -259,7 +263,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b"))
         .distinct()
     )
-    links = links.union(staged(_confirm(rest, sketches, sets, percent), "links"))
+    links = links.union(staged(_confirm(rest, sketches, docs, width, percent), "links"))
 
     parts = connected_components(links).withColumnsRenamed({"node": "first_id"})
     classes = classes.join(parts, "first_id", "left").select("set_id", F.coalesce("component", "first_id").alias("component_id"))
