@@ -287,6 +287,25 @@ def signer_groups(spark: SparkSession, root: str) -> DataFrame:
     return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
 
 
+def signer_changes(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.signatures import signer_changes as run
+
+    return run(_t(spark, root, "app_files"), _t(spark, root, "signature_reports"))
+
+
+def release_privacy_report(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.reports import release_privacy_report as run
+
+    return run(
+        _t(spark, root, "app_files"),
+        permission_hits(spark, root),
+        tracker_class_hits(spark, root),
+        tracker_domain_hits(spark, root),
+        url_hits(spark, root),
+        _t(spark, root, "signature_reports"),
+    )
+
+
 # -------------------------------------------------------------------- ingest
 
 

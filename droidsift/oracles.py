@@ -52,6 +52,8 @@ ORACLE_SQL: dict[str, str] = {
     "signature_status": _s.SIGNATURE_STATUS_SQL,
     "unverified_releases": _s.UNVERIFIED_RELEASES_SQL,
     "signer_groups": _s.SIGNER_GROUPS_SQL,
+    "signer_changes": _s.SIGNER_CHANGES_SQL,
+    "release_privacy_report": _r.RELEASE_PRIVACY_REPORT_SQL,
     "release_file_diff": _h.RELEASE_FILE_DIFF_SQL,
     "permission_changes": _h.permission_changes_sql(_a.PERMISSION_HITS_SQL),
     "new_domains_per_release": _h.new_domains_sql(_a.URL_HITS_SQL),

@@ -13,6 +13,8 @@ from droidsift.plans.analyses import (
     TRACKER_DOMAIN_HITS_SQL,
     URL_HITS_SQL,
 )
+from droidsift.plans.profiles import releases
+from droidsift.plans.signatures import SIGNATURE_STATUS_SQL, signature_status
 from droidsift.schema import RELEASE_KEY
 
 DANGEROUS_LEVEL = "dangerous"
@@ -122,6 +124,44 @@ def tracker_timeline(class_hits: DataFrame, app_files: DataFrame) -> DataFrame:
     )
 
 
+# -------------------------------------------------------------------- privacy
+
+
+def release_privacy_report(
+    app_files: DataFrame,
+    permission_hits: DataFrame,
+    class_hits: DataFrame,
+    domain_hits: DataFrame,
+    url_hits: DataFrame,
+    reports: DataFrame,
+) -> DataFrame:
+    """One record per stored release, with empty lists where nothing was found.
+
+    Findings of all kinds share one narrow layout, so a single aggregation by release
+    builds every list, and releases with a null version name need no join on it.
+    """
+    lists = ["dangerous_permissions", "trackers", "domains", "http_domains"]
+
+    def findings(hits: DataFrame, **values: F.Column) -> DataFrame:
+        return hits.select(*RELEASE_KEY, *(values.get(c, F.lit(None).cast("string")).alias(c) for c in lists))
+
+    is_http = F.col("url").startswith("http://")
+    dangerous = permission_hits.where(F.col("protection_level") == DANGEROUS_LEVEL)
+    found = (
+        findings(releases(app_files))
+        .union(findings(dangerous, dangerous_permissions=F.col("permission")))
+        .union(findings(_detected(class_hits), trackers=F.col("tracker")))
+        .union(findings(_detected(domain_hits), trackers=F.col("tracker")))
+        .union(findings(url_hits, domains=F.col("domain"), http_domains=F.when(is_http, F.col("domain"))))
+    )
+    verified = signature_status(reports).select("apk_sha256", "verified")
+    return (
+        group_by_release(found, *(sorted_set(c) for c in lists))
+        .join(verified, "apk_sha256", "left")
+        .select(*RELEASE_KEY, *lists, F.coalesce("verified", F.lit(False)).alias("signature_verified"))
+    )
+
+
 # ------------------------------------------------------------- cross-check SQL
 # DuckDB statements built on the hits SQL of the analyses, used by the tests.
 
@@ -182,3 +222,21 @@ SELECT c.app_id, tracker, min(version_code) AS first_version_code, max(version_c
        count(DISTINCT apk_sha256) AS n_releases, bool_or(version_code = a.newest) AS present_in_latest
 FROM c JOIN a ON c.app_id = a.app_id WHERE tracker <> '(not detected for None)' GROUP BY c.app_id, tracker
 """
+
+RELEASE_PRIVACY_REPORT_SQL = f"""
+WITH p AS ({DANGEROUS_PERMISSION_RELEASES_SQL}), t AS ({COMBINED_TRACKER_REPORT_SQL}),
+t2 AS (SELECT {_KEY}, list_sort(list_distinct(list(tracker))) AS trackers FROM t GROUP BY ALL),
+h AS ({URL_HITS_SQL}), c AS ({CLEARTEXT_URLS_SQL}), s AS ({SIGNATURE_STATUS_SQL}),
+d AS (SELECT {_KEY}, list_sort(list_distinct(list(domain))) AS domains FROM h GROUP BY ALL),
+r AS (SELECT DISTINCT {_KEY}, coalesce(version_name, chr(0)) AS v FROM app_files)
+SELECT r.app_id, r.version_name, r.version_code, r.apk_sha256,
+       coalesce(p.dangerous_permissions, []) AS dangerous_permissions, coalesce(t2.trackers, []) AS trackers,
+       coalesce(d.domains, []) AS domains, coalesce(c.http_domains, []) AS http_domains,
+       coalesce(s.verified, false) AS signature_verified
+FROM r
+LEFT JOIN p ON (r.app_id, r.v, r.version_code, r.apk_sha256) = (p.app_id, coalesce(p.version_name, chr(0)), p.version_code, p.apk_sha256)
+LEFT JOIN t2 ON (r.app_id, r.v, r.version_code, r.apk_sha256) = (t2.app_id, coalesce(t2.version_name, chr(0)), t2.version_code, t2.apk_sha256)
+LEFT JOIN d ON (r.app_id, r.v, r.version_code, r.apk_sha256) = (d.app_id, coalesce(d.version_name, chr(0)), d.version_code, d.apk_sha256)
+LEFT JOIN c ON (r.app_id, r.v, r.version_code, r.apk_sha256) = (c.app_id, coalesce(c.version_name, chr(0)), c.version_code, c.apk_sha256)
+LEFT JOIN s ON r.apk_sha256 = s.apk_sha256
+"""

@@ -79,6 +79,32 @@ def signer_groups(app_files: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def signer_changes(app_files: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per certified release with a certified one before it: whether the certificate changed.
+
+    Another certificate can mean a repackaged or taken-over app. Releases without a
+    certificate are passed over, so they never hide a change between their neighbours.
+    """
+    status = signature_status(reports).where(F.col("certificate").isNotNull()).select("apk_sha256", "certificate")
+    certified = app_files.select("app_id", "version_code", "apk_sha256").distinct().join(status, "apk_sha256")
+    w = Window.partitionBy("app_id").orderBy("version_code", "apk_sha256")
+    before = {f"prev_{c}": F.lag(c).over(w) for c in ("version_code", "apk_sha256", "certificate")}
+    return (
+        certified.withColumns(before)
+        .where(F.col("prev_apk_sha256").isNotNull())
+        .select(
+            "app_id",
+            "version_code",
+            "apk_sha256",
+            "prev_version_code",
+            "prev_apk_sha256",
+            (F.col("certificate") != F.col("prev_certificate")).alias("signer_changed"),
+            certificate_owner().alias("owner"),
+            certificate_owner("prev_certificate").alias("prev_owner"),
+        )
+    )
+
+
 # ------------------------------------------------------------- cross-check SQL
 
 SIGNATURE_STATUS_SQL = """
@@ -111,3 +137,18 @@ SELECT owner, count(DISTINCT app_id) AS n_apps, count(DISTINCT apk_sha256) AS n_
        list_sort(list_distinct(list(app_id))) AS apps
 FROM o GROUP BY owner
 """
+
+SIGNER_CHANGES_SQL = f"""
+WITH s AS ({SIGNATURE_STATUS_SQL}),
+rel AS (SELECT DISTINCT app_id, version_code, apk_sha256 FROM app_files),
+c AS (SELECT rel.*, certificate AS cert,
+             CASE WHEN contains(certificate, 'Owner: ')
+                  THEN regexp_extract(certificate, 'Owner: ([^\\n]*)', 1) END AS owner
+      FROM rel JOIN s ON rel.apk_sha256 = s.apk_sha256 WHERE certificate IS NOT NULL)
+SELECT c.app_id, c.version_code, c.apk_sha256, p.version_code AS prev_version_code, p.apk_sha256 AS prev_apk_sha256,
+       c.cert <> p.cert AS signer_changed, c.owner, p.owner AS prev_owner
+FROM c JOIN c p ON c.app_id = p.app_id AND (p.version_code, p.apk_sha256) < (c.version_code, c.apk_sha256)
+WHERE NOT EXISTS (SELECT 1 FROM c m WHERE m.app_id = c.app_id
+                  AND (m.version_code, m.apk_sha256) < (c.version_code, c.apk_sha256)
+                  AND (m.version_code, m.apk_sha256) > (p.version_code, p.apk_sha256))
+"""
