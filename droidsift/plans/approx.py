@@ -2,7 +2,7 @@
 
 Each replaces an exact computation whose cost grows badly with scale: distinct counts
 per host become fixed-size HLL sketches combined map-side, quantiles come from a
-bounded-memory summary, and similar releases are found by MinHash banding instead of
+bounded-memory summary, and similar releases are found by their rarest files instead of
 comparing every pair.
 """
 
@@ -16,12 +16,8 @@ from droidsift.plans.profiles import distinct_files, stored_bytes
 
 # log2 of HLL buckets: relative standard error about 1.6%, 4 KiB per sketch.
 HLL_LG_K = 14
-# MinHash: BANDS bands of ROWS bins. A pair at Jaccard 0.9 shares a band with
-# probability above 0.999; at 0.5 about 6%, at 0.3 about 0.1%.
-BANDS = 16
-ROWS = 8
-# Candidate pairs at or above this exact Jaccard are reported.
-SIMILARITY_THRESHOLD = 0.8
+# Releases whose file sets are at least this similar are reported.
+SIMILAR_PERCENT = 80
 
 
 def _hll_estimate(col: str) -> F.Column:
@@ -84,72 +80,61 @@ def release_file_sets(app_files: DataFrame) -> DataFrame:
     )
 
 
-def minhash_signatures(sets: DataFrame, n_bins: int = BANDS * ROWS) -> DataFrame:
-    """Per release: a one-permutation MinHash signature of `n_bins` values.
+def _rare_files(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest files of each set: (set_id, n, file_sha256).
 
-    Each file digest is hashed once; the hash picks its bin and the smallest hash per
-    (release, bin) is kept by a partial aggregation, so the cost is one row per file
-    rather than one per file and hash function. Empty bins stay null; two releases agree
-    on a bin with probability close to their Jaccard index.
+    A set at least `percent` similar lacks at most n * (100 - percent) / 100 of the n files,
+    so with one file more, and the same order everywhere, two such sets always share one.
     """
-    hashed = sets.select("app_id", "apk_sha256", F.xxhash64("file_sha256").alias("h")).withColumn(
-        "bin", F.pmod(F.col("h"), F.lit(n_bins)).cast("int")
-    )
-    mins = hashed.groupBy("app_id", "apk_sha256", "bin").agg(F.min("h").alias("h"))
-    per = mins.groupBy("app_id", "apk_sha256").agg(F.map_from_entries(F.collect_list(F.struct("bin", "h"))).alias("m"))
-    return per.select(
-        "app_id",
-        "apk_sha256",
-        F.transform(F.sequence(F.lit(0), F.lit(n_bins - 1)), lambda i: F.element_at("m", i)).alias("sig"),
+    common = sets.groupBy("file_sha256").agg(F.count(F.lit(1)).alias("uses"))
+    by_set = Window.partitionBy("set_id")
+    ranked = sets.join(common, "file_sha256").select(
+        "set_id",
+        "file_sha256",
+        F.count(F.lit(1)).over(by_set).alias("n"),
+        F.row_number().over(by_set.orderBy("uses", "file_sha256")).alias("place"),
     )
+    return ranked.where(F.col("place") <= F.floor(F.col("n") * (100 - percent) / 100) + 1).drop("place")
 
 
-def release_similarity(app_files: DataFrame, threshold: float = SIMILARITY_THRESHOLD) -> DataFrame:
-    """Pairs of releases of different apps whose file sets largely coincide.
+def release_similarity(app_files: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Every pair of releases of different apps whose file sets are at least `percent` similar.
 
-    Candidates are releases sharing one band of their MinHash signature (an equi-join on
-    band hash); each candidate's Jaccard index is then computed exactly from the file
-    sets, and pairs at or above `threshold` are kept.
+    Releases with equal file sets count as one set until the end. Sets that share one of
+    their rarest files, and are of similar size, are candidates; their Jaccard index is
+    then computed from the full sets.
     """
-    sets = release_file_sets(app_files)
-    sig = minhash_signatures(sets)
-    bands = sig.select(
-        "app_id",
-        "apk_sha256",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(BANDS - 1)),
-                lambda b: F.xxhash64(b, F.slice("sig", b * ROWS + 1, ROWS)),
-            )
-        ).alias("band", "bucket"),
+    files = release_file_sets(app_files)
+    members = files.groupBy("app_id", "apk_sha256").agg(
+        F.sha2(F.array_join(F.array_sort(F.collect_set("file_sha256")), ""), 256).alias("set_id")
     )
-    # One row per (band, bucket, app) holding that app's releases in the bucket, so the
-    # bucket join pairs only different apps and never enumerates same-app pairs.
-    per_app = bands.groupBy("band", "bucket", "app_id").agg(F.collect_set("apk_sha256").alias("rels"))
-    a = per_app.select("band", "bucket", F.col("app_id").alias("app_a"), F.col("rels").alias("rels_a"))
-    b = per_app.select("band", "bucket", F.col("app_id").alias("app_b"), F.col("rels").alias("rels_b"))
-    cand = (
-        a.join(b, ["band", "bucket"])
-        .where(F.col("app_a") < F.col("app_b"))
-        .select(F.explode("rels_a").alias("r1"), "rels_b")
-        .select("r1", F.explode("rels_b").alias("r2"))
-        .select(F.least("r1", "r2").alias("release_a"), F.greatest("r1", "r2").alias("release_b"))
-        .distinct()
+    first = members.groupBy("set_id").agg(F.min(F.struct("app_id", "apk_sha256")).alias("r")).select("set_id", "r.*")
+    sets = files.join(first, ["app_id", "apk_sha256"]).select("set_id", "file_sha256")
+
+    rare = _rare_files(sets, percent)
+    one, two = (rare.select("file_sha256", F.col("set_id").alias(f"set_{s}"), F.col("n").alias(f"n_{s}")) for s in "ab")
+    similar_size = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    candidates = (
+        one.join(two, "file_sha256").where((F.col("set_a") < F.col("set_b")) & similar_size).drop("file_sha256").distinct()
     )
-    sizes = sets.groupBy("apk_sha256").agg(F.count(F.lit(1)).alias("n"))
-    files_a = sets.select(F.col("apk_sha256").alias("release_a"), "file_sha256")
-    files_b = sets.select(F.col("apk_sha256").alias("release_b"), "file_sha256")
-    inter = (
-        cand.join(files_a, "release_a")
-        .join(files_b, ["release_b", "file_sha256"])
-        .groupBy("release_a", "release_b")
+    shared = (
+        candidates.join(sets.withColumnRenamed("set_id", "set_a"), "set_a")
+        .join(sets.withColumnRenamed("set_id", "set_b"), ["set_b", "file_sha256"])
+        .groupBy("set_a", "set_b", "n_a", "n_b")
         .agg(F.count(F.lit(1)).alias("n_both"))
     )
-    na = sizes.select(F.col("apk_sha256").alias("release_a"), F.col("n").alias("n_a"))
-    nb = sizes.select(F.col("apk_sha256").alias("release_b"), F.col("n").alias("n_b"))
-    scored = inter.join(na, "release_a").join(nb, "release_b").withColumn(
-        "estimated_jaccard", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both"))
+    union = F.col("n_a") + F.col("n_b") - F.col("n_both")
+    linked = shared.where(F.col("n_both") * 100 >= union * percent).select(
+        "set_a", "set_b", (F.col("n_both") / union).alias("estimated_jaccard")
     )
-    return scored.where(F.col("estimated_jaccard") >= threshold).select(
-        "release_a", "release_b", F.col("estimated_jaccard").cast("double")
+    equal = first.select(F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.lit(1.0).alias("estimated_jaccard"))
+
+    left, right = (members.select(*(F.col(c).alias(f"{c.split('_')[0]}_{s}") for c in members.columns)) for s in "xy")
+    pairs = (
+        linked.union(equal)
+        .join(left, F.col("set_a") == F.col("set_x"))
+        .join(right, (F.col("set_b") == F.col("set_y")) & (F.col("app_x") != F.col("app_y")))
     )
+    return pairs.select(
+        F.least("apk_x", "apk_y").alias("release_a"), F.greatest("apk_x", "apk_y").alias("release_b"), "estimated_jaccard"
+    ).where("release_a < release_b").distinct()

@@ -106,3 +106,22 @@ def test_similarity_recall_over_many_pairs(spark):
     got = {(r.release_a, r.release_b) for r in approx.release_similarity(df).collect()}
     assert expected <= got
     assert all(r for r in got)
+
+
+def test_similarity_equals_comparing_every_pair(spark):
+    """Made-up releases: unrelated ones with common files, equal ones, and graded near copies."""
+    import itertools
+
+    from droidsift.schema import APP_FILES
+
+    sets = {("app%d" % k, f"u{k}"): {"common", "licence", f"only{k}"} for k in range(40)}
+    sets |= {("copy%d" % (k % 3), f"c{k}"): {"common", "x", "y"} for k in range(6)}
+    sets |= {("near%d" % k, f"n{k}"): {"common", *(f"n{i}" for i in range(k, 20 + k // 2))} for k in range(8)}
+    rows = [(app, 1, "1", d, f"/{f}", f, "txt", f, None, "text", sha(f)) for (app, d), fs in sets.items() for f in fs]
+    expected = {}
+    for ((app, d), one), ((other, e), two) in itertools.combinations(sets.items(), 2):
+        if app != other and 100 * len(one & two) >= 80 * len(one | two):
+            expected[min(d, e), max(d, e)] = round(len(one & two) / len(one | two), 9)
+    found = approx.release_similarity(spark.createDataFrame(rows, APP_FILES)).collect()
+    assert len(found) == len(expected) > 12
+    assert {(r.release_a, r.release_b): round(r.estimated_jaccard, 9) for r in found} == expected
