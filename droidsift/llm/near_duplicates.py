@@ -50,6 +50,8 @@ MISS_EXPONENT = 20.7
 ESTIMATE_MARGIN = 0.3
 
 CROWDED = 255
+# Hashes are unsigned and Spark's longs are signed. With the top bit flipped, both sort alike.
+_TOP_BIT = np.uint64(1 << 63)
 
 _COUNT_PARTS = 64
 _COUNT_SCHEMA = "part int, counts binary"
@@ -136,7 +138,7 @@ def sketch_documents(docs: DataFrame, width: int, percent: int, levels: np.ndarr
                     sizes.append(len(values))
                     common.append(int(late.sum()))
                     digests.append(hashlib.blake2b(values.tobytes(), digest_size=16).digest())
-                    sketches.append(values[:SKETCH_SIZE].view(np.int64))
+                    sketches.append((values[:SKETCH_SIZE] ^ _TOP_BIT).view(np.int64))
                     retained.append(np.concatenate([rare[:keep], values[late][: max(keep - len(rare), 0)]]).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -59,6 +59,17 @@ def test_equals_all_pairs(spark):
         assert got == brute_force(rows, width, 80)
 
 
+def test_links_at_the_limit_are_found(spark):
+    """Pairs of made-up texts where one begins the other and has exactly 80% of its shingles."""
+    rows = []
+    for pair in range(6000):
+        part = 18 + pair % 9
+        words = [f"w{pair}x{k}" for k in range(5 * part + 4)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[: 4 * part + 4]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert near_duplicates(docs, 5, 80).where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, None)], "doc_id long, text string")
     got = sorted(near_duplicates(docs).collect(), key=str)
