@@ -28,11 +28,13 @@ class TermAutomaton:
         """Match `words` and everything that begins with one of `stems`.
 
         Words of at least `edit_length` bytes also match with one byte inserted, left out,
-        replaced, or swapped with the next.
+        replaced, or swapped with the next. So does whatever begins with a stem of that
+        length that has one such edit.
         """
         children: list[dict[int, int]] = [{}]
         ends: dict[int, int] = {}
         whole: set[int] = set()
+        long_stems: set[int] = set()
         for term, is_stem in [*((w, False) for w in words), *((s, True) for s in stems)]:
             node = 0
             for byte in term.encode():
@@ -42,6 +44,8 @@ class TermAutomaton:
                 node = children[node][byte]
             if is_stem:
                 whole.add(node)
+                if len(term.encode()) >= edit_length:
+                    long_stems.add(node)
             else:
                 ends[node] = max(ends.get(node, 0), len(term.encode()))
         letters = sorted({byte for edges in children for byte in edges})
@@ -49,15 +53,25 @@ class TermAutomaton:
         classes[letters] = np.arange(1, len(letters) + 1)
 
         # An item is a node, the edits used and, after a swap began, the byte still due.
+        # This one stands for a stem that was reached with an edit; it stays to the word's end.
+        near_stem = (0, 1, -2)
+
         def closed(items: set[tuple[int, int, int]]) -> frozenset[tuple[int, int, int]]:
             skipped = {(child, 1, -1) for node, edits, due in items if edits == 0 and due < 0 for child in children[node].values()}
-            return frozenset(items | skipped)
+            items = items | skipped
+            if any(item == near_stem or (item[0] in long_stems and item[1:] == (1, -1)) for item in items):
+                # Other items with an edit could only say the same.
+                items = {item for item in items if item[1] == 0} | {near_stem}
+            return frozenset(items)
 
         def step(state: frozenset[tuple[int, int, int]], byte: int) -> frozenset[tuple[int, int, int]]:
             after: set[tuple[int, int, int]] = set()
             for node, edits, due in state:
                 if node in whole and edits == 0 and due < 0:
                     return frozenset({(node, 0, -1)})
+                if (node, edits, due) == near_stem:
+                    after.add(near_stem)
+                    continue
                 if due >= 0:
                     if byte == due:
                         after.add((node, 1, -1))
@@ -79,7 +93,7 @@ class TermAutomaton:
                     continue
                 if edits == 0 and (node in whole or node in ends):
                     return EXACT
-                if edits == 1 and ends.get(node, 0) >= edit_length:
+                if edits == 1 and (due == -2 or ends.get(node, 0) >= edit_length):
                     found = CLOSE
             return found
 

@@ -81,7 +81,8 @@ def learn_terms(labelled: DataFrame) -> tuple[list[str], list[str]]:
     for stem in sorted(best(stems), key=len):
         if not any(stem.startswith(shorter) for shorter in chosen):
             chosen.append(stem)
-    return [word for word in best(counts) if not any(word.startswith(stem) for stem in chosen)], chosen
+    # Words that begin with a stem stay, for their misspelled forms.
+    return best(counts), chosen
 
 
 def _trimmed(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ def distance(a: bytes, b: bytes) -> int:
 
 def test_automaton_equals_edit_distance():
     rng = random.Random(6)
-    terms, stems = ["abcab", "bacca", "cab", "aabbcc"], ["ccab", "bbb"]
+    terms, stems = ["abcab", "bacca", "cab", "aabbcc", "ccabda"], ["ccab", "bbb", "dadcb", "dbadca"]
     automaton = TermAutomaton.build(terms, stems)
     words = ["".join(rng.choices("abcd", k=rng.randrange(9))).encode() for _ in range(4000)]
     ends = np.cumsum([len(w) for w in words])
@@ -37,6 +37,7 @@ def test_automaton_equals_edit_distance():
             assert kind == EXACT
         else:
             close = any(len(t) >= 5 and distance(word, t.encode()) <= 1 for t in terms)
+            close |= any(len(s) >= 5 and distance(word[:k], s.encode()) <= 1 for s in stems for k in range(len(word) + 1))
             assert kind == (CLOSE if close else NONE), word
 
 
