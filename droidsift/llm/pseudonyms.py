@@ -26,17 +26,25 @@ ROUNDS = 8
 EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?![0-9]|\.[0-9])"
-DATE = r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+_DAY, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:19|20)[0-9]{2}"
+_DATES = [f"{order[0]}{mark}{_DAY}{mark}{order[1]}" for mark in (r"\.", "/", "-") for order in ((_YEAR, _DAY), (_DAY, _YEAR))]
+DATE = (
+    r"(?<![0-9-])(?:19|20)[0-9]{2}-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])(?![0-9-])"
+    rf"|(?<![0-9./-])(?:{'|'.join(_DATES)})(?![0-9/-]|\.[0-9])"
+)
+# Country, check digits and account, written together or in groups of four.
+IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}(?:0[2-9]|[1-8][0-9]|9[0-8])(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
 _NUMBERS = [
     r"[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,4})?",
+    r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
     r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
     r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}",
     r"\+[0-9](?:[ -]?[0-9]){7,14}",
     r"[0-9]{9,19}",
 ]
 NUMBER = rf"(?<![A-Za-z0-9.])(?:{'|'.join(_NUMBERS)})(?![A-Za-z0-9])"
-SECRET = r"(?i:(?<=password=)|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[0-9a-f]{8,}"
-PERSONAL = "|".join([EMAIL, SECRET, ADDRESS, DATE, NUMBER])
+SECRET = r"(?i:(?<=password=)|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"'&,;<>]+"
+PERSONAL = "|".join([EMAIL, SECRET, ADDRESS, DATE, IBAN, NUMBER])
 
 _DIGITS, _HEX, _LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 _VALUES = "0123456789abcdefghijklmnopqrstuvwxyz"
@@ -153,24 +161,63 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another day from 1900 to 2099; a day that does not exist stays as it is."""
+    """Another day from 1900 to 2099, written alike; a day that does not exist stays as it is.
+
+    With the year last, the month comes first between slashes and the day otherwise. Where
+    only the other order makes a date, the new date has this property, too.
+    """
     rows, columns = _DAY_HALVES
+    part = F.split(value, "[./-]")
+    year_first, slashes = F.length(part[0]) == 4, value.contains("/")
+    swapped = ~year_first & (F.when(slashes, part[0]).otherwise(part[1]).cast("int") > 12)
+    month_first = slashes != swapped
+    first_day = F.lit(_FIRST_DAY).cast("date")
+    on = lambda day: F.date_add(first_day, day.cast("int"))
 
     def again(day: Column, step: Column) -> Column:
         mixed = _feistel(F.floor(day / columns), day % columns, F.lit(rows), F.lit(columns), key, "date")
         moved = F.get(F.transform(F.array(mixed), lambda m: m["left"] * columns + m["right"]), F.lit(0))
-        return F.when((step == 1) | (day >= _DAYS), moved).otherwise(day)
+        return F.when((step == 1) | (day >= _DAYS) | (swapped & (F.dayofmonth(on(day)) <= 12)), moved).otherwise(day)
+
+    ordered = F.when(year_first, F.concat_ws("-", part)).when(month_first, F.concat_ws("-", part[2], part[0], part[1]))
+    start = F.datediff(F.try_to_date(ordered.otherwise(F.concat_ws("-", part[2], part[1], part[0])), "yyyy-M-d"), first_day).cast("bigint")
+    new = on(F.aggregate(F.sequence(F.lit(1), F.when(swapped, 60).otherwise(12)), start, again))
+    mark = F.regexp_extract(value, "[./-]", 0)
+    short = value.rlike("(?:^|[./-])[0-9](?:[./-]|$)")
+
+    def written(day: Column) -> Column:
+        year = F.date_format(day, "yyyy")
+        month, date = (F.when(short, F.date_format(day, c)).otherwise(F.date_format(day, c * 2)) for c in "Md")
+        in_order = F.when(year_first, F.array(year, month, date)).when(month_first, F.array(month, date, year)).otherwise(F.array(date, month, year))
+        return F.concat_ws("", in_order[0], mark, in_order[1], mark, in_order[2])
+
+    return F.get(F.transform(F.array(new), lambda day: F.when(day.isNotNull(), written(day)).otherwise(value)), F.lit(0))
+
+
+def _mixed(value: Column, key: str) -> Column:
+    """Digits, small and capital letters permuted among themselves."""
+    swap = lambda text: F.translate(text, _LETTERS + _LETTERS.upper(), _LETTERS.upper() + _LETTERS)
+    small = _refill(value, _permute(_only(value, "0-9"), _DIGITS, key), _permute(_only(value, "a-z"), _LETTERS, key))
+    return swap(_refill(swap(small), _only(small, "0-9"), _permute(F.lower(_only(value, "A-Z")), _LETTERS, key)))
+
+
+def _iban(value: Column, key: str) -> Column:
+    """The account; the check digits keep their distance from the right ones."""
+    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2).cast("int"), F.substring(value, 5, 99)
+
+    def rest(account: Column) -> Column:
+        digits = F.transform(F.split(F.concat(_only(account, "A-Z0-9"), country), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+        return F.aggregate(digits, F.lit(0), lambda total, d: (total * F.when(d > 9, 100).otherwise(10) + d) % 97) * 100
 
-    start = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date")).cast("bigint")
-    day = F.aggregate(F.sequence(F.lit(1), F.lit(12)), start, again)
-    return F.coalesce(F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), day.cast("int")), "yyyy-MM-dd"), value)
+    spelled = lambda new: F.concat(country, F.lpad((F.pmod(check + rest(account) - rest(new) - 2, F.lit(97)) + 2).cast("string"), 2, "0"), new)
+    return F.get(F.transform(F.array(_mixed(account, key)), spelled), F.lit(0))
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one value that PERSONAL matches."""
-    kinds = [(EMAIL, _email), (ADDRESS, _address), (DATE, _date), ("[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*", _secret), (NUMBER, _number)]
+    kinds = [(EMAIL, _email), (ADDRESS, _address), (DATE, _date), (IBAN, _iban), ("[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*", _secret), (NUMBER, _number)]
     choice = reduce(lambda found, kind: found.when(value.rlike(f"^(?:{kind[0]})$"), kind[1](value, key)), kinds, F)
-    return choice.otherwise(_secret(value, key))
+    return choice.otherwise(_mixed(value, key))
 
 
 def _secret(value: Column, key: str) -> Column:
