@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from droidsift.llm.centroid_clusters import cluster_vectors
+from droidsift.llm.chat_format import format_conversations, formatted_text, learned_text, read_turns
 from droidsift.llm.contamination import find_benchmark_items
+from droidsift.llm.lexical_search import best_documents
 from droidsift.llm.licences import recognise_licences
 from droidsift.llm.near_duplicates import near_duplicates
 from droidsift.llm.packing import pack_documents
@@ -109,3 +112,28 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Words removed from each document as repeats of earlier 20-word passages."""
     cut = remove_repeated_passages(_table(spark, root, "documents"), words=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def best_documents_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    return best_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"), k=10)
+
+
+def embedding_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Cluster of every embedding: 40 centroids, moved five times."""
+    return cluster_vectors(_table(spark, root, "embeddings"), clusters=40, rounds=5)
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """What the training text of each conversation holds, read back from it."""
+    found = format_conversations(turns).select("conv_id", formatted_text(F.col("pieces")).alias("formatted"), learned_text(F.col("pieces")).alias("learned"))
+    turns_of = found.withColumn("turns", read_turns(F.col("formatted")))
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    return turns_of.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2("learned", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -85,8 +85,9 @@ def lower_ascii(texts: Texts) -> Texts:
     return Texts(texts.first_row, _LOWER[texts.data], texts.offsets)
 
 
-def find_words(texts: Texts) -> Words:
-    inside = ~_SPACE[texts.data]
+def find_words(texts: Texts, breaks: np.ndarray = _SPACE) -> Words:
+    """Maximal runs of bytes that aren't marked in `breaks`, by default those that aren't space."""
+    inside = ~breaks[texts.data]
     edge = np.zeros(len(inside) + 1, dtype=bool)
     edge[texts.offsets] = True
     before = np.concatenate([[False], inside[:-1]])
