@@ -78,6 +78,23 @@ def domain_rules(trackers: DataFrame, source: str) -> DataFrame:
     )
 
 
+def rules_of_all_lists(trackers: DataFrame) -> DataFrame:
+    """Domain and class rules of every list: kind, list_name, rule, rule_ord, value.
+
+    Each list is flattened as `flatten_rules` does; value is the name of the rule's first owner.
+    """
+    rules = None
+    for kind, column in (("domain", "domain_names"), ("class", "class_signatures")):
+        flat = trackers.select("source", "entry_ord", "name", F.posexplode(column).alias("pos", "rule")).where("rule != ''")
+        first = flat.groupBy("source", "rule").agg(F.min(F.struct("entry_ord", "pos", "name")).alias("f"))
+        place = F.row_number().over(Window.partitionBy("source").orderBy("f.entry_ord", "f.pos")) - 1
+        found = first.select(
+            F.lit(kind).alias("kind"), F.col("source").alias("list_name"), "rule", place.cast("int").alias("rule_ord"), F.col("f.name").alias("value")
+        )
+        rules = found if rules is None else rules.union(found)
+    return rules
+
+
 @dataclass(frozen=True)
 class Rule:
     ord: int

@@ -9,6 +9,10 @@ versions. One bad package never fails the batch: it gets a receipt with a status
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.parsers import expat
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +27,7 @@ MANIFEST = "/AndroidManifest.xml"
 APKTOOL_META = "/apktool.yml"
 
 # A package folder is the first path segment that is a 64-hex digest.
-_PACKAGE_PATH = r"^(.*?)/([0-9a-f]{64})(/.*)$"
-
-_MANIFEST_ROOT = (
-    "struct<_package:string,`_android:versionCode`:string,"
-    "`_android:versionName`:string,_corrupt_record:string>"
-)
+_PACKAGE_PATH = r"(?s)^(.*?)/([0-9a-f]{64})(/.*)$"
 
 STATUS_NO_MANIFEST = "no_manifest"
 STATUS_BAD_MANIFEST = "bad_manifest"
@@ -46,7 +45,7 @@ def package_files(listing: DataFrame, buffer_root: str | None = None) -> DataFra
     and empty or hidden files are kept.
     """
     if buffer_root is not None:
-        pattern = r"^\Q" + buffer_root.rstrip("/") + r"\E/([^/]+)(/.*)$"
+        pattern = r"(?s)^\Q" + buffer_root.rstrip("/") + r"\E/([^/]+)(/.*)$"
         group_digest, group_path = 1, 2
     else:
         pattern = _PACKAGE_PATH
@@ -75,15 +74,43 @@ def _yaml_value(text: F.Column, key: str) -> F.Column:
     return F.when(has & (t != ""), unq)
 
 
-def _one_root(xml: F.Column) -> F.Column:
-    """Whether nothing but comments follows the manifest element, and its prefix is declared.
+def root_attributes(manifest: bytes | None) -> tuple[str | None, str | None, str | None] | None:
+    """package, android:versionCode and android:versionName of a manifest's root element.
 
-    The XML parser reads the first element only, so it does not see either mistake.
+    None unless the bytes are UTF-8 and well-formed XML with every prefix declared.
     """
-    bare = F.regexp_replace(xml, r"(?s)<!--.*?-->", "")
-    ends = bare.rlike(r"(?s)</manifest\s*>\s*$") & ~bare.rlike(r"(?s)</manifest\s*>.*</manifest\s*>")
-    alone = bare.rlike(r"(?s)^\s*(<\?xml[^>]*\?>)?\s*<manifest[^<]*/>\s*$")
-    return (ends | alone) & (~bare.rlike(r"\sandroid:[A-Za-z]+\s*=") | bare.rlike(r"\sxmlns:android\s*="))
+    root = []
+
+    def start(name: str, attributes: dict[str, str]) -> None:
+        if not root:
+            root.append(attributes)
+
+    try:
+        text = manifest.decode("utf-8-sig")
+        parser = expat.ParserCreate("utf-8", namespace_separator=" ")
+        # Names then carry the prefix they were written with: "uri name prefix".
+        parser.namespace_prefixes = True
+        parser.StartElementHandler = start
+        parser.Parse(text.encode(), True)
+    except (AttributeError, UnicodeDecodeError, expat.ExpatError):
+        return None
+    named = {name.split(" ")[-1] + ":" + name.split(" ")[-2] if " " in name else name: value for name, value in root[0].items()}
+    return named.get("package"), named.get("android:versionCode"), named.get("android:versionName")
+
+
+def manifest_roots(files: DataFrame) -> DataFrame:
+    """(apk_sha256, readable, package, code, name) of every package's root manifest."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [root_attributes(content) for content in batch.column("content").to_pylist()]
+            columns = [pa.array([row[k] if row else None for row in found], pa.string()) for k in range(3)]
+            readable = pa.array([row is not None for row in found], pa.bool_())
+            names = ["apk_sha256", "readable", "package", "code", "name"]
+            yield pa.RecordBatch.from_arrays([batch.column("apk_sha256"), readable, *columns], names)
+
+    manifests = files.where(F.col("relative_path") == MANIFEST).select("apk_sha256", "content")
+    return manifests.mapInArrow(parse, "apk_sha256 string, readable boolean, package string, code string, name string")
 
 
 def package_identity(files: DataFrame) -> DataFrame:
@@ -96,21 +123,7 @@ def package_identity(files: DataFrame) -> DataFrame:
     or `ok`.
     """
     pkgs = files.select("apk_sha256").distinct()
-    man = files.where(F.col("relative_path") == MANIFEST).select(
-        "apk_sha256", F.col("content").cast("string").alias("_xml"), F.lit(True).alias("_has_manifest")
-    )
-    man = man.withColumn("_utf8", F.is_valid_utf8("_xml")).withColumn(
-        "_root",
-        F.when(
-            F.col("_utf8"),
-            F.from_xml(
-                F.regexp_replace("_xml", r"^\s*<\?xml[^>]*\?>", ""),
-                _MANIFEST_ROOT,
-                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "ignoreSurroundingSpaces": "false"},
-            ),
-        ),
-    )
-    man = man.withColumn("_whole", _one_root(F.col("_xml")))
+    man = manifest_roots(files)
     yml = (
         files.where(F.col("relative_path") == APKTOOL_META)
         .select("apk_sha256", F.col("content").cast("string").alias("_yml"))
@@ -123,21 +136,15 @@ def package_identity(files: DataFrame) -> DataFrame:
         )
     )
     j = pkgs.join(man, "apk_sha256", "left").join(yml, "apk_sha256", "left")
-    app_id = F.col("_root._package")
-    m_code = F.col("_root.`_android:versionCode`")
-    m_name = F.col("_root.`_android:versionName`")
-    from_manifest = m_code.isNotNull() & m_name.isNotNull()
-    code_text = F.when(from_manifest, m_code).otherwise(F.col("_y_code"))
-    name = F.when(from_manifest, m_name).otherwise(
+    from_manifest = F.col("code").isNotNull() & F.col("name").isNotNull()
+    code_text = F.when(from_manifest, F.col("code")).otherwise(F.col("_y_code"))
+    name = F.when(from_manifest, F.col("name")).otherwise(
         F.when(F.col("_y_name") == "~", F.lit(None)).otherwise(F.col("_y_name"))
     )
     code = F.expr("try_cast(trim(_code_text) as bigint)")
     status = (
-        F.when(F.col("_has_manifest").isNull(), STATUS_NO_MANIFEST)
-        .when(
-            ~F.col("_utf8") | ~F.col("_whole") | F.col("_root").isNull() | F.col("_root._corrupt_record").isNotNull() | app_id.isNull(),
-            STATUS_BAD_MANIFEST,
-        )
+        F.when(F.col("readable").isNull(), STATUS_NO_MANIFEST)
+        .when(~F.col("readable") | F.col("package").isNull(), STATUS_BAD_MANIFEST)
         .when(F.col("_code").isNull(), STATUS_BAD_VERSION)
         .otherwise("ok")
     )
@@ -145,7 +152,7 @@ def package_identity(files: DataFrame) -> DataFrame:
     identified = j.select(
         "apk_sha256",
         status.alias("status"),
-        app_id.alias("app_id"),
+        F.col("package").alias("app_id"),
         F.col("_code").alias("version_code"),
         name.alias("version_name"),
         F.when(from_manifest, "manifest").otherwise("apktool").alias("version_source"),

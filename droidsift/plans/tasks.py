@@ -41,7 +41,7 @@ def parsed_arguments(col: str = "arguments") -> Column:
     The parser ignores what follows the first value. Wrapped as a list, trailing text
     breaks the list or adds to it; wrapped as a member, it breaks the outer object.
     """
-    strict = {"allowSingleQuotes": "false"}
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     listed = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), f"array<{ARGS_TYPE}>", strict)
     member = F.from_json(F.concat(F.lit('{"v":'), F.col(col), F.lit("}")), f"struct<v:{ARGS_TYPE}>", strict)
     return F.when((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), member["v"])

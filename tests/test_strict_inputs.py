@@ -33,6 +33,9 @@ def identity(spark, manifest, yml="versionInfo:\n  versionCode: '7'\n  versionNa
         ('<manifest package="a.b"></manifest>text', "bad_manifest"),
         ('<manifest package="a.b"></manifest><manifest package="c"></manifest>', "bad_manifest"),
         ('<manifest package="a.b" android:versionCode="1"></manifest>', "bad_manifest"),
+        ('<manifest package="a.b"><tools:a/></manifest>', "bad_manifest"),
+        ('<manifest package="a.b"/><?end of file?>', "ok"),
+        ('<?xml version="1.0"?><!DOCTYPE app><app package="a.b"><manifest/></app>', "ok"),
     ],
 )
 def test_manifest_must_be_one_element(spark, manifest, status):
@@ -47,7 +50,7 @@ def test_version_names_are_kept_as_written(spark):
 
 
 def test_task_arguments_must_be_one_object(spark):
-    texts = ['{"a":"x"}', ' {"a":{"b":[1]}} ', '{"a":"x"} more', '{"a":"x"}}', "{'a':'x'}", '{"a":"x"},{"b":1}', "[1]", "", None, '{"a"']
+    texts = ['{"a":"x"}', ' {"a":{"b":[1]}} ', '{"a":"x"} more', '{"a":"x"}}', "{'a':'x'}", '{"a":"x"},{"b":1}', "[1]", "", None, '{"a"', '{"a":NaN}', '{"a":-Infinity}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, arguments string")
     good = rows.where(tasks.parsed_arguments().isNotNull()).select("i").collect()
     assert sorted(r.i for r in good) == [0, 1]
