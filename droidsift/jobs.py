@@ -8,13 +8,11 @@ values of the standard report; call the operators directly for other values.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from droidsift.operators.limits import result_envelope as _envelope
 from droidsift.plans import analyses
-from droidsift.session import checkpoint_dir
+from droidsift.sources.staging import fresh_folder
 from droidsift.sources.tables import read_table, table_path
 
 MAIN_LIST = "main"
@@ -327,21 +325,17 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return _t(spark, root, "app_files")
 
 
-def _fresh_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def _written_corpus(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """Corpus rows after writing them to a fresh folder, partitioned by content_mode."""
     from droidsift.sources.store import read_corpus, write_corpus
 
-    path = _fresh_folder(spark, name)
+    path = fresh_folder(spark, name)
     write_corpus(rows, path, "errorifexists")
     return read_corpus(spark, path)
 
 
 def _written(spark: SparkSession, rows: DataFrame, name: str, *partitions: str) -> DataFrame:
-    path = _fresh_folder(spark, name)
+    path = fresh_folder(spark, name)
     rows.write.partitionBy(*partitions).parquet(path)
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
@@ -385,21 +379,13 @@ def ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, quarantined_files(_waiting_files(spark, root), _receipts(spark, root)), "quarantine", "status")
 
 
-def corpus_append_merge(spark: SparkSession, root: str) -> DataFrame:
-    from droidsift.plans.ingest import file_rows
-    from droidsift.sources.store import merge_corpus
-
-    arriving = file_rows(_waiting_files(spark, root), _receipts(spark, root))
-    return _written_corpus(spark, merge_corpus(_stored(spark, root), arriving), "corpus")
-
-
-def replace_app(spark: SparkSession, root: str) -> DataFrame:
+def arriving_rows(spark: SparkSession, root: str, refuse_stored: bool = True) -> DataFrame:
+    """Corpus rows of the waiting packages; with `refuse_stored`, of those not stored yet."""
     from droidsift.plans.ingest import file_rows, receipts
-    from droidsift.sources.store import replace_apps
 
-    files, stored = _waiting_files(spark, root), _stored(spark, root)
-    rec = _written(spark, receipts(files, stored, refuse_stored=False), "receipts")
-    return _written_corpus(spark, replace_apps(stored, file_rows(files, rec)), "corpus")
+    files = _waiting_files(spark, root)
+    rec = _written(spark, receipts(files, _stored(spark, root), refuse_stored=refuse_stored), "receipts")
+    return file_rows(files, rec)
 
 
 # ------------------------------------------------------------------ archives
@@ -423,6 +409,22 @@ def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
     return run(unpack_archives(spark, root))
 
 
+# -------------------------------------------------------------------- audits
+
+
+def corpus_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Problems per package; broken rows go to a quarantine folder."""
+    from droidsift.plans.audit import audit_corpus
+
+    return audit_corpus(_t(spark, root, "app_files"), fresh_folder(spark, "broken-rows"))
+
+
+def tracker_rule_audit(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.rule_audit import tracker_rule_audit as run
+
+    return run(_t(spark, root, "app_files"), _t(spark, root, "tracker_rules"), MAIN_LIST)
+
+
 # -------------------------------------------------------------- approximate
 
 

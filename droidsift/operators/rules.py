@@ -127,6 +127,16 @@ def _escape_dots(pattern: str) -> str:
     return pattern.replace(".", "\\.")
 
 
+def is_regex_text(rule: str) -> bool:
+    """Whether attribution reads a rule as a regular expression."""
+    return any(sign in rule for sign in REGEX_SIGNS)
+
+
+def regex_test(text_col: str, rule: str) -> Column:
+    """Attribution's test of one regex rule on a lower-cased text."""
+    return F.expr(f"regexp_like(`{text_col}`, {sql_literal(_escape_dots(rule.lower()))})")
+
+
 def class_gate(class_col, rules: list[Rule]) -> Column:
     """Class name starts, case-sensitively, with any signature (dots literal)."""
     if not rules:
@@ -180,7 +190,7 @@ def first_match(text_col: str, rules: list[Rule], lowered: bool = False) -> Colu
     branches = []
     for r in rules:
         crit = r.rule.lower()
-        if any(sign in crit for sign in REGEX_SIGNS):
+        if is_regex_text(crit):
             test = f"regexp_like({low}, {sql_literal(_escape_dots(crit))})"
         else:
             test = f"contains({low}, {sql_literal(crit)})"

@@ -6,6 +6,7 @@ Each statement reads the tables registered as views under their own names.
 from __future__ import annotations
 
 from droidsift.plans import analyses as _a
+from droidsift.plans import audit as _au
 from droidsift.plans import history as _h
 from droidsift.plans import profiles as _p
 from droidsift.plans import reports as _r
@@ -41,6 +42,7 @@ ORACLE_SQL: dict[str, str] = {
     "version_conflicts": _p.VERSION_CONFLICTS_SQL,
     "shared_files": _p.SHARED_FILES_SQL,
     "developer_apps": _p.DEVELOPER_APPS_SQL,
+    "corpus_audit": _au.CORPUS_AUDIT_SQL,
     "dedupe_corpus": _p.DEDUPE_CORPUS_SQL,
     "dangerous_permission_releases": _r.DANGEROUS_PERMISSION_RELEASES_SQL,
     "unknown_permissions": _r.UNKNOWN_PERMISSIONS_SQL,

@@ -1,32 +1,35 @@
 """Continuous ingest of decoded packages as their files land in the buffer folder.
 
 The stream reads the buffer as files (`binaryFile`, or a listing table in Parquet) with
-an explicit schema and handles each micro-batch in `foreachBatch`:
-
-1. stage the batch's listing rows under `<work>/staged/batch_id=N`;
-2. for every package the batch touched, rebuild its receipt from all of its staged
-   files, since files of one package may arrive in several batches;
-3. write the batch's receipts to `<work>/receipts/batch_id=N`;
-4. record the package's corpus rows not recorded by an earlier batch in the ledger
-   `<work>/ledger/batch_id=N`, then append the ledger rows that the corpus does not
-   hold yet, partitioned by `content_mode`.
-
-Every step writes a folder named by the batch id with `overwrite`, and step 4 appends
-only rows missing from the corpus, so a batch replayed after a failure rewrites the
-same outputs and adds nothing twice. Progress lives in the checkpoint; the current
-receipt of a package is its receipt from the latest batch that touched it.
+an explicit schema and handles each micro-batch in `foreachBatch`. What it remembers of a
+package lies in one of a fixed number of buckets by package digest, so a batch reads the
+buckets of its own packages and nothing else of the stream's history:
+
+1. `staged`: the batch's files. The files of one package may arrive in several batches, so
+   the receipt of every package in the batch is rebuilt from all of its staged files.
+2. `stored`: the releases that the corpus held before the stream began.
+3. `receipts`: the batch's receipts. The latest one of a package counts.
+4. `ledger`: which files of a package became corpus rows in earlier batches. The batch's
+   new rows are first written to `rows/batch_id=N` and then appended to the corpus.
+
+Every step overwrites the folders of its own batch id only, so a batch replayed after a
+failure rewrites the same outputs. A mark is left before rows are appended; a replayed batch
+that finds it appends only what the corpus lacks. Progress lives in the checkpoint. While
+the stream is in use, nothing else may write to its corpus.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from droidsift.plans import ingest as plan
 from droidsift.plans.analyses import url_hits
 from droidsift.schema import APP_FILES, FILE_LISTING, INGEST_RECEIPT
+from droidsift.sources.folders import open_root
 from droidsift.sources.store import write_corpus
 
 
@@ -68,12 +71,6 @@ def _batch_path(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
-    """Rows of all batch folders under `root` (batch_id < upto when given)."""
-    df = _read_if_present(spark, root, schema)
-    return df if upto is None else df.where(F.col("batch_id") < upto)
-
-
 def _read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).option("basePath", path).parquet(path)
@@ -88,6 +85,48 @@ def _ddl(struct, extra: str = "") -> str:
     return cols + (", " + extra if extra else "")
 
 
+def _exists(path: str) -> bool:
+    system, place = open_root(path)
+    return system.get_file_info(place).type != fs.FileType.NotFound
+
+
+def _leave_mark(path: str) -> None:
+    system, place = open_root(path)
+    system.create_dir(place, recursive=True)
+
+
+class PackageState:
+    """A table of what is known per package, in buckets by package digest and folders by batch."""
+
+    BUCKETS = 256
+
+    def __init__(self, spark: SparkSession, root: str, columns: str):
+        self.spark = spark
+        self.root = root
+        self.schema = f"{columns}, bucket int, batch_id int"
+
+    @classmethod
+    def bucket(cls) -> Column:
+        return F.pmod(F.xxhash64("apk_sha256"), F.lit(cls.BUCKETS)).cast("int").alias("bucket")
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, in place of those that an earlier attempt at the batch wrote."""
+        placed = rows.select("*", self.bucket(), F.lit(batch_id).alias("batch_id"))
+        writer = placed.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket", "batch_id").parquet(self.root)
+
+    def read(self, buckets: list[int]) -> DataFrame:
+        system, base = open_root(self.root)
+        found = system.get_file_info([f"{base}/bucket={bucket}" for bucket in buckets])
+        paths = [f"{self.root}/{entry.base_name}" for entry in found if entry.type == fs.FileType.Directory]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*paths)
+
+    def read_all(self) -> DataFrame:
+        return _read_if_present(self.spark, self.root, self.schema)
+
+
 class IngestStream:
     """Folder layout and batch handler of one continuous ingest."""
 
@@ -106,68 +145,63 @@ class IngestStream:
         self.reports = reports
         self.buffer_root = buffer_root
         self.hits_path = hits_path
-        self.staged = os.path.join(work_dir, "staged")
-        self.ledger = os.path.join(work_dir, "ledger")
-        self.receipts = os.path.join(work_dir, "receipts")
+        files = "apk_sha256 string, relative_path string, length long, modified_at timestamp, content binary"
+        self.staged = PackageState(spark, os.path.join(work_dir, "staged"), files)
+        self.stored = PackageState(spark, os.path.join(work_dir, "stored"), "app_id string, apk_sha256 string")
+        self.receipts = PackageState(spark, os.path.join(work_dir, "receipts"), _ddl(INGEST_RECEIPT))
+        self.ledger = PackageState(spark, os.path.join(work_dir, "ledger"), "apk_sha256 string, relative_path string")
+        self.rows = os.path.join(work_dir, "rows")
+        self.appending = os.path.join(work_dir, "appending")
         self.checkpoint = os.path.join(work_dir, "checkpoint")
 
     # ---------------------------------------------------------------- reading
 
     def current_receipts(self) -> DataFrame:
         """One receipt per package: the one from the latest batch that touched it."""
-        rec = _read_batches(self.spark, self.receipts, _ddl(INGEST_RECEIPT, "batch_id int"))
         w = Window.partitionBy("apk_sha256").orderBy(F.col("batch_id").desc())
-        return rec.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
-
-    def ledger_rows(self) -> DataFrame:
-        return _read_batches(self.spark, self.ledger, _ddl(APP_FILES, "batch_id int")).drop("batch_id")
+        latest = self.receipts.read_all().withColumn("_r", F.row_number().over(w)).where("_r = 1")
+        return latest.drop("_r", "batch_id", "bucket")
 
     # --------------------------------------------------------------- handling
 
+    def remember_stored(self) -> None:
+        """Note, once, which releases the corpus holds before the stream adds any."""
+        mark = os.path.join(self.stored.root, "_complete")
+        if not _exists(mark):
+            corpus = _read_if_present(self.spark, self.corpus_path, _ddl(APP_FILES))
+            self.stored.write(corpus.select("app_id", "apk_sha256").distinct(), batch_id=-1)
+            _leave_mark(mark)
+
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        batch.write.mode("overwrite").parquet(_batch_path(self.staged, batch_id))
-        touched = plan.package_files(
-            spark.read.schema(FILE_LISTING).parquet(_batch_path(self.staged, batch_id)), self.buffer_root
-        ).select("apk_sha256").distinct()
-        if touched.isEmpty():
+        arrived = plan.package_files(batch, self.buffer_root)
+        buckets = [row.bucket for row in arrived.select(PackageState.bucket()).distinct().collect()]
+        if not buckets:
             return
-        staged = _read_batches(spark, self.staged, _ddl(FILE_LISTING, "batch_id int"), upto=batch_id + 1)
-        files = plan.package_files(staged.drop("batch_id"), self.buffer_root).join(
-            touched, "apk_sha256", "left_semi"
-        )
-        files = files.persist()
-        ledger_all = self.ledger_rows().join(touched, "apk_sha256", "left_semi")
-        own = ledger_all.select("apk_sha256").distinct()
-        corpus = self._corpus_keys(touched)
-        stored = corpus.join(own, "apk_sha256", "left_anti")
-        # Receipts are written, then read back, before the corpus changes: a write to the
-        # corpus path re-evaluates cached plans that read it, which would make this
-        # batch's packages look stored.
-        plan.receipts(files, stored, self.reports).write.mode("overwrite").parquet(
-            _batch_path(self.receipts, batch_id)
-        )
-        receipts = spark.read.schema(INGEST_RECEIPT).parquet(_batch_path(self.receipts, batch_id))
-        earlier = _read_batches(spark, self.ledger, _ddl(APP_FILES, "batch_id int"), upto=batch_id).join(
-            touched, "apk_sha256", "left_semi"
-        )
-        new_rows = plan.file_rows(files, receipts).join(
-            earlier.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti"
-        )
-        new_rows.write.mode("overwrite").parquet(_batch_path(self.ledger, batch_id))
-        recorded = spark.read.schema(APP_FILES).parquet(_batch_path(self.ledger, batch_id))
-        missing = recorded.join(
-            corpus.select("apk_sha256", "relative_path"), ["apk_sha256", "relative_path"], "left_anti"
-        )
-        write_corpus(missing, self.corpus_path, "append")
+        self.remember_stored()
+        self.staged.write(arrived, batch_id)
+        staged = self.staged.read(buckets)
+        touched = staged.where(F.col("batch_id") == batch_id).select("apk_sha256").distinct()
+        files = staged.join(touched, "apk_sha256", "left_semi").drop("bucket", "batch_id").dropDuplicates(["apk_sha256", "relative_path"])
+
+        self.receipts.write(plan.receipts(files, self.stored.read(buckets), self.reports), batch_id)
+        receipts = self.receipts.read(buckets).where(F.col("batch_id") == batch_id).drop("bucket", "batch_id")
+
+        earlier = self.ledger.read(buckets).where(F.col("batch_id") < batch_id).select("apk_sha256", "relative_path")
+        new_rows = plan.file_rows(files, receipts).join(earlier, ["apk_sha256", "relative_path"], "left_anti")
+        new_rows.write.mode("overwrite").parquet(_batch_path(self.rows, batch_id))
+        recorded = self.spark.read.schema(APP_FILES).parquet(_batch_path(self.rows, batch_id))
+        self.ledger.write(recorded.select("apk_sha256", "relative_path"), batch_id)
+        self._append(recorded, batch_id)
         if self.hits_path:
             url_hits(recorded).write.mode("overwrite").parquet(_batch_path(self.hits_path, batch_id))
-        files.unpersist()
 
-    def _corpus_keys(self, packages: DataFrame) -> DataFrame:
-        """Corpus (app_id, apk_sha256, relative_path) of the given packages."""
-        corpus = _read_if_present(self.spark, self.corpus_path, _ddl(APP_FILES))
-        return corpus.select("app_id", "apk_sha256", "relative_path").join(packages, "apk_sha256", "left_semi")
+    def _append(self, rows: DataFrame, batch_id: int) -> None:
+        mark = _batch_path(self.appending, batch_id)
+        if _exists(mark):
+            corpus = _read_if_present(self.spark, self.corpus_path, _ddl(APP_FILES)).select("apk_sha256", "relative_path")
+            rows = rows.join(corpus, ["apk_sha256", "relative_path"], "left_anti")
+        _leave_mark(mark)
+        write_corpus(rows, self.corpus_path, "append")
 
     # ---------------------------------------------------------------- running
 
@@ -186,4 +220,4 @@ def url_hits_of(spark: SparkSession, hits_path: str) -> DataFrame:
         "app_id string, version_name string, version_code bigint, apk_sha256 string, relative_path string, "
         "line_no int, class_name string, line string, url string, domain string, batch_id int"
     )
-    return _read_batches(spark, hits_path, schema).drop("batch_id")
+    return _read_if_present(spark, hits_path, schema).drop("batch_id")
