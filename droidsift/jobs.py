@@ -105,6 +105,12 @@ def batch_text_search_tasks(spark: SparkSession, root: str) -> DataFrame:
     return batch_text_search(_t(spark, root, "app_files"), text_search_tasks(_t(spark, root, "worker_tasks")))
 
 
+def code_search_tasks(spark: SparkSession, root: str) -> DataFrame:
+    from droidsift.plans.tasks import batch_code_scan, code_search_tasks
+
+    return batch_code_scan(_t(spark, root, "app_files"), code_search_tasks(_t(spark, root, "worker_tasks")))
+
+
 # ------------------------------------------------------------------ profiles
 
 

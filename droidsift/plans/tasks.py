@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from droidsift.operators.aggregates import sorted_set
+from droidsift.functions.paths import class_name, inferred_developer
+from droidsift.operators.aggregates import ordered_hits, project, sorted_set
+from droidsift.operators.filters import filter_smali
 from droidsift.operators.limits import DEFAULT_LIMIT
+from droidsift.plans.search_index import glob_regex, holds_all, matching_files, selects_app, with_search
 from droidsift.schema import RELEASE_KEY
 
 # Actions the worker runs, with the argument keys each one requires.
@@ -25,11 +28,6 @@ DROPPED_ARGUMENTS = {"query_googleplay": ["automatic_apk_retrieval"]}
 
 ARGS_TYPE = "map<string,variant>"
 
-# Largest number of distinct search terms compiled into one array expression.
-TERMS_PER_EXPRESSION = 256
-# Distinct search terms tested in one pass over the text; larger vocabularies take
-# several passes whose results are unioned.
-TERMS_PER_PASS = 4096
 # Wildcard app patterns broadcast to the distinct app list in one join; more are
 # split into several joins.
 WILDCARD_PATTERNS_PER_BROADCAST = 50_000
@@ -89,16 +87,10 @@ def _arg(m: str, key: str, type_: str) -> Column:
     return F.expr(f"try_variant_get({m}['{key}'], '$', '{type_}')")
 
 
-def text_search_tasks(tasks: DataFrame) -> DataFrame:
-    """Accepted `task_text_search` analysis tasks with their typed arguments.
-
-    Terms are a non-empty list of strings; patterns default to every app, the limit to
-    500 and case sensitivity to off.
-    """
+def _search_tasks(tasks: DataFrame, task_name: str, *arguments: Column) -> DataFrame:
+    """Analysis tasks of one name whose search terms are a non-empty list of strings."""
     t = tasks.dropDuplicates(["task_id"]).where(F.col("action") == "analyse_apks")
-    t = t.withColumn("_a", parsed_arguments()).where(
-        F.expr("try_variant_get(_a['task_name'], '$', 'string')") == "task_text_search"
-    )
+    t = t.withColumn("_a", parsed_arguments()).where(F.expr("try_variant_get(_a['task_name'], '$', 'string')") == task_name)
     t = t.withColumn("_ta", F.expr("try_variant_get(_a['task_arguments'], '$', 'map<string,variant>')"))
     terms = _arg("_ta", "search_terms", "array<string>")
     patterns = F.coalesce(_arg("_ta", "app_parquet_basenames", "array<string>"), F.array(F.lit("*")))
@@ -107,10 +99,9 @@ def text_search_tasks(tasks: DataFrame) -> DataFrame:
         terms.alias("terms"),
         F.forall(_arg("_ta", "search_terms", "array<variant>"), lambda x: F.schema_of_variant(x) == "STRING").alias("text_only"),
         patterns.alias("patterns"),
-        _arg("_ta", "extensions", "array<string>").alias("extensions"),
-        _arg("_ta", "filename", "string").alias("filename"),
         F.coalesce(_arg("_ta", "case_sensitive", "boolean"), F.lit(False)).alias("case_sensitive"),
         F.coalesce(_arg("_ta", "limit", "bigint"), F.lit(DEFAULT_LIMIT)).alias("limit"),
+        *arguments,
     ).where(
         F.col("terms").isNotNull()
         & (F.size("terms") > 0)
@@ -119,11 +110,39 @@ def text_search_tasks(tasks: DataFrame) -> DataFrame:
     )
 
 
-def glob_regex(pattern: Column) -> Column:
-    """Anchored regex for a shell-style pattern column: `*` any run, `?` one character."""
-    escaped = F.regexp_replace(pattern, r"([\\.\[\]{}()+^$|])", r"\\$1")
-    wild = F.regexp_replace(F.regexp_replace(escaped, r"\*", ".*"), r"\?", ".")
-    return F.concat(F.lit("^"), wild, F.lit("$"))
+def text_search_tasks(tasks: DataFrame) -> DataFrame:
+    """Usable `task_text_search` tasks with their typed arguments.
+
+    Patterns default to every app, the limit to 500 and case sensitivity to off.
+    """
+    extensions, filename = _arg("_ta", "extensions", "array<string>"), _arg("_ta", "filename", "string")
+    return _search_tasks(tasks, "task_text_search", extensions.alias("extensions"), filename.alias("filename"))
+
+
+def code_search_tasks(tasks: DataFrame) -> DataFrame:
+    """Usable `task_code_scan` tasks with their typed arguments; defaults as for text search."""
+    on = F.lit(True)
+    return _search_tasks(
+        tasks,
+        "task_code_scan",
+        _arg("_ta", "package_name", "string").alias("package_name"),
+        F.coalesce(_arg("_ta", "with_inferred_developers", "boolean"), on).alias("with_dev"),
+        F.coalesce(_arg("_ta", "with_class_name", "boolean"), on).alias("with_class"),
+    )
+
+
+def _path_holds(part: Column) -> Column:
+    """Whether relative_path holds `part`, in the task's case; an absent or empty part is in every path."""
+    path = F.col("relative_path")
+    found = F.when(F.col("case_sensitive"), path.contains(part)).otherwise(F.lower(path).contains(F.lower(part)))
+    return part.isNull() | (part == "") | found
+
+
+def _first_releases(per_release: DataFrame) -> DataFrame:
+    """The first `limit` releases of each task in release-key order; all without a limit."""
+    w = Window.partitionBy("task_id").orderBy(*[F.col(c).asc_nulls_first() for c in RELEASE_KEY])
+    ranked = per_release.withColumn("_rank", F.row_number().over(w))
+    return ranked.where((F.col("limit") <= 0) | (F.col("_rank") <= F.col("limit"))).drop("_rank")
 
 
 def task_apps(apps: DataFrame, tasks: DataFrame) -> DataFrame:
@@ -151,107 +170,52 @@ def task_apps(apps: DataFrame, tasks: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def _term_needles(tasks: DataFrame) -> DataFrame:
-    """Distinct (needle, lowered) pairs: the term as searched, lower-cased if insensitive."""
-    return tasks.select(
-        F.explode(
-            F.transform(
-                "terms",
-                lambda x: F.struct(
-                    F.when(F.col("case_sensitive"), x).otherwise(F.lower(x)).alias("needle"),
-                    (~F.col("case_sensitive")).alias("lowered"),
-                ),
-            )
-        ).alias("n")
-    ).select("n.*").distinct()
-
-
 def batch_text_search(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Run many text-search tasks in one pass over the corpus.
-
-    The distinct search terms of all tasks form a vocabulary, compiled in chunks into
-    array-building expressions, so each text file is scanned once per pass of up to
-    `TERMS_PER_PASS` terms and yields the ids of the terms it contains. An equi-join on
-    (app id, term id) then meets the tasks that select the file's app; a file matches
-    a task when it holds all of the task's terms and passes its extension and
-    file-name filters. A per-task release limit follows.
+    """Run many text-search tasks at once: per task and release, the sorted `paths` of matches.
+
+    Files and searches meet through the n-gram index. A match is then given to every task
+    that asks for the same terms and selects the file's app, extension and path.
     """
-    needles = _term_needles(tasks)
-    vocab_rows = needles.orderBy("needle", "lowered").collect()
-    spark = app_files.sparkSession
-    vocab = [(i, r.needle, bool(r.lowered)) for i, r in enumerate(vocab_rows)]
-    vocab_df = spark.createDataFrame(vocab, "term_id int, needle string, lowered boolean")
-
-    text = app_files.where(F.col("content_mode") == "text").select(
-        *RELEASE_KEY, "relative_path", "extension", "content_text"
-    )
-    low = F.lower(F.col("content_text"))
-    file_terms = None
-    for first in range(0, max(len(vocab), 1), TERMS_PER_PASS):
-        chunks = []
-        for start in range(first, min(first + TERMS_PER_PASS, len(vocab)), TERMS_PER_EXPRESSION):
-            part = vocab[start : min(start + TERMS_PER_EXPRESSION, first + TERMS_PER_PASS)]
-            chunks.append(
-                F.array(
-                    *[
-                        F.when((low if lowered else F.col("content_text")).contains(needle), F.lit(i))
-                        for i, needle, lowered in part
-                    ]
-                )
-            )
-        ids = F.array_compact(F.flatten(F.array(*chunks))) if chunks else F.array().cast("array<int>")
-        found = (
-            text.select(*RELEASE_KEY, "relative_path", "extension", ids.alias("_ids"))
-            .where(F.size("_ids") > 0)
-            .select(*RELEASE_KEY, "relative_path", "extension", F.explode("_ids").alias("term_id"))
-        )
-        file_terms = found if file_terms is None else file_terms.unionByName(found)
-    needles_of_task = F.array_distinct(
-        F.transform("terms", lambda x: F.when(F.col("case_sensitive"), x).otherwise(F.lower(x)))
+    tasks = with_search(tasks)
+    texts = app_files.where(F.col("content_mode") == "text").select(
+        *RELEASE_KEY, "relative_path", "extension", "file_sha256", "content_text"
     )
-    task_terms = (
-        tasks.select(
-            "task_id",
-            "patterns",
-            "extensions",
-            "filename",
-            "case_sensitive",
-            "limit",
-            F.size(needles_of_task).alias("n_terms"),
-            F.explode(needles_of_task).alias("needle"),
-            (~F.col("case_sensitive")).alias("lowered"),
-        )
-        .join(vocab_df, ["needle", "lowered"])
-        .select(
-            "task_id", "patterns", "extensions", "filename", "case_sensitive", "limit", "n_terms", "term_id"
-        )
-    )
-    path_ok = F.when(
-        F.col("filename").isNull() | (F.col("filename") == ""), F.lit(True)
-    ).otherwise(
-        F.when(F.col("case_sensitive"), F.col("relative_path").contains(F.col("filename"))).otherwise(
-            F.lower("relative_path").contains(F.lower("filename"))
-        )
+    found = matching_files(texts, tasks).select("search_id", *RELEASE_KEY, "relative_path", "extension")
+    lowered = F.transform("extensions", lambda e: F.lower(e))
+    ext_ok = F.col("extensions").isNull() | (F.size("extensions") == 0) | F.array_contains(lowered, F.lower("extension"))
+    asked = tasks.select("search_id", "task_id", "patterns", "extensions", "filename", "case_sensitive", "limit")
+    chosen = found.join(asked, "search_id").where(ext_ok & _path_holds(F.col("filename")) & selects_app(F.col("patterns"), F.col("app_id")))
+    per_release = chosen.groupBy("task_id", "limit", *RELEASE_KEY).agg(sorted_set("relative_path", "paths"))
+    return _first_releases(per_release).select("task_id", *RELEASE_KEY, "paths")
+
+
+def batch_code_scan(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Run many code-scan tasks at once: per task and release, `lines`, `inferred_developers`, `classes`.
+
+    Lines and classes are parallel and ordered by path and line; developers and classes are
+    null for tasks that switch them off.
+    """
+    tasks = with_search(tasks)
+    code = filter_smali(app_files).select(*RELEASE_KEY, "relative_path", "file_sha256", "content_text")
+    lines = F.transform(F.split("content_text", "\n"), lambda line, at: F.struct(at.alias("line_no"), line.alias("line")))
+    hit = F.explode(F.filter(lines, lambda s: holds_all(s["line"])))
+    found = matching_files(code, tasks).select("search_id", *RELEASE_KEY, "relative_path", hit.alias("hit"))
+    asked = tasks.select("search_id", "task_id", "patterns", "package_name", "case_sensitive", "limit", "with_dev", "with_class")
+    in_package = _path_holds(F.translate("package_name", ".", "/"))
+    chosen = found.join(asked, "search_id").where(in_package & selects_app(F.col("patterns"), F.col("app_id")))
+    hits = chosen.select(
+        "task_id", "limit", "with_dev", "with_class", *RELEASE_KEY, "relative_path", "hit.line_no", "hit.line",
+        class_name().alias("class_name"), inferred_developer().alias("developer"),
     )
-    ext_ok = F.when(
-        F.col("extensions").isNull() | (F.size("extensions") == 0), F.lit(True)
-    ).otherwise(F.array_contains(F.transform("extensions", lambda e: F.lower(e)), F.lower("extension")))
-    apps = text.select("app_id").distinct()
-    # Each file meets only the tasks that select its app: the app selection is applied
-    # to the task side before the join, which keys on (app_id, term_id).
-    task_app_terms = task_apps(apps, tasks).join(task_terms, "task_id")
-    matched = (
-        file_terms.join(task_app_terms, ["app_id", "term_id"])
-        .where(path_ok & ext_ok)
-        .groupBy("task_id", "limit", "n_terms", *RELEASE_KEY, "relative_path")
-        .agg(F.countDistinct("term_id").alias("_hits"))
-        .where(F.col("_hits") == F.col("n_terms"))
+    per_release = hits.groupBy("task_id", "limit", "with_dev", "with_class", *RELEASE_KEY).agg(
+        ordered_hits(["relative_path", "line_no"], ["line", "class_name"]), sorted_set("developer", "inferred_developers")
     )
-    per_release = matched.groupBy("task_id", "limit", *RELEASE_KEY).agg(sorted_set("relative_path", "paths"))
-    w = Window.partitionBy("task_id").orderBy(*[F.col(c).asc_nulls_first() for c in RELEASE_KEY])
-    ranked = per_release.withColumn("_rank", F.row_number().over(w))
-    return ranked.where((F.col("limit") <= 0) | (F.col("_rank") <= F.col("limit"))).select(
-        "task_id", *RELEASE_KEY, "paths"
+    return _first_releases(per_release).select(
+        "task_id",
+        *RELEASE_KEY,
+        project("_hits", "line", "lines"),
+        F.when(F.col("with_dev"), F.col("inferred_developers")).alias("inferred_developers"),
+        F.when(F.col("with_class"), project("_hits", "class_name", "classes")).alias("classes"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from droidsift.functions.paths import class_name, inferred_developer
 from droidsift.operators.limits import DEFAULT_LIMIT
 from droidsift.plans import analyses
-from droidsift.plans.tasks import batch_text_search, parsed_arguments, task_apps, task_status
+from droidsift.plans.tasks import batch_code_scan, batch_text_search, parsed_arguments, task_apps, task_status
 from droidsift.schema import RELEASE_KEY
 
 ANALYSES = {
@@ -124,60 +124,6 @@ def _tracker_results(app_files, tracker_rules, tasks, scan, fields):
     return _select_and_record(results, tasks, _record_json(fields + ["tracker_list"]), on=["list_name"])
 
 
-def batch_code_scan(app_files: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per (task, release) code-scan rows for many code-scan tasks in one pass.
-
-    Candidate files come from the term index of `batch_text_search` (every term in the
-    file); their lines are then tested against each task's own terms.
-    """
-    smali = app_files.where((F.col("content_mode") == "text") & (F.lower("extension") == "smali"))
-    search = tasks.withColumn("extensions", F.array(F.lit("smali"))).withColumn("filename", F.lit(None).cast("string"))
-    files = batch_text_search(smali, search.withColumn("limit", F.lit(0)))
-    # Versions may be null, so files are found again by digest and path.
-    pairs = files.select("task_id", "apk_sha256", F.explode(F.array_distinct("paths")).alias("relative_path"))
-    pkg = F.when(F.col("package_name").isNull() | (F.col("package_name") == ""), F.lit(True)).otherwise(
-        F.when(
-            F.col("case_sensitive"),
-            F.col("relative_path").contains(F.translate("package_name", ".", "/")),
-        ).otherwise(F.lower("relative_path").contains(F.lower(F.translate("package_name", ".", "/"))))
-    )
-    cand = (
-        pairs.join(tasks.select("task_id", "terms", "case_sensitive", "package_name"), "task_id")
-        .where(pkg)
-        .join(smali.select(*RELEASE_KEY, "relative_path", "content_text"),
-              ["apk_sha256", "relative_path"])
-    )
-    numbered = F.transform(F.split("content_text", "\n"), lambda x, i: F.struct(i.alias("line_no"), x.alias("line")))
-
-    def holds(s):
-        text = F.when(F.col("case_sensitive"), s["line"]).otherwise(F.lower(s["line"]))
-        return F.forall(
-            "terms", lambda t: text.contains(F.when(F.col("case_sensitive"), t).otherwise(F.lower(t)))
-        )
-
-    hits = cand.select(
-        "task_id", *RELEASE_KEY, "relative_path", F.explode(F.filter(numbered, holds)).alias("h")
-    ).select(
-        "task_id",
-        *RELEASE_KEY,
-        "relative_path",
-        "h.line_no",
-        "h.line",
-        class_name().alias("class_name"),
-        inferred_developer().alias("developer"),
-    )
-    return hits.groupBy("task_id", *RELEASE_KEY).agg(
-        F.array_sort(F.collect_list(F.struct("relative_path", "line_no", "line", "class_name"))).alias("_h"),
-        F.array_sort(F.collect_set("developer")).alias("inferred_developers"),
-    ).select(
-        "task_id",
-        *RELEASE_KEY,
-        F.transform("_h", lambda h: h["line"]).alias("lines"),
-        "inferred_developers",
-        F.transform("_h", lambda h: h["class_name"]).alias("classes"),
-    )
-
-
 def run_analysis_tasks(
     worker_tasks: DataFrame, app_files: DataFrame, tracker_rules: DataFrame, permission_levels: DataFrame
 ) -> DataFrame:
@@ -232,7 +178,7 @@ def run_analysis_tasks(
     found = batch_text_search(app_files, text.withColumn("limit", F.lit(0)))
     per_release.append(found.select("task_id", *RELEASE_KEY, _record_json(["paths"]).alias("record")))
     code = of("task_code_scan")
-    scanned = batch_code_scan(app_files, code).join(code.select("task_id", "with_dev", "with_class"), "task_id")
+    scanned = batch_code_scan(app_files, code.withColumn("limit", F.lit(0))).join(code.select("task_id", "with_dev", "with_class"), "task_id")
     rec, base = _record_json(["lines"], {"inferred_developers": "with_dev", "classes": "with_class"})
     per_release.append(
         scanned.withColumn("_base", base).select("task_id", *RELEASE_KEY, rec.alias("record"))

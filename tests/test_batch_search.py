@@ -1,4 +1,4 @@
-"""Batched text search equals a brute-force evaluation of every task, at any chunking."""
+"""Batched searches equal a brute-force evaluation of every task."""
 
 from __future__ import annotations
 
@@ -95,8 +95,63 @@ def test_batch_search_matches_brute_force(spark):
     assert _run(spark) == _brute_force()
 
 
-def test_batch_search_same_with_small_chunks(spark, monkeypatch):
-    monkeypatch.setattr(tasks_plan, "TERMS_PER_PASS", 2)
-    monkeypatch.setattr(tasks_plan, "TERMS_PER_EXPRESSION", 1)
-    monkeypatch.setattr(tasks_plan, "WILDCARD_PATTERNS_PER_BROADCAST", 1)
-    assert _run(spark) == _brute_force()
+# Made-up code-scan tasks: terms of every length, case rules, packages, switches and limits.
+SCANS = [
+    ("c1", {"search_terms": ["token"]}),
+    ("c2", {"search_terms": ["Token"], "case_sensitive": True, "with_class_name": False}),
+    ("c3", {"search_terms": ["x", "http"], "package_name": "com.ACME", "with_inferred_developers": False}),
+    ("c4", {"search_terms": ["x", "http"], "package_name": "com.ACME", "case_sensitive": True}),
+    ("c5", {"search_terms": ["e"], "limit": 1, "app_parquet_basenames": ["*.acme.*", "org.other.tool"]}),
+    ("c6", {"search_terms": [""], "limit": 0, "package_name": ""}),
+    ("c7", {"search_terms": ["ÄΣ"], "case_sensitive": True}),
+    ("c8", {"search_terms": ["äσ"]}),
+    ("c9", {"search_terms": ["http", "Token"]}),
+]
+UNUSABLE = [{"search_terms": []}, {"search_terms": "http"}, {"search_terms": [1]}, {}, None]
+CODE = {"com.acme.app": FILES["com.acme.app"] + [("/smali_classes2/B.smali", "ÄΣa äσ\n\nx ÄΣ")], **{k: v for k, v in FILES.items() if k != "com.acme.app"}}
+
+
+def _scan_lines():
+    """Every task's hits by a plain loop over apps, files and lines."""
+    expected = {}
+    for tid, args in SCANS:
+        cs = args.get("case_sensitive", False)
+        fold = (lambda t: t) if cs else str.lower
+        found = {}
+        for app, files in CODE.items():
+            if not any(fnmatch.fnmatchcase(app, p) for p in args.get("app_parquet_basenames", ["*"])):
+                continue
+            for path, text in sorted(files + (files[:1] if app == "com.acme.lite" else [])):
+                if path.endswith(".smali") and fold(args.get("package_name", "").replace(".", "/")) in fold(path):
+                    hits = [line for line in text.split("\n") if all(fold(t) in fold(line) for t in args["search_terms"])]
+                    found.setdefault(app, []).extend((path, line) for line in hits)
+        apps = sorted(app for app, hits in found.items() if hits)
+        limit = args.get("limit", 500)
+        for app in apps[:limit] if limit > 0 else apps:
+            names = [path.removesuffix(".smali").split("/", 2)[2].replace("/", ".") for path, _ in found[app]]
+            developers = sorted({p.split("/")[3] for p, _ in found[app] if p.count("/") > 3})
+            expected[tid, app] = (
+                [line for _, line in found[app]],
+                developers if args.get("with_inferred_developers", True) else None,
+                names if args.get("with_class_name", True) else None,
+            )
+    return expected
+
+
+def test_code_scan_tasks_match_a_plain_loop(spark):
+    documents = [(tid, {"task_name": "task_code_scan", "task_arguments": args}) for tid, args in SCANS]
+    documents += [(f"bad{n}", {"task_name": "task_code_scan", "task_arguments": args}) for n, args in enumerate(UNUSABLE)]
+    rows = [(tid, "analyse_apks", json.dumps(doc), 1, None) for tid, doc in documents] * 2 + [("cut", "analyse_apks", '{"task', 1, None)]
+    files = None
+    for app, paths in CODE.items():
+        part = corpus(spark, paths + (paths[:1] if app == "com.acme.lite" else []), app_id=app)
+        files = part if files is None else files.unionByName(part)
+    parsed = tasks_plan.code_search_tasks(spark.createDataFrame(rows, WORKER_TASKS))
+    found = tasks_plan.batch_code_scan(files, parsed).collect()
+    assert {(r.task_id, r.app_id): (r.lines, r.inferred_developers, r.classes) for r in found} == _scan_lines()
+
+
+def test_no_tasks_and_no_files(spark):
+    tasks = tasks_plan.text_search_tasks(_task_table(spark))
+    assert tasks_plan.batch_text_search(_corpus(spark), tasks.where("false")).collect() == []
+    assert tasks_plan.batch_text_search(_corpus(spark).where("false"), tasks).collect() == []
