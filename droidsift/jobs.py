@@ -298,16 +298,14 @@ def signer_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_privacy_report(spark: SparkSession, root: str) -> DataFrame:
-    from droidsift.plans.reports import release_privacy_report as run
+    from droidsift.plans.privacy import analyse_privacy
 
-    return run(
-        _t(spark, root, "app_files"),
-        permission_hits(spark, root),
-        tracker_class_hits(spark, root),
-        tracker_domain_hits(spark, root),
-        url_hits(spark, root),
-        _t(spark, root, "signature_reports"),
-    )
+    return analyse_privacy(_t(spark, root, "app_files"), *privacy_inputs(spark, root))
+
+
+def privacy_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What privacy reports need besides files: permission levels, tracker rules, signature reports."""
+    return tuple(_t(spark, root, name) for name in ("permission_levels", "tracker_rules", "signature_reports"))
 
 
 # -------------------------------------------------------------------- ingest
@@ -411,8 +409,9 @@ def archive_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_member_profile(spark: SparkSession, root: str) -> DataFrame:
     from droidsift.sources.archives import archive_member_profile as run
+    from droidsift.sources.archives import listed_members
 
-    return run(unpack_archives(spark, root))
+    return run(listed_members(_t(spark, root, "package_archives")))
 
 
 # -------------------------------------------------------------------- audits

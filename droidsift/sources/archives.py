@@ -1,126 +1,147 @@
 """Raw package archives (ZIP) expanded into member rows.
 
-ZIP parsing has no Spark built-in, so expansion runs as a `mapInArrow` step: each task
-opens its archives one at a time with `zipfile` and streams member rows back in Arrow
-batches. Digests, names and counts are computed by Spark afterwards. An archive that
-cannot be read whole (empty, truncated, not ZIP) yields one marker row instead of
-failing the task.
+An archive's directory is read first. It says where each member lies, so receipts and
+profiles need no member, and for unpacking Spark cuts the packed members out of the archive
+and deals them over tasks. A task unpacks one member at a time, however many its archive has.
 """
 
 from __future__ import annotations
 
+import io
+import struct
+import zipfile
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from droidsift.functions.paths import path_extension
 
-_EXPANDED = (
-    "archive_path string, archive_sha256 string, readable boolean, member_name string, content binary"
+# Member bytes that a task gathers before it hands them on; a larger member goes alone.
+BATCH_BYTES = 16 << 20
+
+_MEMBER = "struct<name:string,method:int,start:long,packed:long,length:long,crc:long>"
+_ARROW_MEMBERS = pa.list_(
+    pa.struct(
+        [("name", pa.string()), ("method", pa.int32()), ("start", pa.int64()), ("packed", pa.int64()), ("length", pa.int64()), ("crc", pa.int64())]
+    )
 )
 
-# Member bytes buffered before an Arrow batch is handed back to Spark.
-_BATCH_BYTES = 32 << 20
+# The fixed part of a member's own header, which ends with the lengths of its name and extra field.
+_HEADER = struct.Struct("<4s22xHH")
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """One row per member of each archive, plus a marker row per empty or unreadable one.
+def archive_directory(content: bytes | None) -> list[dict] | None:
+    """Name, place and size of every member of an archive that isn't a folder.
 
-    Exact repeats of a listing row count once. The expansion function is defined
-    here so that it is shipped to executors by value and needs no installed package.
+    None if the content is not a whole ZIP archive: empty, cut off, something else, or with
+    members that it doesn't hold in full or that are encrypted.
     """
-    batch_bytes = _BATCH_BYTES
-
-    def _expand_batches(batches):
-        import io
-        import zipfile
-
-        import pyarrow as pa
-
-        schema = pa.schema(
-            [
-                ("archive_path", pa.string()),
-                ("archive_sha256", pa.string()),
-                ("readable", pa.bool_()),
-                ("member_name", pa.string()),
-                ("content", pa.binary()),
-            ]
-        )
-        cols = {name: [] for name in schema.names}
-        size = 0
-
-        def emit(path, digest, readable, name, data):
-            cols["archive_path"].append(path)
-            cols["archive_sha256"].append(digest)
-            cols["readable"].append(readable)
-            cols["member_name"].append(name)
-            cols["content"].append(data)
-
-        for batch in batches:
-            paths = batch.column("file_path")
-            digests = batch.column("archive_sha256")
-            contents = batch.column("content")
-            for i in range(batch.num_rows):
-                path = paths[i].as_py()
-                digest = digests[i].as_py()
-                data = contents[i].as_py() or b""
-                try:
-                    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-                        members = [(m.filename, zf.read(m)) for m in zf.infolist() if not m.is_dir()]
-                except Exception:
-                    members = None
-                if members is None:
-                    emit(path, digest, False, None, None)
-                elif not members:
-                    emit(path, digest, True, None, None)
-                else:
-                    for name, body in members:
-                        emit(path, digest, True, name, body)
-                        size += len(body)
-                if size >= batch_bytes:
-                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                    cols = {name: [] for name in schema.names}
-                    size = 0
-        if cols["archive_path"]:
-            yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-    distinct = archives.dropDuplicates(["file_path"]).select(
-        "file_path", F.sha2(F.col("content"), 256).alias("archive_sha256"), "content"
+    members = []
+    try:
+        with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
+            for entry in archive.infolist():
+                mark, name_length, extra_length = _HEADER.unpack_from(content, entry.header_offset)
+                start = entry.header_offset + _HEADER.size + name_length + extra_length
+                if mark != b"PK\x03\x04" or start + entry.compress_size > len(content) or entry.flag_bits & 1:
+                    return None
+                if entry.compress_type not in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED):
+                    return None
+                if not entry.is_dir():
+                    members.append(
+                        {"name": entry.filename, "method": entry.compress_type, "start": start, "packed": entry.compress_size,
+                         "length": entry.file_size, "crc": entry.CRC}
+                    )
+    except (zipfile.BadZipFile, struct.error, ValueError, EOFError, NotImplementedError):
+        return None
+    return members
+
+
+def _directories(contents: pa.Array) -> pa.Array:
+    return pa.array([archive_directory(content.as_py()) for content in contents], _ARROW_MEMBERS)
+
+
+def with_directory(archives: DataFrame) -> DataFrame:
+    """archive_path, archive_sha256, content and members; members is null for an unreadable archive."""
+    directories = F.arrow_udf(_directories, f"array<{_MEMBER}>")
+    return archives.select(
+        F.col("file_path").alias("archive_path"),
+        F.sha2("content", 256).alias("archive_sha256"),
+        "content",
+        directories("content").alias("members"),
     )
-    return distinct.mapInArrow(_expand_batches, _EXPANDED)
+
+
+def unpack_member(packed: bytes, method: int, crc: int) -> bytes | None:
+    """A member's bytes; None if they are damaged."""
+    try:
+        data = packed if method == zipfile.ZIP_STORED else zlib.decompress(packed, -zlib.MAX_WBITS)
+    except zlib.error:
+        return None
+    return data if zlib.crc32(data) == crc else None
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        contents, first, size = [], 0, 0
+        for at in range(batch.num_rows):
+            contents.append(unpack_member(*(batch.column(name)[at].as_py() for name in ("bytes", "method", "crc"))))
+            size += len(contents[-1] or b"")
+            if size >= BATCH_BYTES or at == batch.num_rows - 1:
+                part = batch.select(["archive_path", "archive_sha256", "name"]).slice(first, len(contents))
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(contents, pa.binary())], [*part.schema.names, "content"])
+                contents, first, size = [], at + 1, 0
 
 
 def unpack_archives(archives: DataFrame) -> DataFrame:
-    """Members of readable archives: path, name, extension, bytes, length and digest."""
-    members = expand_archives(archives).where(F.col("member_name").isNotNull())
-    filename = F.substring_index(F.col("member_name"), "/", -1)
+    """Members of readable archives: path, name, extension, bytes, length and digest.
+
+    Rows that repeat a file_path count once. Unreadable archives give no rows; their receipts
+    say so. A member whose data are damaged has null content, length and digest.
+    """
+    cut = F.transform(
+        "members",
+        lambda m, at: F.struct(
+            at.alias("at"), m["name"].alias("name"), m["method"].alias("method"), m["crc"].alias("crc"),
+            F.substring("content", (m["start"] + 1).cast("int"), m["packed"].cast("int")).alias("bytes"),
+        ),
+    )
+    packed = with_directory(archives).select("archive_path", "archive_sha256", F.explode(cut).alias("m")).select("archive_path", "archive_sha256", "m.*")
+    # This also deals the members of each archive over all tasks.
+    once = packed.dropDuplicates(["archive_path", "at"])
+    members = once.mapInArrow(_unpack, "archive_path string, archive_sha256 string, name string, content binary")
+    filename = F.substring_index("name", "/", -1)
     return members.select(
         "archive_path",
         "archive_sha256",
-        F.concat(F.lit("/"), F.col("member_name")).alias("member_path"),
+        F.concat(F.lit("/"), "name").alias("member_path"),
         filename.alias("filename"),
         path_extension(filename).alias("extension"),
         F.length("content").cast("long").alias("length"),
         "content",
-        F.sha2(F.col("content"), 256).alias("file_sha256"),
+        F.sha2("content", 256).alias("file_sha256"),
     )
 
 
 def archive_receipts(archives: DataFrame) -> DataFrame:
     """One receipt per archive: digest, short digest, status, member count, manifest flag."""
-    expanded = expand_archives(archives).drop("content")
-    per = expanded.groupBy("archive_path", "archive_sha256").agg(
-        F.bool_and("readable").alias("_ok"),
-        F.count("member_name").alias("_n"),
-        F.bool_or(F.col("member_name") == "AndroidManifest.xml").alias("_manifest"),
-    )
-    return per.select(
+    at_root = F.exists("members", lambda m: m["name"] == "AndroidManifest.xml")
+    return with_directory(archives).select(
         "archive_path",
         "archive_sha256",
         F.substring("archive_sha256", 1, 12).alias("digest_prefix"),
-        F.when(F.col("_ok"), "unpacked").otherwise("unreadable").alias("status"),
-        F.when(F.col("_ok"), F.col("_n")).cast("long").alias("member_count"),
-        F.when(F.col("_ok"), F.coalesce(F.col("_manifest"), F.lit(False))).alias("has_manifest"),
-    )
+        F.when(F.col("members").isNotNull(), "unpacked").otherwise("unreadable").alias("status"),
+        F.when(F.col("members").isNotNull(), F.size("members")).cast("long").alias("member_count"),
+        at_root.alias("has_manifest"),
+    ).dropDuplicates(["archive_path"])
+
+
+def listed_members(archives: DataFrame) -> DataFrame:
+    """(archive_path, member_path, length) of readable archives, from their directories."""
+    listed = with_directory(archives).dropDuplicates(["archive_path"]).select("archive_path", F.explode("members").alias("m"))
+    return listed.select("archive_path", F.concat(F.lit("/"), "m.name").alias("member_path"), "m.length")
 
 
 def archive_member_profile(members: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import datetime as dt
 import hashlib
 import io
 import os
+import warnings
 import zipfile
 
 from droidsift.plans import ingest
@@ -180,3 +181,29 @@ def test_archives(spark):
     assert {rec[p].status for p in ("file:/up/t.apk", "file:/up/h.apk", "file:/up/e.apk")} == {"unreadable"}
     prof = archives.archive_member_profile(members).collect()[0]
     assert (prof.n_members, prof.n_dex, prof.has_signature, prof.uncompressed_bytes) == (5, 2, True, 8)
+
+
+def test_damaged_and_unusual_archives(spark):
+    """Made-up archives: damaged data, a cut end, folders, repeated names and stored members."""
+    buffer = io.BytesIO()
+    with warnings.catch_warnings(), zipfile.ZipFile(buffer, "w") as archive:
+        warnings.simplefilter("ignore")
+        archive.writestr("dir/", b"")
+        archive.writestr("stored.txt", b"stored text")
+        archive.writestr("packed.txt", b"p" * 5000, zipfile.ZIP_DEFLATED)
+        archive.writestr("packed.txt", b"second of this name", zipfile.ZIP_DEFLATED)
+        archive.writestr("_empty", b"")
+    whole = buffer.getvalue()
+    damaged = whole.replace(b"stored text", b"stOred text", 1)
+    contents = {"whole": whole, "prefixed": b"#!/bin/sh\n" + whole, "damaged": damaged, "cut": whole[:-30], "empty": b"", "page": b"<html>"}
+    table = spark.createDataFrame([(k, None, len(v), bytearray(v)) for k, v in contents.items()] * 2, FILE_LISTING)
+    found = {}
+    for row in archives.unpack_archives(table).collect():
+        found.setdefault(row.archive_path, []).append((row.member_path, None if row.content is None else bytes(row.content)))
+    members = [("/_empty", b""), ("/packed.txt", b"p" * 5000), ("/packed.txt", b"second of this name"), ("/stored.txt", b"stored text")]
+    assert sorted(found["whole"]) == sorted(found["prefixed"]) == members
+    assert ("/stored.txt", None) in found["damaged"] and set(found) == {"whole", "prefixed", "damaged"}
+    status = {r.archive_path: (r.status, r.member_count, r.has_manifest) for r in archives.archive_receipts(table).collect()}
+    assert status["whole"] == ("unpacked", 4, False) and status["cut"] == status["empty"] == status["page"] == ("unreadable", None, None)
+    profile = {r.archive_path: (r.n_members, r.uncompressed_bytes) for r in archives.archive_member_profile(archives.listed_members(table)).collect()}
+    assert profile["whole"] == (4, sum(len(content) for _, content in members))
