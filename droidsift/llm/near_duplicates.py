@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from droidsift.llm.staging import staged
-from droidsift.llm.words import find_words, hash_runs, hash_spans, lower_ascii, runs_inside, shingle_sets, text_slices
+from droidsift.llm.words import find_words, hash_runs, hash_spans, lower_ascii, mix, runs_inside, shingle_sets, text_slices
 from droidsift.operators.components import connected_components
 
 SKETCH_SIZE = 64
@@ -53,6 +53,9 @@ CROWDED = 255
 # Hashes are unsigned and Spark's longs are signed. With the top bit flipped, both sort alike.
 _TOP_BIT = np.uint64(1 << 63)
 
+# Size of the bitmap that tells whose full sets are needed: 8 MB.
+FILTER_BITS = 26
+
 _COUNT_PARTS = 64
 _COUNT_SCHEMA = "part int, counts binary"
 _SKETCH_SCHEMA = (
@@ -156,16 +159,52 @@ def sketch_documents(docs: DataFrame, width: int, percent: int, levels: np.ndarr
     return docs.select("doc_id", "text").mapInArrow(sketch, _SKETCH_SCHEMA)
 
 
+def _slots(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.to_numpy().view(np.uint64)) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds a set bit for every id (one column), and for few others."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros(1 << FILTER_BITS, bool)
+        for batch in batches:
+            marked[_slots(batch.column(0))] = True
+        yield _bytes(marked)
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marked = np.zeros((_COUNT_PARTS, (1 << FILTER_BITS) // _COUNT_PARTS), bool)
+        for batch in batches:
+            for part, bits in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                marked[part] |= np.unpackbits(np.frombuffer(bits, np.uint8)).astype(bool)
+        yield _bytes(marked)
+
+    def _bytes(marked: np.ndarray) -> pa.RecordBatch:
+        rows = marked.reshape(_COUNT_PARTS, -1)
+        used = [k for k in range(_COUNT_PARTS) if rows[k].any()]
+        bits = [np.packbits(rows[k]).tobytes() for k in used]
+        return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(bits, pa.binary())], ["part", "counts"])
+
+    table = np.zeros((_COUNT_PARTS, (1 << FILTER_BITS) // _COUNT_PARTS // 8), np.uint8)
+    for row in ids.mapInArrow(mark, _COUNT_SCHEMA).repartition("part").mapInArrow(unite, _COUNT_SCHEMA).toLocalIterator():
+        table[row.part] |= np.frombuffer(row.counts, np.uint8)
+    return table.ravel()
+
+
 def _full_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """(doc_id, shingles) of the wanted documents and a few others, without shuffling any text."""
+    kept = _id_filter(wanted)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slots = _slots(batch.column("doc_id"))
+            batch = batch.filter(pa.array((kept[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1 == 1))
             for texts in text_slices(batch.column("text")):
                 sets = [values.tobytes() for values in shingle_sets(lower_ascii(texts), width)]
                 ids = batch.column("doc_id").slice(texts.first_row, len(texts))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return rows.mapInArrow(build, "doc_id long, shingles binary")
+    return docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(build, "doc_id long, shingles binary")
 
 
 def _may_link(one: Column, two: Column, is_common: Column, percent: int) -> Column:
@@ -223,7 +262,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     `docs` needs doc_id and text; other columns are ignored. A-Z count as a-z. A null or
     blank text has no shingles and is linked with nothing. Rows that repeat a doc_id
-    count once. A row without doc_id can't be linked; it comes back with a null
+    count once; should their texts differ, a link of any of them counts. A row without doc_id can't be linked; it comes back with a null
     component_id and kept set.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
