@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from droidsift.llm.staging import staged
+
 # Kept hashes per item: ln(1e9) / ln(1 / 0.2) for the default of 80%.
 MISS_EXPONENT = 20.7
 
@@ -56,7 +58,9 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, width: int = 5, perc
     texts = docs.where("doc_id is not null").select("doc_id", "text")
     lists = sketched.select("item_id", F.explode("kept").alias("hash"))
     found = texts.select("doc_id", F.explode(shingle_hashes(F.col("text"), width)).alias("hash"))
-    candidates = found.join(lists, "hash").groupBy("doc_id").agg(F.collect_set("item_id").alias("items"))
+    # Written out, the candidates have a known size, and as long as they are few, Spark sends
+    # them to the texts instead of shuffling the texts.
+    candidates = staged(found.join(lists, "hash").groupBy("doc_id").agg(F.collect_set("item_id").alias("items")), "candidates")
     shared = F.size(F.array_intersect("shingles", "doc_shingles"))
     return (
         texts.join(candidates, "doc_id")
