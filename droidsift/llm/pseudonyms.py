@@ -22,8 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+LONGEST_PART = 200
 
-EMAIL = r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+# Addresses have at most 64 characters before the at sign. Starting only where a run of these
+# characters starts keeps the search linear in long runs.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
 _BYTE = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 ADDRESS = rf"(?<![0-9.]){_BYTE}(?:\.{_BYTE}){{3}}(?![0-9]|\.[0-9])"
 _DAY, _YEAR = "(?:0?[1-9]|[12][0-9]|3[01])", "(?:19|20)[0-9]{2}"
@@ -34,17 +37,26 @@ DATE = (
 )
 # Country, check digits and account, written together or in groups of four.
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}(?:0[2-9]|[1-8][0-9]|9[0-8])(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+# Cards: thirteen to nineteen digits, together or in the usual groups, with a valid check digit.
+CARD = r"(?:[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,4})?|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{13,19})"
 _NUMBERS = [
-    r"[0-9]{4}(?:[ -][0-9]{4}){2,3}(?:[ -][0-9]{1,4})?",
-    r"[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",
-    r"[0-9]{3}-[0-9]{2}-[0-9]{4}",
-    r"(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}",
+    CARD,
+    # Social security numbers, without the ranges that are never given out.
+    r"(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}",
+    # Phone numbers: with a country code or brackets, with a leading zero, or as area, exchange and line.
+    r"(?:\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?[ .-]?|\([0-9]{2,4}\) ?)[0-9]{3,4}[ .-][0-9]{3,4}",
     r"\+[0-9](?:[ -]?[0-9]){7,14}",
-    r"[0-9]{9,19}",
+    r"0[0-9]{1,3}[ .-][0-9]{3,4}[ .-][0-9]{3,4}",
+    r"[2-9][0-9]{2}[ .-][2-9][0-9]{2}[ .-][0-9]{4}",
 ]
 NUMBER = rf"(?<![A-Za-z0-9.])(?:{'|'.join(_NUMBERS)})(?![A-Za-z0-9])"
+# Other numbers are personal only where the text says so.
+NAMED_NUMBER = (
+    r"(?<![A-Za-z])(?i:account|acct|phone|tel|mobile|fax|card|ssn|passport)(?i: ?(?:number|no|nr))?[ .:#=]{1,3}[0-9]{9,19}(?![A-Za-z0-9])"
+)
 SECRET = r"(?i:(?<=password=)|(?<=token = \")|(?<=token=)|(?<=secret=)|(?<=api_key=))[^\s\"'&,;<>]+"
-PERSONAL = "|".join([EMAIL, SECRET, ADDRESS, DATE, IBAN, NUMBER])
+HEX_SECRET = rf"(?=[0-9]*[a-fA-F])[0-9a-fA-F]{{1,{LONGEST_PART}}}"
+PERSONAL = "|".join([EMAIL, SECRET, NAMED_NUMBER, ADDRESS, DATE, IBAN, NUMBER])
 
 _DIGITS, _HEX, _LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 _VALUES = "0123456789abcdefghijklmnopqrstuvwxyz"
@@ -145,6 +157,10 @@ def _number(value: Column, key: str) -> Column:
     return _refill(value, new, F.lit(""))
 
 
+def _named_number(value: Column, key: str) -> Column:
+    return F.concat(F.regexp_extract(value, "^[^0-9]+", 0), _number(F.regexp_extract(value, "[0-9]+$", 0), key))
+
+
 def _email(value: Column, key: str) -> Column:
     """Everything before the top-level domain; addresses count as lower case."""
     value = F.lower(value)
@@ -201,23 +217,35 @@ def _mixed(value: Column, key: str) -> Column:
     return swap(_refill(swap(small), _only(small, "0-9"), _permute(F.lower(_only(value, "A-Z")), _LETTERS, key)))
 
 
-def _iban(value: Column, key: str) -> Column:
-    """The account; the check digits keep their distance from the right ones."""
-    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2).cast("int"), F.substring(value, 5, 99)
+def _account_rest(country: Column, account: Column) -> Column:
+    """What an account number and its country add to the check of an IBAN, modulo 97."""
+    digits = F.transform(F.split(F.concat(_only(account, "A-Z0-9"), country), ""), lambda c: F.conv(c, 36, 10).cast("int"))
+    return F.aggregate(digits, F.lit(0), lambda total, d: (total * F.when(d > 9, 100).otherwise(10) + d) % 97) * 100
 
-    def rest(account: Column) -> Column:
-        digits = F.transform(F.split(F.concat(_only(account, "A-Z0-9"), country), ""), lambda c: F.conv(c, 36, 10).cast("int"))
-        return F.aggregate(digits, F.lit(0), lambda total, d: (total * F.when(d > 9, 100).otherwise(10) + d) % 97) * 100
 
+def _iban(value: Column, key: str) -> Column:
+    """The account; the check digits stay right."""
+    country, check, account = F.substring(value, 1, 2), F.substring(value, 3, 2).cast("int"), F.substring(value, 5, 99)
+    rest = lambda account: _account_rest(country, account)
     spelled = lambda new: F.concat(country, F.lpad((F.pmod(check + rest(account) - rest(new) - 2, F.lit(97)) + 2).cast("string"), 2, "0"), new)
     return F.get(F.transform(F.array(_mixed(account, key)), spelled), F.lit(0))
 
 
+def is_valid(value: Column) -> Column:
+    """Whether the check digits of a card number or IBAN are right; other values have none."""
+    digits = _only(value, "0-9")
+    card = (F.right(digits, F.lit(1)).cast("int") + _check_sum(F.substr(digits, F.lit(1), F.length(digits) - 1))) % 10 == 0
+    iban = (_account_rest(F.substring(value, 1, 2), F.substring(value, 5, 99)) + F.substring(value, 3, 2).cast("int")) % 97 == 1
+    return F.when(value.rlike(f"^{CARD}$"), card).when(value.rlike(f"^(?:{IBAN})$"), iban).otherwise(True)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The replacement of one value that PERSONAL matches."""
-    kinds = [(EMAIL, _email), (ADDRESS, _address), (DATE, _date), (IBAN, _iban), ("[0-9a-fA-F]*[a-fA-F][0-9a-fA-F]*", _secret), (NUMBER, _number)]
+    kinds = [(EMAIL, _email), (NAMED_NUMBER, _named_number), (ADDRESS, _address), (DATE, _date), (IBAN, _iban), (HEX_SECRET, _secret), (NUMBER, _number)]
     choice = reduce(lambda found, kind: found.when(value.rlike(f"^(?:{kind[0]})$"), kind[1](value, key)), kinds, F)
-    return choice.otherwise(_mixed(value, key))
+    # Long secrets are replaced part by part, which keeps the time in proportion.
+    parts = F.regexp_extract_all(value, F.lit(f"(?s).{{1,{LONGEST_PART}}}"), F.lit(0))
+    return choice.otherwise(F.array_join(F.transform(parts, lambda part: _mixed(part, key)), ""))
 
 
 def _secret(value: Column, key: str) -> Column:
@@ -227,13 +255,16 @@ def _secret(value: Column, key: str) -> Column:
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with personal data in `text` replaced, and n_replaced, the number of values.
 
+    Card numbers and IBANs count as such only with valid check digits. Other long numbers
+    are left alone unless the text names them as a phone, account or similar.
+
     All columns stay; an n_replaced of the input is overwritten. A null text stays null
     with nothing replaced. Each row is handled by itself, whatever its doc_id.
     """
     # Most texts have neither an at sign nor a digit, which is quick to see.
     values = F.when(F.col("text").rlike("[@0-9]|(?i:password|token|secret|api_key)"), F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
-    count = F.greatest(F.coalesce(F.size(values), F.lit(0)), F.lit(0))
+    count = F.greatest(F.coalesce(F.size(F.filter(values, is_valid)), F.lit(0)), F.lit(0))
     between = F.split("text", PERSONAL, -1)
-    pieces = F.zip_with(between, F.transform(values, lambda v: pseudonym(v, key)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
+    pieces = F.zip_with(between, F.transform(values, lambda v: F.when(is_valid(v), pseudonym(v, key)).otherwise(v)), lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
     text = F.when(F.size(values) > 0, F.array_join(pieces, "")).otherwise(F.col("text"))
     return docs.withColumns({"text": text, "n_replaced": count.cast("long")})

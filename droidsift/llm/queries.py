@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,8 +61,12 @@ def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret behind the pseudonyms, from the session setting droidsift.pseudonym.key."""
-    return spark.conf.get("droidsift.pseudonym.key", "not secret")
+    """The secret behind the pseudonyms, from the session setting droidsift.pseudonym.key.
+
+    Where none is set, every call draws a random one, so pseudonyms can't be undone and are
+    linked within one run only.
+    """
+    return spark.conf.get("droidsift.pseudonym.key", None) or secrets.token_hex(32)
 
 
 def documents_with_pseudonyms(spark: SparkSession, root: str) -> DataFrame:
