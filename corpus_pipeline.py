@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Documents without a doc_id can't be compared and stay.
     """
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
+    kept = staged(near_duplicates(docs).where("kept and doc_id is not null").select("doc_id"), "kept")
     first = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return first.select(docs.columns).union(docs.where("doc_id is null"))
 
@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(table_path(root, "benchmark"))
-    found = find_benchmark_items(docs, items).select("doc_id").distinct()
+    found = staged(find_benchmark_items(docs, items).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(docs.columns)
 
 
