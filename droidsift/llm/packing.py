@@ -23,6 +23,9 @@ from droidsift.llm.tokens import read_definition, text_encoder
 from droidsift.llm.words import Texts, find_words, hash_spans, lower_ascii, text_slices
 
 DIMENSIONS = 4
+# Encoded pieces of text that a task remembers, about 200 bytes each. Sorted rows and open
+# sequences need memory as well.
+REMEMBERED_PIECES = 300_000
 # Bits of each coordinate; the curve's number takes DIMENSIONS times as many.
 BITS = 12
 
@@ -100,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = 1024, end_id:
     definition = read_definition(tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first_sequence = text_encoder(definition), TaskContext.get().partitionId() << 40
+        encoder, first_sequence = text_encoder(definition, max_pieces=REMEMBERED_PIECES), TaskContext.get().partitionId() << 40
         position = 0
         # Pieces of the sequence that is not full yet: doc_id, start, doc_tokens, ids.
         open_pieces: list[tuple[int | None, int, int, np.ndarray]] = []

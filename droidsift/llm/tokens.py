@@ -40,19 +40,20 @@ def default_tokenizer() -> str:
 class TextEncoder:
     """Encodes slices of texts; `special_as_text` reads special tokens as ordinary text."""
 
-    def __init__(self, definition: str, special_as_text: bool = False):
+    def __init__(self, definition: str, special_as_text: bool = False, max_pieces: int = MAX_PIECES):
         # Spark runs a task on every core already.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = special_as_text
         self._ids: dict[str, bytes] = {}
+        self._max_pieces = max_pieces
 
     def id_bytes(self, *more: int) -> int:
         """Bytes that any id needs, `more` ids included: 2 or 4."""
         return 2 if max(self._tokenizer.get_vocab_size(), *(i + 1 for i in more)) <= 1 << 16 else 4
 
     def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if len(self._ids) > MAX_PIECES:
+        if len(self._ids) > self._max_pieces:
             self._ids.clear()
         new = [piece for piece in pieces if piece not in self._ids]
         for piece, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
@@ -99,9 +100,9 @@ def _piece_starts(texts: Texts) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def text_encoder(definition: str, special_as_text: bool = False) -> TextEncoder:
+def text_encoder(definition: str, special_as_text: bool = False, max_pieces: int = MAX_PIECES) -> TextEncoder:
     """One encoder for each Python worker, kept between tasks."""
-    return TextEncoder(definition, special_as_text)
+    return TextEncoder(definition, special_as_text, max_pieces)
 
 
 def read_definition(path: str) -> str:
