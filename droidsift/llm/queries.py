@@ -18,8 +18,7 @@ from droidsift.llm.packing import pack_documents
 from droidsift.llm.pseudonyms import pseudonymise
 from droidsift.llm.repeated_passages import remove_repeated_passages
 from droidsift.llm.repetition_rules import repetition_rules
-from droidsift.llm.staging import staged
-from droidsift.llm.token_counts import count_tokens, flat_streams
+from droidsift.llm.token_counts import count_tokens, read_flat_files, write_flat_files
 from droidsift.llm.token_files import read_token_files, write_token_files
 from droidsift.llm.tokens import default_tokenizer
 from droidsift.llm.toxicity import score_toxicity, train
@@ -49,14 +48,10 @@ def repetition_quality(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Token count per document, read off flat token streams of the corpus by their separators."""
-    streams = staged(flat_streams(_table(spark, root, "documents"), default_tokenizer(), SEPARATOR_ID), "flat-streams")
-    counts = count_tokens(streams.select("stream", "block", "ids"), SEPARATOR_ID, id_bytes=2)
-    ended = streams.select("stream", "block", F.posexplode("ended").alias("k", "doc_id"))
-    blocks = streams.select("stream", "block", F.size("ended").alias("n"))
-    earlier = "coalesce(sum(n) over (partition by stream order by block rows between unbounded preceding and 1 preceding), 0)"
-    number = blocks.select("stream", "block", F.expr(earlier).alias("number"))
-    names = ended.join(number, ["stream", "block"]).select("stream", (F.col("number") + F.col("k")).alias("document"), "doc_id")
+    """Token count per document, read off flat token files of the corpus by their separators."""
+    path = f"{checkpoint_dir(spark)}/flat-tokens-{uuid.uuid4().hex}"
+    names = write_flat_files(_table(spark, root, "documents"), path, default_tokenizer(), SEPARATOR_ID)
+    counts = count_tokens(read_flat_files(spark, path, id_bytes=2, written=names), SEPARATOR_ID, id_bytes=2)
     return names.join(counts, ["stream", "document"]).select("doc_id", "stream", "start", "n_tokens")
 
 

@@ -1,84 +1,90 @@
-"""Document lengths from flat token streams that have no index, by a separator scan.
+"""Document lengths from flat token files that have no index, by a separator scan.
 
-A stream is a file, or one partition's output, cut into blocks of ids. Every block is
-searched for the end-of-document id at once. What lies before a block's first separator
-belongs to a document that began in an earlier block; a prefix scan over the blocks of a
-stream, which sees two numbers per block, adds it up.
+A file holds nothing but ids, documents end to end, each closed by the end-of-document id.
+Tasks read ranges of its bytes, however long the file, and search block after block for that
+id. What lies before a block's first separator belongs to a document that began in an
+earlier block; a prefix scan over the blocks of a file, which sees three numbers per block,
+adds it up.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from droidsift.llm.staging import staged
 from droidsift.llm.tokens import read_definition, text_encoder
 from droidsift.llm.words import text_slices
+from droidsift.sources.folders import list_tree, open_root, tasks_for
 
 BLOCK_IDS = 1 << 16
+# Blocks that lie together and are read by one task in turn.
+RANGE_BLOCKS = 512
 
 
-def read_flat_files(spark: SparkSession, path: str, id_bytes: int) -> DataFrame:
-    """(stream, block, ids) of the raw id files under `path`, each under 2 GB."""
-    size = BLOCK_IDS * id_bytes
-    blocks = F.posexplode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size).cast("long")))
-    files = spark.read.format("binaryFile").load(path).where("length > 0")
-    return files.select(F.col("path").alias("stream"), "content", blocks.alias("block", "at")).select(
-        "stream", "block", F.col("content").substr((F.col("at") * size + 1).cast("int"), F.lit(size)).alias("ids")
-    )
-
-
-def flat_streams(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """Token ids of `docs` laid end to end: (stream, block, ids, ended).
+def write_flat_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> DataFrame:
+    """Write the token ids of `docs` as flat files below `root`, one per partition.
 
-    Each partition becomes one stream. `ended` lists the doc_ids of the documents that end
-    in a block; a scan does not read it. Text that spells the separator stays text.
+    Returns which document lies where: stream (the file), document (its number there) and
+    doc_id. A task that is run again writes a file of its own, so only files named in the
+    result count. Ids take 2 bytes where the vocabulary allows, otherwise 4, little-endian.
+    A null text has its end id only, and text that spells the separator stays text.
     """
     definition = read_definition(tokenizer)
+    open_root(root)[0].create_dir(open_root(root)[1], recursive=True)
 
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stream = text_encoder(definition, True), TaskContext.get().partitionId()
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, stream, number = text_encoder(definition, True), f"{uuid.uuid4().hex}.ids", 0
         dtype = f"<u{encoder.id_bytes(end_id)}"
-        rest, ended, block = np.zeros(0, dtype), [], 0
+        system, base = open_root(root)
+        with system.open_output_stream(f"{base}/{stream}", compression=None) as file:
+            for batch in batches:
+                for texts in text_slices(batch.column("text")):
+                    file.write(encoder.encode(texts, end_id)[0].astype(dtype).tobytes())
+                    columns = {
+                        "stream": pa.array([stream] * len(texts)),
+                        "document": pa.array(np.arange(number, number + len(texts))),
+                        "doc_id": batch.column("doc_id").slice(texts.first_row, len(texts)),
+                    }
+                    yield pa.RecordBatch.from_pydict(columns)
+                    number += len(texts)
 
-        def row(ids: np.ndarray, doc_ids: list) -> pa.RecordBatch:
-            columns = {
-                "stream": pa.array([str(stream)]),
-                "block": pa.array([block], pa.int32()),
-                "ids": pa.array([ids.tobytes()], pa.binary()),
-                "ended": pa.array([doc_ids], pa.list_(pa.int64())),
-            }
-            return pa.RecordBatch.from_pydict(columns)
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return staged(rows.mapInArrow(write, "stream string, document long, doc_id long"), "flat-files")
 
-        for batch in batches:
-            doc_ids = batch.column("doc_id").to_pylist()
-            for texts in text_slices(batch.column("text")):
-                ids, bounds = encoder.encode(texts, end_id)
-                ends = len(rest) + bounds[1:]
-                ended += zip(ends.tolist(), doc_ids[texts.first_row : texts.first_row + len(texts)], strict=True)
-                rest = np.concatenate([rest, ids.astype(dtype)])
-                whole = len(rest) // BLOCK_IDS * BLOCK_IDS
-                for at in range(0, whole, BLOCK_IDS):
-                    count = sum(1 for _ in _until(ended, at + BLOCK_IDS))
-                    yield row(rest[at : at + BLOCK_IDS], [i for _, i in ended[:count]])
-                    ended, block = ended[count:], block + 1
-                rest, ended = rest[whole:], [(end - whole, i) for end, i in ended]
-        if len(rest):
-            yield row(rest, [i for _, i in ended])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(flatten, "stream string, block int, ids binary, ended array<bigint>")
+def read_flat_files(spark: SparkSession, root: str, id_bytes: int, written: DataFrame | None = None) -> DataFrame:
+    """(stream, block, ids) of the raw id files below `root`, of any length.
 
+    `stream` is the path below `root`. With `written`, the result of `write_flat_files`, only
+    files that it names are read, not what a lost task left. A file that ends within an id is
+    an error.
+    """
+    files = list_tree(spark, root).where("length > 0").select(F.col("path").alias("stream"), "length")
+    if written is not None:
+        files = files.join(written.select("stream").distinct(), "stream", "left_semi")
+    block_bytes, blocks = BLOCK_IDS * id_bytes, RANGE_BLOCKS
+    size = block_bytes * blocks
+    total = files.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = open_root(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["length"] % id_bytes:
+                    raise ValueError(f"{row['stream']} ends within an id")
+                with system.open_input_file(f"{base}/{row['stream']}") as file:
+                    for block in range(row["part"] * blocks, min((row["part"] + 1) * blocks, -(-row["length"] // block_bytes))):
+                        ids = file.read_at(block_bytes, block * block_bytes)
+                        yield pa.RecordBatch.from_pydict({"stream": [row["stream"]], "block": pa.array([block], pa.int64()), "ids": pa.array([ids], pa.binary())})
 
-def _until(ended: list[tuple[int, int]], limit: int) -> Iterator[tuple[int, int]]:
-    for entry in ended:
-        if entry[0] > limit:
-            return
-        yield entry
+    parts = files.select("stream", "length", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("part"))
+    return parts.repartition(tasks_for(total, size), "stream", "part").mapInArrow(read, "stream string, block long, ids binary")
 
 
 def count_tokens(blocks: DataFrame, end_id: int, id_bytes: int) -> DataFrame:
@@ -104,17 +110,20 @@ def count_tokens(blocks: DataFrame, end_id: int, id_bytes: int) -> DataFrame:
             }
             yield pa.RecordBatch.from_pydict(columns)
 
-    found = blocks.select(F.col("stream").cast("string").alias("stream"), F.col("block").cast("long").alias("block"), "ids").mapInArrow(
-        scan, "stream string, block long, ends array<bigint>, size long"
+    scanned = staged(
+        blocks.select(F.col("stream").cast("string").alias("stream"), F.col("block").cast("long").alias("block"), "ids").mapInArrow(
+            scan, "stream string, block long, ends array<bigint>, size long"
+        ),
+        "separators",
     )
     earlier = Window.partitionBy("stream").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     before = lambda column: F.coalesce(column.over(earlier), F.lit(0))
-    found = found.withColumn("before", before(F.sum("size")))
-    # The end of the last document that closed in an earlier block.
-    last = F.when(F.size("ends") > 0, F.col("before") + F.element_at("ends", -1))
-    found = found.withColumn("last", last).select(
-        "*", before(F.max("last")).alias("begin"), before(F.sum(F.size("ends"))).alias("number")
-    )
+    # One file may hold most of the corpus, so its window sees sums and not the positions.
+    sums = scanned.select("stream", "block", "size", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("end"))
+    sums = sums.withColumn("before", before(F.sum("size"))).withColumn("last", F.col("before") + F.col("end"))
+    # `begin` is the end of the last document that closed in an earlier block.
+    sums = sums.select("*", before(F.max("last")).alias("begin"), before(F.sum("n")).alias("number"))
+    found = scanned.where(F.size("ends") > 0).select("stream", "block", "ends").join(sums.drop("size"), ["stream", "block"])
     ended = (
         found.select("stream", "before", "begin", "number", "ends", F.posexplode("ends").alias("k", "end"))
         .select(
@@ -125,8 +134,8 @@ def count_tokens(blocks: DataFrame, end_id: int, id_bytes: int) -> DataFrame:
         )
         .select("stream", "document", "start", (F.col("stop") - F.col("start")).alias("n_tokens"), F.lit(True).alias("complete"))
     )
-    whole = found.groupBy("stream").agg(
-        F.sum(F.size("ends")).alias("document"), F.coalesce(F.max("last"), F.lit(0)).alias("start"), F.sum("size").alias("size")
+    whole = sums.groupBy("stream").agg(
+        F.sum("n").alias("document"), F.coalesce(F.max("last"), F.lit(0)).alias("start"), F.sum("size").alias("size")
     )
     rest = whole.where("size > start").select(
         "stream", "document", "start", (F.col("size") - F.col("start")).alias("n_tokens"), F.lit(False).alias("complete")

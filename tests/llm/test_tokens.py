@@ -84,8 +84,8 @@ def test_no_documents(spark, scratch):
     _, docs = documents(spark)
     token_files.write_token_files(docs.limit(0), f"{scratch}/none", default_tokenizer(), end_id=2)
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
-    streams = token_counts.flat_streams(docs.limit(0), default_tokenizer(), 50256)
-    assert token_counts.count_tokens(streams, 50256, 2).count() == 0
+    assert token_counts.write_flat_files(docs.limit(0), f"{scratch}/flat", default_tokenizer(), 50256).count() == 0
+    assert token_counts.count_tokens(token_counts.read_flat_files(spark, f"{scratch}/flat", 2), 50256, 2).count() == 0
 
 
 def test_separator_scan_over_blocks(spark):
@@ -106,18 +106,30 @@ def test_separator_scan_over_blocks(spark):
 
 def test_flat_files(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK_IDS", 10)
+    monkeypatch.setattr(token_counts, "RANGE_BLOCKS", 3)
     ids = np.array([1, 2, 9, 3] * 25 + [9], "<u4")
     with open(f"{scratch}/part.bin", "wb") as file:
         file.write(ids.tobytes())
     blocks = token_counts.read_flat_files(spark, scratch, 4)
     assert b"".join(bytes(r.ids) for r in blocks.orderBy("block").collect()) == ids.tobytes()
     assert token_counts.count_tokens(blocks, 9, 4).count() == 26
+    with open(f"{scratch}/cut.bin", "wb") as file:
+        file.write(ids.tobytes()[:-1])
+    with pytest.raises(Exception, match="ends within an id"):
+        token_counts.read_flat_files(spark, scratch, 4).collect()
 
 
-def test_flat_streams_keep_every_document(spark, monkeypatch):
+def test_flat_files_count_every_document(spark, scratch, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK_IDS", 50)
+    monkeypatch.setattr(token_counts, "RANGE_BLOCKS", 4)
     rows, docs = documents(spark)
-    streams = token_counts.flat_streams(docs, default_tokenizer(), 50256).collect()
-    assert sorted(i or -1 for r in streams for i in r.ended) == sorted(i or -1 for i, _, _ in rows)
-    for row in streams:
-        assert (np.frombuffer(row.ids, "<u2") == 50256).sum() == len(row.ended)
+    names = token_counts.write_flat_files(docs, f"{scratch}/flat", default_tokenizer(), 50256)
+    with open(f"{scratch}/flat/lost.ids", "wb") as file:
+        file.write(b"abc")
+    counts = token_counts.count_tokens(token_counts.read_flat_files(spark, f"{scratch}/flat", 2, names), 50256, 2)
+    got = names.join(counts, ["stream", "document"]).collect()
+    plain = Tokenizer.from_file(default_tokenizer())
+    plain.encode_special_tokens = True
+    size = lambda text: len(plain.encode(text or "", add_special_tokens=False).ids) + 1
+    assert sorted((r.doc_id or -1, r.n_tokens) for r in got) == sorted((i or -1, size(text)) for i, text, _ in rows)
+    assert counts.count() == len(rows) and all(r.complete for r in got)
