@@ -1,7 +1,7 @@
 """Packing of documents into training sequences along a space-filling curve.
 
-A document's words are hashed to points, and the mean of these points in a few dimensions
-is the document's own point. Its place on the Hilbert curve through that space is one
+A document's words are hashed to points in a few dimensions, and the direction in which their
+mean lies from the corpus's mean is the document's own point. Its place on the Hilbert curve through that space is one
 number, so ordering a corpus by similarity is a range-partitioned sort. The ids are then
 laid end to end along the curve and cut every `length` ids, so neighbours share sequences.
 
@@ -32,22 +32,28 @@ BITS = 12
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def document_points(texts: Texts) -> np.ndarray:
-    """One row of DIMENSIONS whole coordinates per text; a text without words is central.
-
-    The mean of a text's word points varies less the more words it has, so coordinates
-    are spread by a smooth step before they are cut to BITS bits.
-    """
+def word_sums(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of each text's word points, one row of DIMENSIONS numbers, and its word count."""
     texts = lower_ascii(texts)
     words = find_words(texts)
     hashes = hash_spans(texts.data, words.starts, words.ends)
-    points = np.zeros((len(texts), DIMENSIONS))
-    counts = np.diff(words.first)
+    sums = np.zeros((len(texts), DIMENSIONS))
     for axis in range(DIMENSIONS):
         values = ((hashes >> np.uint64(16 * axis)) & np.uint64(0xFFFF)).astype(np.float64) / 32767.5 - 1
-        sums = np.diff(np.concatenate([[0], np.cumsum(values)])[words.first])
-        points[:, axis] = sums / np.maximum(counts, 1)
-    return np.minimum((1 << BITS) / (1 + np.exp(-8 * points)), (1 << BITS) - 1).astype(np.int64)
+        sums[:, axis] = np.diff(np.concatenate([[0], np.cumsum(values)])[words.first])
+    return sums, np.diff(words.first)
+
+
+def document_points(texts: Texts, centre: np.ndarray) -> np.ndarray:
+    """Whole coordinates of the direction in which each text's mean lies from the `centre`.
+
+    Means of long texts lie closer to the centre than those of short ones. Their directions
+    don't, so texts are not sorted by length. A text without words has the origin as its mean.
+    """
+    sums, counts = word_sums(texts)
+    away = sums / np.maximum(counts, 1)[:, None] - centre
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    return np.minimum((away + 1) * (1 << BITS - 1), (1 << BITS) - 1).astype(np.int64)
 
 
 def hilbert_number(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -74,12 +80,31 @@ def hilbert_number(points: np.ndarray, bits: int = BITS) -> np.ndarray:
     return number
 
 
+def corpus_centre(docs: DataFrame) -> np.ndarray:
+    """The mean point of all words of all documents."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, count = np.zeros(DIMENSIONS), 0
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                sums, counts = word_sums(texts)
+                total, count = total + sums.sum(0), count + int(counts.sum())
+        yield pa.RecordBatch.from_pydict({"total": pa.array([total], pa.list_(pa.float64())), "count": pa.array([count], pa.int64())})
+
+    sums = docs.select("text").mapInArrow(add, "total array<double>, count long")
+    row = sums.agg(*(F.sum(F.col("total")[axis]) for axis in range(DIMENSIONS)), F.sum("count")).first()
+    return np.array([value or 0 for value in row[:-1]]) / max(row[-1] or 0, 1)
+
+
 def _along_curve(docs: DataFrame) -> DataFrame:
+    # Rounded, because the order in which tasks' sums arrive changes the last digits.
+    centre = corpus_centre(docs).round(9)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 rows = batch.slice(texts.first_row, len(texts))
-                columns = {"curve": pa.array(hilbert_number(document_points(texts))), "doc_id": rows["doc_id"], "text": rows["text"]}
+                columns = {"curve": pa.array(hilbert_number(document_points(texts, centre))), "doc_id": rows["doc_id"], "text": rows["text"]}
                 yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(place, "curve long, doc_id long, text string")

@@ -6,6 +6,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from droidsift.llm import packing, words
@@ -21,6 +22,18 @@ def test_curve_steps_to_neighbours():
         assert (np.abs(np.diff(points[order], axis=0)).sum(1) == 1).all()
 
 
+def test_long_texts_spread_like_short_ones(spark):
+    """Invented texts of 20 and 2,000 words: neither kind may gather in one part of the curve."""
+    rng = random.Random(2)
+    vocabulary = [f"w{i}" for i in range(400)]
+    rows = [(" ".join(rng.choices(vocabulary, k=20 if i % 2 else 2000)),) for i in range(1200)]
+    centre = packing.corpus_centre(spark.createDataFrame(rows, "text string"))
+    (texts,) = words.text_slices(pa.array([text for (text,) in rows]), 1 << 30)
+    order = np.argsort(packing.hilbert_number(packing.document_points(texts, centre)))
+    shares = (order % 2 == 0).reshape(8, -1).mean(1)
+    assert shares.min() > 0.3 and shares.max() < 0.7
+
+
 def test_every_id_lies_in_one_piece(spark, monkeypatch):
     rng = random.Random(1)
     texts = [None, "", " "] + [" ".join(rng.choices(["a", "the", "word", "élan", "!"], k=rng.choice([1, 5, 60, 900]))) for _ in range(150)]
