@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, one stage after another.
 
 Each stage takes (spark, docs, folder of tables) and returns documents with the same
-columns; the last returns packed pieces. `run` writes what a stage returns and reads it
+columns; the last returns packed pieces. An empty table stays empty. `run` writes what a stage returns and reads it
 back for the next one, so a lost executor never repeats more than one stage.
 """
 
@@ -21,9 +21,12 @@ from droidsift.sources.tables import table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that are not predicted to be toxic."""
+    """Documents that are not predicted to be toxic; a null or empty text is not."""
     model = train(docs, training_labels(spark, root))
-    return score_toxicity(docs, model, docs.columns).where("predicted = 0").select(docs.columns)
+    # Neutral names, because documents may have columns called like the scores.
+    names = [name if name == "text" else f"kept_{k}" for k, name in enumerate(docs.columns)]
+    scored = score_toxicity(docs.toDF(*names), model, names)
+    return scored.where("predicted = 0").select(names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
