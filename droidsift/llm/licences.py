@@ -138,7 +138,6 @@ RULES = [
 RULES += [(name, [f"named {name}", f"text {name}"]) for name in NAMES if name in TEXTS]
 RULES += [(name, [f"{kind} {name}"]) for name in [*NAMES, "All rights reserved"] for kind in ("text", "named") if name in (TEXTS if kind == "text" else NAMES)]
 
-_MENTION = r"(?i)licen[sc]e|reserved|public|redistribution|permission|under (?:the |an? )?(?:cc|mit|bsd|isc|l?gpl|agpl|apache|mpl)\b"
 # Different words for the same statement, as (pattern, wording). What comes before a statement
 # in its sentence, such as "this project is", becomes a part of its own.
 _WORDINGS = [
@@ -192,7 +191,7 @@ def sentence_ids(text: Column) -> Column:
     pattern = _wrapped(rf"(?<=\n)(?:{under}(?:{names})|{others}){_ENDING}(?=\n| see )")
     found = F.regexp_extract_all(normalised, F.lit(pattern), F.lit(0))
     ids = F.transform(found, lambda s: F.try_element_at(known, F.regexp_replace(F.translate(s, "\n", " "), f"{_ENDING}$", "")))
-    return F.when(text.rlike(_MENTION), F.filter(ids, lambda i: i.isNotNull())).otherwise(F.array().cast("array<string>"))
+    return F.filter(ids, lambda i: i.isNotNull())
 
 
 def apply_rules(ids: Column) -> Column:

@@ -222,6 +222,18 @@ to endorse or promote products derived from this software without specific prior
     assert licences.recognise_licences(docs.limit(0)).count() == 0
 
 
+def test_statements_without_the_word_licence(spark):
+    cases = [
+        ("Released under the GNU GPL v3.", ["GPL-3.0"]),
+        ("Published under EUPL 1.2", ["EUPL-1.2"]),
+        ("The fonts are distributed under the terms of the OFL 1.1.", ["OFL-1.1"]),
+        ("0. You just DO WHAT THE FUCK YOU WANT TO.", ["WTFPL"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = {r.doc_id: r.licences for r in licences.recognise_licences(docs).collect()}
+    assert [got[i] for i in range(len(cases))] == [want for _, want in cases]
+
+
 def test_every_licence_is_recognised_by_its_identifier(spark):
     names = [name for name in licences.NAMES if name != "Public domain"]
     docs = spark.createDataFrame([(i, f"SPDX-License-Identifier: {name}") for i, name in enumerate(names)], "doc_id long, text string")
