@@ -25,6 +25,8 @@ from droidsift.sources.folders import list_tree, open_root, tasks_for
 BLOCK_IDS = 1 << 16
 # Blocks that lie together and are read by one task in turn.
 RANGE_BLOCKS = 512
+# Encoded pieces of text that a task remembers, about 200 bytes each.
+REMEMBERED_PIECES = 300_000
 
 
 def write_flat_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -39,7 +41,7 @@ def write_flat_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) ->
     open_root(root)[0].create_dir(open_root(root)[1], recursive=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, stream, number = text_encoder(definition, True), f"{uuid.uuid4().hex}.ids", 0
+        encoder, stream, number = text_encoder(definition, True, REMEMBERED_PIECES), f"{uuid.uuid4().hex}.ids", 0
         dtype = f"<u{encoder.id_bytes(end_id)}"
         system, base = open_root(root)
         with system.open_output_stream(f"{base}/{stream}", compression=None) as file:
@@ -53,6 +55,7 @@ def write_flat_files(docs: DataFrame, root: str, tokenizer: str, end_id: int) ->
                     }
                     yield pa.RecordBatch.from_pydict(columns)
                     number += len(texts)
+        encoder.forget()
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return staged(rows.mapInArrow(write, "stream string, document long, doc_id long"), "flat-files")

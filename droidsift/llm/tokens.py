@@ -52,6 +52,10 @@ class TextEncoder:
         """Bytes that any id needs, `more` ids included: 2 or 4."""
         return 2 if max(self._tokenizer.get_vocab_size(), *(i + 1 for i in more)) <= 1 << 16 else 4
 
+    def forget(self) -> None:
+        """Free the remembered pieces, as between tasks of a worker that may next do other work."""
+        self._ids.clear()
+
     def _encoded(self, pieces: list[str]) -> list[bytes]:
         if len(self._ids) > self._max_pieces:
             self._ids.clear()

@@ -34,6 +34,15 @@ def test_pieces_equal_whole_texts(as_text):
             assert ids[bounds[k] : bounds[k + 1]].tolist() == want
 
 
+def test_encoder_frees_its_pieces():
+    encoder = TextEncoder(read_definition(default_tokenizer()))
+    (part,) = text_slices(pa.array(odd_texts()))
+    ids, _ = encoder.encode(part)
+    used = len(encoder._ids)
+    encoder.forget()
+    assert used > 100 and not encoder._ids and encoder.encode(part)[0].tolist() == ids.tolist()
+
+
 @pytest.mark.parametrize("count", [1, 2, 1023, 1024, 1025, 5000, 1 << 20])
 def test_range_coding_round_trip(count):
     rng = np.random.default_rng(count)
