@@ -95,6 +95,12 @@ def test_batch_search_matches_brute_force(spark):
     assert _run(spark) == _brute_force()
 
 
+def test_matches_are_gathered_once_and_not_per_task(spark, capsys):
+    found = tasks_plan.batch_text_search(_corpus(spark), tasks_plan.text_search_tasks(_task_table(spark)))
+    found.explain()
+    assert "collect_set" not in capsys.readouterr().out
+
+
 # Made-up code-scan tasks: terms of every length, case rules, packages, switches and limits.
 SCANS = [
     ("c1", {"search_terms": ["token"]}),
