@@ -144,7 +144,7 @@ def _scan_lines():
     return expected
 
 
-def test_code_scan_tasks_match_a_plain_loop(spark):
+def test_code_scan_tasks_match_a_plain_loop(spark, capsys):
     documents = [(tid, {"task_name": "task_code_scan", "task_arguments": args}) for tid, args in SCANS]
     documents += [(f"bad{n}", {"task_name": "task_code_scan", "task_arguments": args}) for n, args in enumerate(UNUSABLE)]
     rows = [(tid, "analyse_apks", json.dumps(doc), 1, None) for tid, doc in documents] * 2 + [("cut", "analyse_apks", '{"task', 1, None)]
@@ -153,8 +153,11 @@ def test_code_scan_tasks_match_a_plain_loop(spark):
         part = corpus(spark, paths + (paths[:1] if app == "com.acme.lite" else []), app_id=app)
         files = part if files is None else files.unionByName(part)
     parsed = tasks_plan.code_search_tasks(spark.createDataFrame(rows, WORKER_TASKS))
-    found = tasks_plan.batch_code_scan(files, parsed).collect()
-    assert {(r.task_id, r.app_id): (r.lines, r.inferred_developers, r.classes) for r in found} == _scan_lines()
+    found = tasks_plan.batch_code_scan(files, parsed)
+    assert {(r.task_id, r.app_id): (r.lines, r.inferred_developers, r.classes) for r in found.collect()} == _scan_lines()
+    # Lines are gathered once for each search and not for each task.
+    found.explain()
+    assert "collect_list" not in capsys.readouterr().out
 
 
 def test_no_tasks_and_no_files(spark):
