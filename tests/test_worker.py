@@ -7,9 +7,11 @@ import json
 from droidsift import jobs
 from droidsift.operators.filters import filter_app_patterns
 from droidsift.operators.limits import result_envelope
-from droidsift.plans import analyses
+from droidsift.plans import analyses, worker
 from droidsift.plans.worker import analysis_tasks
+from droidsift.schema import WORKER_TASKS
 from droidsift.sources.tables import read_table
+from tests.rows import corpus
 
 
 def _one_task(spark, root, t):
@@ -48,3 +50,18 @@ def test_queue_matches_one_task_runs(spark, sf001):
         assert (doc.total, doc.output_limit) == (one.total, one.output_limit)
         checked += 1
     assert checked > 20
+
+
+def test_equal_requests_are_run_once(spark, sf001, monkeypatch):
+    text = {"task_name": "task_text_search", "task_arguments": {"search_terms": ["token"]}}
+    other = {"task_name": "task_text_search", "task_arguments": {"search_terms": ["token"], "limit": 7}}
+    rows = [(f"t{n}", "analyse_apks", json.dumps(other if n == 3 else text), n, None) for n in range(4)]
+    made = []
+    envelopes = worker._envelopes
+    monkeypatch.setattr(worker, "_envelopes", lambda found, tasks: made.append(tasks.count()) or envelopes(found, tasks))
+    files = corpus(spark, [("/assets/a.txt", "Token")], app_id="com.acme.app")
+    rules, levels = (read_table(spark, sf001, name).limit(0) for name in ("tracker_rules", "permission_levels"))
+    docs = {r.task_id: r for r in worker.run_analysis_tasks(spark.createDataFrame(rows, WORKER_TASKS), files, rules, levels).collect()}
+    assert made == [2] and sorted(docs) == ["t0", "t1", "t2", "t3"]
+    assert [docs[t].output_limit for t in sorted(docs)] == [500, 500, 500, 7]
+    assert {json.loads(d.records)[0]["paths"][0] for d in docs.values()} == {"/assets/a.txt"}
